@@ -58,7 +58,7 @@ def stg_published_at(gold: DataFrame) -> DataFrame:
 
 def stg_articles(gold: DataFrame) -> DataFrame:
     """Latest version per id, filtered for usable content, normalised for the marts."""
-    latest = stg_filter(dedup_latest(gold))
+    latest = stg_filter(dedup_latest(gold.drop("processed_by")))
     return latest.select(
         *_normalized_columns(),
         published_at_column().alias("published_at"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +152,9 @@ def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool
     re-evaluate a plan over the Gold that the append changed. A rerun after a
     crash anywhere in between inserts nothing twice: the ids are in Gold.
     """
-    validated = gd.validate(silver, run_ts)
+    # Validation is reused by the quarantine, the insert choice and the audit;
+    # it is cached for the load (recomputed from Silver if an executor is lost).
+    validated = gd.validate(silver, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     rejected = validated.where(F.size("reasons") > 0)
     if strict and not rejected.isEmpty():
         raise QuarantineError("Silver rows fail the Gold constraints; nothing was written")
@@ -159,8 +162,9 @@ def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool
         "rejected_at", ts_literal(run_ts)))
     inserted = gd.gold_insert_if_absent(validated, layers.gold(), order).checkpoint()
     layers.append_gold(inserted)
-    audit = gd.load_audit(validated, inserted).withColumn("loaded_at", ts_literal(run_ts))
+    audit = gd.load_audit(validated, inserted).withColumn("loaded_at", ts_literal(run_ts)).checkpoint()
     layers.append("gold_load_audit", audit)
+    validated.unpersist()
     return audit
 
 
