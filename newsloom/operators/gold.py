@@ -110,3 +110,17 @@ def load_audit(validated: DataFrame, inserted: DataFrame) -> DataFrame:
 
 def to_gold_columns(df: DataFrame) -> DataFrame:
     return df.select(*GOLD_COLUMNS)
+
+
+def silver_reject_reasons(validated: DataFrame) -> DataFrame:
+    """Per constraint: how many Silver rows break it and in how many batches.
+
+    A row breaking several constraints counts once under each; this is the
+    quarantine seen by reason, the first thing to read when a load rejects rows.
+    """
+    return (
+        validated.where(F.size("reasons") > 0)
+        .select("batch_id", F.explode("reasons").alias("reason"))
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches"))
+    )

@@ -117,3 +117,8 @@ SELECT {_GOLD_COLS} FROM inserted"""
 GOLD_REPLAY_REBUILD_SQL = f"""
 WITH {VALIDATED_SILVER_CTE}
 SELECT {_GOLD_COLS} FROM firsts"""
+
+SILVER_REJECT_REASONS_SQL = f"""
+WITH {VALIDATED_SILVER_CTE},
+exploded AS (SELECT batch_id, unnest(reasons) AS reason FROM validated WHERE len(reasons) > 0)
+SELECT reason, count(*) AS rows, count(DISTINCT batch_id) AS batches FROM exploded GROUP BY reason"""

@@ -64,3 +64,27 @@ def page_enrich(items: DataFrame, texts: DataFrame) -> DataFrame:
             "from_page": from_page,
         }
     ).drop("_url", "page_text")
+
+
+# The host part of an absolute URL: between "scheme://" and the first / ? or #.
+HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
+
+
+def page_fetch_health(pages: DataFrame) -> DataFrame:
+    """Per URL host: fetches, usable fetches, failed fetches, distinct URLs and URLs fetched again.
+
+    Explains why few feed items get page text: failed fetches and refetches
+    concentrate on some hosts. Two aggregations, per (host, url) then per host,
+    both combining map-side.
+    """
+    usable = (F.col("http_status") == OK_STATUS) & F.col("html").isNotNull()
+    per_url = pages.groupBy(F.regexp_extract("url", HOST_PATTERN, 1).alias("host"), "url").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(usable).alias("ok")
+    )
+    return per_url.groupBy("host").agg(
+        F.sum("n").cast("long").alias("fetches"),
+        F.sum("ok").cast("long").alias("usable"),
+        (F.sum("n") - F.sum("ok")).cast("long").alias("failed"),
+        F.count(F.lit(1)).alias("urls"),
+        F.count_if(F.col("n") > 1).alias("refetched_urls"),
+    )

@@ -199,6 +199,11 @@ def load_audit(spark, base, run_ts: datetime | None = None):
     return gd.load_audit(validated, gd.gold_insert_if_absent(validated, _gold(spark, base)))
 
 
+def silver_reject_reasons(spark, base, run_ts: datetime | None = None):
+    """Per constraint, the Silver rows and batches a Gold load would reject."""
+    return gd.silver_reject_reasons(gd.validate(_t(spark, base, "silver_articles"), default_run_ts(run_ts)))
+
+
 def silver_to_gold(spark, base, run_ts: datetime | None = None):
     layers = _layers(spark, base, "silver-to-gold")
     return bt.silver_to_gold(_t(spark, base, "silver_articles"), layers, default_run_ts(run_ts))
@@ -301,6 +306,11 @@ def page_latest_per_url(spark, base):
     return pg.page_latest_per_url(_t(spark, base, "article_pages"))
 
 
+def page_fetch_health(spark, base):
+    """Per URL host, fetch outcomes and refetches of article pages."""
+    return pg.page_fetch_health(_t(spark, base, "article_pages"))
+
+
 def main_content_extract(spark, base):
     return pg.main_content_extract(_t(spark, base, "article_pages"))
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from newsloom.operators import cards_sql, gold_sql, marts_sql, quality_sql, reports_sql, staging_sql
-from newsloom.operators import bronze_sql
+from newsloom.operators import bronze_sql, pages_sql
 from newsloom.plans import runs
 from newsloom.streaming import decode_sql
 from tests.compare import assert_same
@@ -51,6 +51,9 @@ CASES = {
     "stream_rescrape_dedup": (runs.stream_rescrape_dedup, decode_sql.STREAM_RESCRAPE_DEDUP_SQL),
     "stream_daily_volume": (runs.stream_daily_volume, decode_sql.STREAM_DAILY_VOLUME_SQL),
     "union_ingest": (runs.union_ingest, decode_sql.UNION_INGEST_SQL),
+    "page_latest_per_url": (runs.page_latest_per_url, pages_sql.PAGE_LATEST_PER_URL_SQL),
+    "silver_reject_reasons": (runs.silver_reject_reasons, gold_sql.SILVER_REJECT_REASONS_SQL),
+    "page_fetch_health": (runs.page_fetch_health, pages_sql.PAGE_FETCH_HEALTH_SQL),
 }
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
