@@ -189,9 +189,15 @@ def _clean_markup(html: pd.Series) -> pd.Series:
     return pd.Series([clean_text(h) if isinstance(h, str) else None for h in html], dtype=object)
 
 
+# Marked non-deterministic so the optimizer never copies a call into a
+# filter or a second projection, which would parse the same page twice.
+_read_pages_once = _read_pages.asNondeterministic()
+_clean_markup_once = _clean_markup.asNondeterministic()
+
+
 def read_page_column(html: Column) -> Column:
     """``struct<extract, fallback>`` for a column of page HTML."""
-    return _read_pages(html)
+    return _read_pages_once(html)
 
 
 def html_clean(c: Column) -> Column:
@@ -202,7 +208,7 @@ def html_clean(c: Column) -> Column:
     the same result because it has no markup and no entities.
     """
     has_markup = c.contains("<") | c.contains("&")
-    parsed = _clean_markup(F.when(has_markup, c))
+    parsed = _clean_markup_once(F.when(has_markup, c))
     return (
         F.when(c.isNull() | (c == ""), F.lit(""))
         .when(has_markup, parsed)

@@ -62,6 +62,11 @@ def _read_feeds(xml: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([read_feed(None if pd.isna(x) else x) for x in xml], columns=["status", "items"])
 
 
+# Marked non-deterministic so the optimizer never copies the call into an
+# inferred filter (exploding the items adds one), which would parse twice.
+_read_feeds_once = _read_feeds.asNondeterministic()
+
+
 def parse_feed(xml: Column) -> Column:
     """``struct<status, items: array<item>>`` for a column of feed documents."""
-    return _read_feeds(xml)
+    return _read_feeds_once(xml)
