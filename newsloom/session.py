@@ -15,7 +15,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     Adaptive execution coalesces small shuffle partitions and splits skewed
     ones at runtime; the UI stays off; the session zone is pinned to UTC so
     that nothing depends on the machine's zone (all stored times are
-    ``timestamp_ntz`` anyway).
+    ``timestamp_ntz`` anyway). Streaming state (per-id and per-story first
+    messages, kept without expiry) lives in RocksDB, off the JVM heap, with
+    changelog checkpointing so each micro-batch uploads only its changes.
     """
     return (
         SparkSession.builder.master(master)
@@ -27,6 +29,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 

@@ -61,9 +61,10 @@ def stream_bad_messages(messages: DataFrame) -> DataFrame:
 def encode_messages(articles: DataFrame) -> DataFrame:
     """Articles to topic messages: key = source bytes (NULL for ''), value = UTF-8 JSON object.
 
-    ``to_json`` writes non-ASCII characters unescaped.
+    ``to_json`` writes non-ASCII characters unescaped; every object carries
+    all eight keys, a missing value as JSON null.
     """
-    value = F.to_json(F.struct(*[F.col(k) for k in ARTICLE_KEYS]))
+    value = F.to_json(F.struct(*[F.col(k) for k in ARTICLE_KEYS]), {"ignoreNullFields": "false"})
     return articles.select(
         "fetch_id", "item_pos",
         F.encode(F.nullif(F.col("source"), F.lit("")), "UTF-8").alias("key"),
