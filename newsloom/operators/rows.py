@@ -44,10 +44,15 @@ def dense_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> D
     The rows are range-partitioned and sorted; each row's index inside its
     partition comes from ``monotonically_increasing_id`` (partition id in the
     upper bits), and each partition's offset is a running total over the
-    per-partition counts, a table with one row per partition.
+    per-partition counts, a table with one row per partition (its broadcast
+    is bounded by the partition count, not the data).
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    # Checkpointed once, so the counts and the numbered rows see the very same
+    # partitions even if a task is retried or an executor is lost.
+    tagged = sorted_df.withColumns(
+        {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+    ).checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

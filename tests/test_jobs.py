@@ -235,3 +235,12 @@ def _counts(spark, msgs):
         for r in stream_decode(msgs).groupBy("key_text").agg(
             F.count(F.lit(1)).alias("m"), F.count_distinct("id").alias("a")).collect()
     }
+
+
+def test_dense_positions_follow_order(spark):
+    from newsloom.operators.rows import dense_positions
+
+    df = spark.range(0, 5000).selectExpr("id % 97 AS a", "id AS b").repartition(7)
+    got = dense_positions(df, ["a", "b"]).collect()
+    ordered = sorted(got, key=lambda r: (r.a, r.b))
+    assert [r.pos for r in ordered] == list(range(5000))
