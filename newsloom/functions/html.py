@@ -48,12 +48,24 @@ FALLBACK_PARAGRAPHS = 20
 
 
 class Element:
-    __slots__ = ("tag", "cls", "children")
+    """An element; ``hidden`` when it is, or sits inside, script, style or template."""
 
-    def __init__(self, tag: str | None, cls: str | None):
+    __slots__ = ("tag", "cls", "children", "hidden")
+
+    def __init__(self, tag: str | None, cls: str | None, hidden: bool = False):
         self.tag = tag
         self.cls = cls
         self.children: list = []
+        self.hidden = hidden
+
+
+def _class_of(attrs) -> str | None:
+    # A repeated attribute keeps its last value.
+    cls = None
+    for k, v in attrs:
+        if k == "class" and v is not None:
+            cls = v
+    return cls
 
 
 class _TreeBuilder(HTMLParser):
@@ -68,18 +80,21 @@ class _TreeBuilder(HTMLParser):
             self.stack[-1].children.append("".join(self.pending))
             self.pending = []
 
+    def _element(self, tag, attrs) -> Element:
+        parent = self.stack[-1]
+        el = Element(tag, _class_of(attrs), parent.hidden or tag in HIDDEN_TAGS)
+        parent.children.append(el)
+        return el
+
     def handle_starttag(self, tag, attrs):
         self._flush()
-        cls = next((v for k, v in attrs if k == "class" and v is not None), None)
-        el = Element(tag, cls)
-        self.stack[-1].children.append(el)
+        el = self._element(tag, attrs)
         if tag not in VOID_TAGS:
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
         self._flush()
-        cls = next((v for k, v in attrs if k == "class" and v is not None), None)
-        self.stack[-1].children.append(Element(tag, cls))
+        self._element(tag, attrs)
 
     def handle_endtag(self, tag):
         self._flush()
@@ -122,7 +137,9 @@ def iter_elements(node: Element):
 
 
 def iter_text(node: Element):
-    """Visible text nodes below ``node`` in document order."""
+    """Visible text nodes below ``node`` in document order (none inside hidden content)."""
+    if node.hidden:
+        return
     stack = [iter(node.children)]
     while stack:
         for child in stack[-1]:

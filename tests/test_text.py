@@ -34,6 +34,10 @@ def test_page_rules():
     assert read_page(two_articles)["extract"] is None
     body = "<div class='x post-content y'><p>" + "w" * 250 + "</p></div>"
     assert read_page(body)["extract"] == "w" * 250
+    hidden = "<template><div><p>tpl</p></div></template><p>seen</p>"
+    assert read_page(hidden)["fallback"] == " seen"
+    assert clean_text(hidden) == "seen"
+    assert read_page('<div class="a" class="story-body"><p>' + "q" * 201 + "</p></div>")["extract"] == "q" * 201
     many = "".join(f"<p>p{i}</p>" for i in range(25))
     assert read_page(many)["fallback"] == " ".join(f"p{i}" for i in range(20))
 
@@ -78,9 +82,10 @@ def test_iso_text():
     assert iso_text(datetime(2025, 1, 2, 3, 4, 5, 7)) == "2025-01-02T03:04:05.000007"
 
 
-def test_html_clean_column_matches_python_rule(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_html_clean_column_matches_python_rule(spark, data_dir, scale):
     # Whole pages, including the plain-text fast path, against the Python rule.
-    pages = spark.read.parquet(f"{data_dir}/sf0.01/article_pages.parquet")
+    pages = spark.read.parquet(f"{data_dir}/{scale}/article_pages.parquet")
     plain = spark.createDataFrame([(-1, " plain  text\t here "), (-2, None), (-3, "")], "page_id long, html string")
     both = pages.select("page_id", "html").unionByName(plain)
     got = {r.page_id: r.c for r in both.select("page_id", html_clean(F.col("html")).alias("c")).collect()}
@@ -88,9 +93,36 @@ def test_html_clean_column_matches_python_rule(spark, data_dir):
         assert got[r.page_id] == clean_text(r.html)
 
 
-def test_page_extract_matches_python_rule(spark, data_dir):
-    base = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_extract_matches_python_rule(spark, data_dir, scale):
+    base = f"{data_dir}/{scale}"
     got = {r.page_id: r.extract for r in runs.main_content_extract(spark, base).collect()}
+    fallback = {r.page_id: r.fallback for r in runs.paragraph_fallback(spark, base).collect()}
     pages = spark.read.parquet(f"{base}/article_pages.parquet").where("http_status = 200 AND html IS NOT NULL")
-    expected = {r.page_id: read_page(r.html)["extract"] for r in pages.collect()}
+    expected = {r.page_id: read_page(r.html) for r in pages.collect()}
+    assert got == {k: v["extract"] for k, v in expected.items()}
+    assert fallback == {k: v["fallback"] for k, v in expected.items()}
+    # page_text: the latest usable page per URL, extract else fallback.
+    latest = {}
+    for r in pages.collect():
+        if r.url not in latest or (r.fetched_at, r.page_id) > (latest[r.url].fetched_at, latest[r.url].page_id):
+            latest[r.url] = r
+    texts = {r.url: (r.page_id, r.page_text) for r in runs.page_text(spark, base).collect()}
+    assert texts == {
+        u: (r.page_id, expected[r.page_id]["extract"] or expected[r.page_id]["fallback"]) for u, r in latest.items()
+    }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_items_match_python_rule(spark, data_dir, scale):
+    base = f"{data_dir}/{scale}"
+    got = {(r.fetch_id, r.item_pos): tuple(r)[2:] for r in runs.item_fields(spark, base).collect()}
+    expected = {}
+    for doc in spark.read.parquet(f"{base}/feed_fetches.parquet").collect():
+        for pos, item in enumerate(read_feed(doc.xml)["items"]):
+            expected[(doc.fetch_id, pos)] = tuple(item[c] for c in
+                                                  ["title", "link", "pub_date", "description", "category",
+                                                   "creator", "author"])
     assert got == expected
+    head = runs.feed_head(spark, base).collect()
+    assert {(r.fetch_id, r.item_pos) for r in head} == {k for k in expected if k[1] < 10}
