@@ -9,8 +9,8 @@ its own earlier output instead of duplicating it.
 
 Running results (per-source counts, first message per story or id) keep
 their state in the streaming state store with no watermark, so keys never
-expire; each micro-batch appends its changed keys to a changelog table and
-the result is the latest entry per key.
+expire; each micro-batch appends its changed keys to a changelog table, and
+the result is the latest entry per key, compacted into snapshots.
 """
 
 from __future__ import annotations
@@ -41,10 +41,11 @@ def write_epoch(df: DataFrame, base: str, epoch: int, fmt: str = "parquet") -> N
     df.write.mode("overwrite").format(fmt).save(_epoch_path(base, epoch))
 
 
-def read_epochs(spark: SparkSession, base: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_epochs(spark: SparkSession, base: str, schema: StructType, fmt: str = "parquet",
+                part: str = "epoch") -> DataFrame:
     """All epochs of a per-micro-batch table, with the ``epoch`` column."""
-    full = StructType(schema.fields + [StructField("epoch", LongType())])
-    spark.createDataFrame([], full).write.mode("append").partitionBy("epoch").format(fmt).save(base)
+    full = StructType(schema.fields + [StructField(part, LongType())])
+    spark.createDataFrame([], full).write.mode("append").partitionBy(part).format(fmt).save(base)
     return spark.read.schema(full).format(fmt).load(base)
 
 
@@ -116,19 +117,37 @@ def drain_to_bronze(messages: DataFrame, layers: Layers, run_ts: datetime) -> Da
 
 # -- Stateful: running counts and first-seen -----------------------------------
 
-def _changelog(stream: DataFrame, layers: Layers, name: str) -> DataFrame:
-    """Run a stateful aggregation in update mode; append each epoch's changed keys."""
+def _changelog(stream: DataFrame, layers: Layers, name: str, keys: list[str]) -> DataFrame:
+    """Run a stateful aggregation in update mode and return its current result.
+
+    Each epoch appends its changed keys to a changelog; the current result is
+    the latest entry per key. Reads are kept proportional to the result, not
+    the history: the result is compacted into a snapshot named by the last
+    epoch it covers, and later reads merge only newer epochs into it.
+    """
     out = layers.path(name)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, out, epoch)
 
     run_available(stream, layers.path(f"_checkpoints/{name}"), handle, output_mode="update")
-    return read_epochs(layers.spark, out, stream.schema)
+    return compact_changelog(layers.spark, out, stream.schema, keys)
 
 
-def _latest(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    return last_per_key(changelog, keys, [F.col("epoch")]).drop("epoch")
+def compact_changelog(spark: SparkSession, log_path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The latest entry per key: the newest snapshot merged with the epochs after it."""
+    log = read_epochs(spark, log_path, schema)
+    snap_path = f"{log_path}_snapshot"
+    snaps = read_epochs(spark, snap_path, schema, part="upto")
+    upto = snaps.agg(F.max("upto")).first()[0]
+    base = snaps.where(F.col("upto") == F.lit(upto)).drop("upto") if upto is not None else snaps.drop("upto")
+    newer = log.where(F.col("epoch") > F.lit(-1 if upto is None else upto))
+    last = newer.agg(F.max("epoch")).first()[0]
+    if last is None:
+        return base
+    merged = last_per_key(base.withColumn("epoch", F.lit(-1).cast("long")).unionByName(newer), keys, [F.col("epoch")])
+    merged.drop("epoch").write.mode("overwrite").parquet(f"{snap_path}/upto={last}")
+    return spark.read.schema(schema).parquet(f"{snap_path}/upto={last}")
 
 
 def _arrival_order():
@@ -143,7 +162,7 @@ def stream_source_counts(messages: DataFrame, layers: Layers) -> DataFrame:
     per_id = dc.stream_decode(messages).groupBy("key_text", "id").agg(
         F.count(F.lit(1)).alias("messages"), F.max("timestamp").alias("last_message_at")
     )
-    latest = _latest(_changelog(per_id, layers, "source_id_counts"), ["key_text", "id"])
+    latest = _changelog(per_id, layers, "source_id_counts", ["key_text", "id"])
     return latest.groupBy("key_text").agg(
         F.sum("messages").cast("long").alias("messages"),
         F.count("id").alias("articles"),
@@ -160,7 +179,7 @@ def first_message_per_id(messages: DataFrame, layers: Layers) -> DataFrame:
         .agg(F.min_by(F.struct("date", "source"), _arrival_order()).alias("f"))
         .select("id", F.col("f.date").alias("date"), F.col("f.source").alias("source"))
     )
-    return _latest(_changelog(firsts, layers, "first_per_id"), ["id"])
+    return _changelog(firsts, layers, "first_per_id", ["id"])
 
 
 def stream_daily_volume(messages: DataFrame, layers: Layers, run_ts: datetime) -> DataFrame:
@@ -186,7 +205,7 @@ def stream_rescrape_dedup(messages: DataFrame, layers: Layers) -> DataFrame:
         )
         .select("source", "url", F.col("f.id").alias("id"), F.col("f.timestamp").alias("first_seen"), "copies")
     )
-    return _latest(_changelog(per_story, layers, "story_firsts"), ["source", "url"])
+    return _changelog(per_story, layers, "story_firsts", ["source", "url"])
 
 
 # -- Hourly run: topic to Gold --------------------------------------------------
