@@ -47,13 +47,31 @@ def author_fallback():
     return F.coalesce(blank_to_null(F.col("creator")), blank_to_null(F.col("author")), F.col("source"))
 
 
+def title_or_placeholder():
+    """The item title, or the placeholder title when it is ''."""
+    return F.coalesce(blank_to_null(F.col("title")), F.lit(UNTITLED))
+
+
+def date_or_run_time(run_ts: datetime):
+    """The pubDate text unchanged, or the run time in ISO form when it is ''."""
+    return F.coalesce(blank_to_null(F.col("pub_date")), F.lit(iso_text(run_ts)))
+
+
+def category_or_general():
+    """The first category, or General when it is ''."""
+    return F.coalesce(blank_to_null(F.col("category")), F.lit(DEFAULT_CATEGORY))
+
+
 def article_defaults(items: DataFrame, run_ts: datetime) -> DataFrame:
-    """Bronze defaults for '' fields: placeholder title, run time as date, General category."""
+    """Bronze defaults for '' fields: placeholder title, run time as date, General category.
+
+    Defaults apply to '' only; the link stays as it is, possibly ''.
+    """
     return items.select(
         "fetch_id", "item_pos",
-        F.coalesce(blank_to_null(F.col("title")), F.lit(UNTITLED)).alias("title"),
-        F.coalesce(blank_to_null(F.col("pub_date")), F.lit(iso_text(run_ts))).alias("date"),
-        F.coalesce(blank_to_null(F.col("category")), F.lit(DEFAULT_CATEGORY)).alias("category"),
+        title_or_placeholder().alias("title"),
+        date_or_run_time(run_ts).alias("date"),
+        category_or_general().alias("category"),
         F.col("link").alias("url"),
     )
 

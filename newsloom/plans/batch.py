@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import iso_text, ts_literal
+from newsloom.functions.dates import ts_literal
 from newsloom.operators import bronze as bz
 from newsloom.operators import feeds as fd
 from newsloom.operators import gold as gd
@@ -25,7 +25,7 @@ from newsloom.operators.quality import quality_suite
 from newsloom.operators.rows import dense_positions
 from newsloom.operators.staging import stg_articles
 from newsloom.plans.storage import LEDGER, Layers, ledger_rows
-from newsloom.schemas import ARTICLE_KEYS, GOLD_COLUMNS
+from newsloom.schemas import ARTICLE_KEYS
 
 
 class QuarantineError(RuntimeError):
@@ -55,10 +55,10 @@ def build_articles(items: DataFrame, pages: DataFrame, run_ts: datetime) -> Data
     return enriched.select(
         "fetch_id", "item_pos",
         fd.article_id().alias("id"),
-        F.coalesce(F.nullif("title", F.lit("")), F.lit(fd.UNTITLED)).alias("title"),
+        fd.title_or_placeholder().alias("title"),
         fd.author_fallback().alias("author"),
-        F.coalesce(F.nullif("pub_date", F.lit("")), F.lit(iso_text(run_ts))).alias("date"),
-        F.coalesce(F.nullif("category", F.lit("")), F.lit(fd.DEFAULT_CATEGORY)).alias("category"),
+        fd.date_or_run_time(run_ts).alias("date"),
+        fd.category_or_general().alias("category"),
         "content", "source", F.col("link").alias("url"),
     )
 
@@ -256,5 +256,5 @@ def daily_batch_run(fetches: DataFrame, pages: DataFrame, bronze_files: DataFram
 __all__ = [
     "BronzeInput", "QuarantineError", "QualityCheckError", "batch_name", "build_articles", "bronze_to_silver",
     "daily_batch_run", "feeds_to_bronze", "gold_replay_rebuild", "load_gold", "materialize_models",
-    "model_row_counts", "run_quality", "silver_to_gold", "silver_to_gold_incremental", "GOLD_COLUMNS",
+    "model_row_counts", "run_quality", "silver_to_gold", "silver_to_gold_incremental",
 ]
