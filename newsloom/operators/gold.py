@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import parse_pubdate, pubdate_valid
 from newsloom.functions.text import too_long
 from newsloom.operators.rows import first_per_key
-from newsloom.schemas import GOLD_COLUMNS
 
 # Column limits of the Gold table (VARCHAR lengths), in reason order.
 LENGTH_LIMITS = (
@@ -108,10 +107,6 @@ def load_audit(validated: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def to_gold_columns(df: DataFrame) -> DataFrame:
-    return df.select(*GOLD_COLUMNS)
-
-
 def silver_reject_reasons(validated: DataFrame) -> DataFrame:
     """Per constraint: how many Silver rows break it and in how many batches.
 

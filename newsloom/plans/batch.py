@@ -236,19 +236,22 @@ def run_quality(published: dict[str, DataFrame], registry: DataFrame, layers: La
 
 
 def daily_batch_run(fetches: DataFrame, pages: DataFrame, bronze_files: DataFrame, silver_given: DataFrame,
-                    registry: DataFrame, layers: Layers, run_ts: datetime, fail_on_check: bool = False) -> DataFrame:
+                    registry: DataFrame, layers: Layers, run_ts: datetime, fail_on_check: bool = False,
+                    strict: bool = False) -> DataFrame:
     """The daily batch in order; any stage's exception stops the run before the next stage.
 
     Feeds land a new Bronze batch; every pending Bronze batch (landed files
     and this deployment's batches) is cleaned into Silver; all Silver is
     loaded into Gold; staging and marts are published; the checks run last.
+    With ``strict`` a Silver row failing the Gold constraints stops the run
+    at the load, before Gold or any model is written.
     """
     feeds_to_bronze(fetches, pages, layers, run_ts)
     bronze = BronzeInput.from_files(bronze_files).union(BronzeInput.from_layers(layers))
     bronze_to_silver(bronze, silver_given.select("batch_id").unionByName(layers.silver().select("batch_id")),
                      layers, run_ts)
     all_silver = silver_given.unionByName(layers.silver())
-    load_gold(all_silver, layers, run_ts)
+    load_gold(all_silver, layers, run_ts, strict=strict)
     published = materialize_models(layers.gold(), layers)
     return run_quality(published, registry, layers, fail_on_check)
 

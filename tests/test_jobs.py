@@ -244,3 +244,23 @@ def test_dense_positions_follow_order(spark):
     got = dense_positions(df, ["a", "b"]).collect()
     ordered = sorted(got, key=lambda r: (r.a, r.b))
     assert [r.pos for r in ordered] == list(range(5000))
+
+
+def test_strict_load_stops_before_any_write(spark, data_dir):
+    import os
+
+    import pytest
+
+    base = f"{data_dir}/sf0.01"
+    t = {n: spark.read.parquet(f"{base}/{n}.parquet") for n in
+         ["feed_fetches", "article_pages", "bronze_batches", "silver_articles", "feed_registry"]}
+    layers = _layers(spark, [f"{base}/gold_articles.parquet"])
+    with pytest.raises(bt.QuarantineError):
+        bt.daily_batch_run(t["feed_fetches"], t["article_pages"], t["bronze_batches"], t["silver_articles"],
+                           t["feed_registry"], layers, RUN, strict=True)
+    # Earlier stages ran; the load and every later stage wrote nothing.
+    assert layers.bronze().count() > 0 and layers.silver().count() > 0
+    assert layers.gold().count() == t["silver_articles"].sparkSession.read.parquet(
+        f"{base}/gold_articles.parquet").count()
+    assert not os.path.exists(layers.path("models")) and not os.path.exists(layers.path("quality_report"))
+    assert not os.path.exists(layers.path("gold_quarantine"))
