@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import iso_text
 from newsloom.functions.rss import FAILED, NO_ITEMS, UNPARSEABLE, parse_feed
 from newsloom.functions.text import blank_to_null
+from newsloom.operators.rows import spread_for_python
 
 FEED_HEAD = 10
 RUN_BUDGET = 20
@@ -25,7 +26,8 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     Each document is parsed once, in an Arrow batch; a NULL, malformed or
     Atom document yields no items and does not affect the others.
     """
-    return fetches.select("fetch_id", "source", "fetched_at", parse_feed(F.col("xml")).alias("feed"))
+    docs = spread_for_python(fetches.select("fetch_id", "source", "fetched_at", "xml"), "fetch_id")
+    return docs.select("fetch_id", "source", "fetched_at", parse_feed(F.col("xml")).alias("feed"))
 
 
 def feed_items(parsed: DataFrame, limit: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.html import read_page_column
+from newsloom.operators.rows import spread_for_python
 
 OK_STATUS = 200
 
@@ -28,7 +29,8 @@ def page_latest_per_url(pages: DataFrame) -> DataFrame:
 
 def page_reads(pages: DataFrame) -> DataFrame:
     """Every usable page with its parse (``r.extract``, ``r.fallback``), one parse per page."""
-    return usable_pages(pages).select("page_id", "url", read_page_column(F.col("html")).alias("r"))
+    usable = spread_for_python(usable_pages(pages).select("page_id", "url", "html"), "page_id")
+    return usable.select("page_id", "url", read_page_column(F.col("html")).alias("r"))
 
 
 def main_content_extract(pages: DataFrame) -> DataFrame:

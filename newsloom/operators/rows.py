@@ -62,3 +62,18 @@ def dense_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> D
         .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("int"))
         .drop("_pid", "_mid", "_off", "_first")
     )
+
+
+def spread_for_python(df: DataFrame, *keys: str) -> DataFrame:
+    """Give a Python-heavy step at least one partition per core.
+
+    A small input often arrives as one file split, which would run a whole
+    parse in a single Python worker. Such inputs are hash-partitioned over
+    ``keys`` into the default parallelism first; inputs that already have
+    that many partitions (any large input) are returned unchanged, so no
+    shuffle is added where the scan already spreads the work.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)

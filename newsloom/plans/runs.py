@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import iso_text
+from newsloom.functions.html import html_clean as clean_html
 from newsloom.operators import bronze as bz
 from newsloom.operators import cards as cd
 from newsloom.operators import clusters as cl
@@ -25,6 +26,7 @@ from newsloom.operators import quality as qa
 from newsloom.operators import reports as rp
 from newsloom.operators import staging as st
 from newsloom.plans import batch as bt
+from newsloom.operators.rows import spread_for_python
 from newsloom.plans.storage import Layers
 from newsloom.session import default_run_ts, new_work_dir
 from newsloom.sources.tables import read_stream_table, read_table, table_path
@@ -235,9 +237,8 @@ def silver_stamp(spark, base, run_ts: datetime | None = None):
 
 
 def html_clean(spark, base):
-    from newsloom.functions.html import html_clean as clean
-
-    return _t(spark, base, "article_pages").select("page_id", clean(F.col("html")).alias("clean_text"))
+    pages = spread_for_python(_t(spark, base, "article_pages").select("page_id", "html"), "page_id")
+    return pages.select("page_id", clean_html(F.col("html")).alias("clean_text"))
 
 
 def _bronze_to_silver_run(spark, base, run_ts):

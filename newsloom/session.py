@@ -18,6 +18,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     ``timestamp_ntz`` anyway). Streaming state (per-id and per-story first
     messages, kept without expiry) lives in RocksDB, off the JVM heap, with
     changelog checkpointing so each micro-batch uploads only its changes.
+    Arrow batches for the Python parsers hold at most 1,000 documents, so a
+    batch of large pages stays small in the Python worker.
     """
     return (
         SparkSession.builder.master(master)
@@ -29,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
