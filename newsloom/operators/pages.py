@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.html import read_page_column
-from newsloom.operators.rows import spread_for_python
+from newsloom.operators.rows import last_per_key, spread_for_python
 
 OK_STATUS = 200
 
@@ -17,9 +17,8 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 
 
 def _latest(pages: DataFrame, cols: list[str]) -> DataFrame:
-    order = F.struct("fetched_at", "page_id")
-    picked = usable_pages(pages).groupBy("url").agg(F.max_by(F.struct(*cols), order).alias("p"))
-    return picked.select("url", *[F.col(f"p.{c}").alias(c) for c in cols])
+    usable = usable_pages(pages).select("url", *cols)
+    return last_per_key(usable, ["url"], [F.col("fetched_at"), F.col("page_id")])
 
 
 def page_latest_per_url(pages: DataFrame) -> DataFrame:
@@ -44,9 +43,9 @@ def paragraph_fallback(pages: DataFrame) -> DataFrame:
 def page_text(pages: DataFrame) -> DataFrame:
     """Article text per URL: the chosen page's main extract, else its paragraph fallback.
 
-    The latest page is chosen before parsing (the HTML rides along in the
-    ``max_by`` aggregation, which combines map-side), so each URL is parsed
-    once however often it was fetched.
+    The latest page is chosen before parsing (the HTML rides along with the
+    row, cut to one candidate per input partition before the shuffle), so
+    each URL is parsed once however often it was fetched.
     """
     chosen = _latest(pages, ["page_id", "fetched_at", "html"])
     r = read_page_column(F.col("html"))

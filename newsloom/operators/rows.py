@@ -1,9 +1,10 @@
-"""Row-choice helpers that pre-aggregate before the shuffle.
+"""Row-choice helpers that reduce hot keys before the shuffle.
 
-Picking one row per key with ``min_by``/``max_by`` is a plain aggregation, so
-Spark combines partial results map-side: a key holding a third of all rows is
-reduced to one candidate per input partition before it is shuffled, unlike a
-window, which would sort every row of that key in one task.
+Picking one row per key is written as ``row_number() == 1`` over a window.
+Spark plans it with a partial group limit on each input partition before the
+shuffle and a final one after it, so a key holding a third of all rows
+arrives at its reducer as at most one candidate per input partition; no task
+ever sorts all of a hot key's rows.
 """
 
 from __future__ import annotations
@@ -14,22 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], fn) -> DataFrame:
-    cols = df.columns
-    packed = F.struct(*[F.col(c) for c in cols])
-    return df.groupBy(*keys).agg(fn(packed, F.struct(*order)).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in cols]
-    )
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row whose ``order`` tuple is smallest (ties: any one)."""
-    return _pick(df, keys, order, F.min_by)
+    return _pick(df, keys, [c.asc() for c in order])
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row whose ``order`` tuple is greatest (ties: any one)."""
-    return _pick(df, keys, order, F.max_by)
+    return _pick(df, keys, [c.desc() for c in order])
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:

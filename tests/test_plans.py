@@ -38,3 +38,10 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     assert "ReadSchema: struct<source:string>" in card
     pages = runs.page_text(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(http_status,200)" in pages and "IsNotNull(html)" in pages
+
+
+@pytest.mark.parametrize("name", ["stg_articles", "dedup_latest", "gold_insert_if_absent", "page_latest_per_url"])
+def test_one_row_per_key_is_cut_before_the_shuffle(spark, data_dir, name):
+    plan = _plan(getattr(runs, name)(spark, f"{data_dir}/sf0.01"))
+    limits = [line for line in plan.split("\n") if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
