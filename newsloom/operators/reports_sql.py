@@ -30,3 +30,11 @@ RESCRAPE_DUPLICATE_REPORT_SQL = "WITH " + STORY_KEYED_CTE + """
 SELECT source, count(*) AS articles, count(DISTINCT story_key) AS stories,
        count(*) - count(DISTINCT story_key) AS duplicate_rows
 FROM keyed GROUP BY source"""
+
+GOLD_SOURCE_FRESHNESS_SQL = """
+WITH per_source AS (
+  SELECT source, count(*) AS articles, max(processed_at) AS last_processed_at FROM gold_articles GROUP BY source),
+newest AS (SELECT max(processed_at) AS t FROM gold_articles)
+SELECT r.feed_rank, r.source, coalesce(p.articles, 0) AS articles, p.last_processed_at,
+       epoch_us((SELECT t FROM newest) - p.last_processed_at) / 3600000000.0 AS hours_behind
+FROM feed_registry r LEFT JOIN per_source p ON p.source = r.source"""

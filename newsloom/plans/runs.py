@@ -161,6 +161,11 @@ def source_story_reach_approx(spark, base):
     return rp.source_story_reach_approx(_gold(spark, base))
 
 
+def gold_source_freshness(spark, base):
+    """Per registered feed, Gold rows and how far its newest article lags the newest overall."""
+    return rp.gold_source_freshness(_gold(spark, base), _t(spark, base, "feed_registry"))
+
+
 def story_clusters(spark, base):
     return cl.story_clusters(_gold(spark, base))
 
@@ -352,6 +357,11 @@ def _messages(spark, base):
     return read_stream_table(spark, base, "stream_messages")
 
 
+def stream_partition_health(spark, base):
+    """Per topic partition, decodable and malformed messages and the offset span and gaps."""
+    return dc.partition_health(_t(spark, base, "stream_messages"))
+
+
 def stream_decode(spark, base):
     return sj.decode_to_table(_messages(spark, base), _layers(spark, base, "stream-decode"))
 

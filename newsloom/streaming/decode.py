@@ -70,3 +70,21 @@ def encode_messages(articles: DataFrame) -> DataFrame:
         F.encode(F.nullif(F.col("source"), F.lit("")), "UTF-8").alias("key"),
         F.encode(value, "UTF-8").alias("value"),
     )
+
+
+def partition_health(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, decodable and malformed ones, offset span and gaps.
+
+    ``missing_offsets`` counts offsets inside the span that hold no message
+    (compaction or loss); a repeated offset counts once.
+    """
+    tagged = with_reason(messages)
+    return tagged.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reason").isNull()).alias("decoded"),
+        F.count_if(F.col("reason").isNotNull()).alias("malformed"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        (F.max("offset") - F.min("offset") + 1 - F.count_distinct("offset")).alias("missing_offsets"),
+        F.max("timestamp").alias("last_message_at"),
+    )

@@ -57,3 +57,10 @@ SELECT 'file' AS origin, batch_id AS ref, CAST(pos AS BIGINT) AS pos,
 UNION ALL
 SELECT 'stream', CAST(partition AS VARCHAR), "offset", id, title, author, date, category, content, source, url
 FROM decoded"""
+
+STREAM_PARTITION_HEALTH_SQL = "WITH " + DECODED_MESSAGES_CTE + """
+SELECT partition, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS decoded,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS malformed, min("offset") AS first_offset,
+       max("offset") AS last_offset, max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       max("timestamp") AS last_message_at
+FROM tagged GROUP BY partition"""

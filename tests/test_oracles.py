@@ -54,6 +54,8 @@ CASES = {
     "page_latest_per_url": (runs.page_latest_per_url, pages_sql.PAGE_LATEST_PER_URL_SQL),
     "silver_reject_reasons": (runs.silver_reject_reasons, gold_sql.SILVER_REJECT_REASONS_SQL),
     "page_fetch_health": (runs.page_fetch_health, pages_sql.PAGE_FETCH_HEALTH_SQL),
+    "gold_source_freshness": (runs.gold_source_freshness, reports_sql.GOLD_SOURCE_FRESHNESS_SQL),
+    "stream_partition_health": (runs.stream_partition_health, decode_sql.STREAM_PARTITION_HEALTH_SQL),
 }
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
