@@ -172,8 +172,11 @@ def _candidates(root: Element):
 
 
 def read_page(html: str) -> dict:
-    """``{"extract", "fallback"}`` of one page (see module doc)."""
-    root = parse_html(html)
+    """``{"extract", "fallback"}`` of one page (see module doc); a page that cannot be read gives neither."""
+    try:
+        root = parse_html(html)
+    except Exception:
+        return {"extract": None, "fallback": None}
     extract = None
     for cand in _candidates(root):
         if cand is None:
@@ -190,7 +193,11 @@ def clean_text(html: str | None) -> str:
     """Visible text of an HTML fragment, nodes joined by a space, whitespace collapsed."""
     if not html:
         return ""
-    root = parse_html(html)
+    try:
+        root = parse_html(html)
+    except Exception:
+        # Markup the parser rejects outright: keep the text as it is, whitespace collapsed.
+        return " ".join(html.split())
     joined = " ".join(s for s in (t.strip() for t in iter_text(root)) if s)
     return " ".join(joined.split())
 

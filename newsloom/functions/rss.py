@@ -51,7 +51,7 @@ def read_feed(xml: str | None) -> dict:
         return {"status": FAILED, "items": []}
     try:
         root = ET.fromstring(xml)
-    except ET.ParseError:
+    except (ET.ParseError, ValueError):
         return {"status": UNPARSEABLE, "items": []}
     items = [{name: _child_text(it, tag) for name, tag in ITEM_FIELDS} for it in root.iterfind(".//item")]
     return {"status": OK if items else NO_ITEMS, "items": items}
