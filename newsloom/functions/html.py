@@ -116,7 +116,11 @@ class _TreeBuilder(HTMLParser):
         self._flush()
 
     def unknown_decl(self, data):
+        # A CDATA section is kept as a text node of its own; other
+        # declarations give no text.
         self._flush()
+        if data.upper().startswith("CDATA["):
+            self.stack[-1].children.append(data[len("CDATA["):])
 
 
 def parse_html(html: str) -> Element:

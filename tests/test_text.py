@@ -16,7 +16,7 @@ RUN = datetime(2025, 3, 10, 14, 30, 5)
 @pytest.mark.parametrize("html,expected", [
     (None, ""), ("", ""), ("un<b>believ</b>able", "un believ able"),
     ("a&nbsp;&amp;  b<!-- c --><script>d</script>", "a & b"), ("&lt;b&gt;x&lt;/b&gt;", "<b>x</b>"),
-    ('<a title="1>0">x</a>', "x"), ("<html><head><title>T</title><style>p{}</style></head><p>x</p>", "T x"),
+    ('<a title="1>0">x</a>', "x"), ("<![CDATA[x]]>y", "x y"), ("<html><head><title>T</title><style>p{}</style></head><p>x</p>", "T x"),
 ])
 def test_clean_text(html, expected):
     assert clean_text(html) == expected
