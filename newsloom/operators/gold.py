@@ -83,9 +83,13 @@ def first_valid_copies(validated: DataFrame, order: list[str]) -> DataFrame:
 
 
 def gold_insert_if_absent(validated: DataFrame, gold: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """The rows a load appends: first valid copy per id, for ids not yet in Gold."""
+    """The rows a load appends: first valid copy per id, for ids not yet in Gold.
+
+    Gold's ids are made distinct (combined map-side) before the anti-join, so
+    an id stored many times cannot make one join partition hot.
+    """
     firsts = first_valid_copies(validated, order or ["batch_id", "pos"])
-    return firsts.join(gold.select("id"), "id", "left_anti")
+    return firsts.join(gold.select("id").distinct(), "id", "left_anti")
 
 
 def load_audit(validated: DataFrame, inserted: DataFrame) -> DataFrame:
