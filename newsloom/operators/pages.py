@@ -54,6 +54,17 @@ def page_text(pages: DataFrame) -> DataFrame:
     )
 
 
+def pages_for_items(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """Only the pages some item links to, cut before any page is parsed.
+
+    Choosing the latest page per URL commutes with keeping whole URLs, so
+    page text for these pages equals page text for all pages, restricted to
+    the items' links; a run then parses only the pages it can use.
+    """
+    links = items.where(F.col("link") != "").select(F.col("link").alias("url")).distinct()
+    return pages.join(links, "url", "left_semi")
+
+
 def page_enrich(items: DataFrame, texts: DataFrame) -> DataFrame:
     """Item content: the page text for its exact link when non-empty, else the RSS description."""
     t = texts.select(F.col("url").alias("_url"), "page_text")

@@ -39,6 +39,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left
 def dense_positions(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` without moving them all into one task.
 
+    ``order`` should identify a row (ties on it would share one range).
+
     The rows are range-partitioned and sorted; each row's index inside its
     partition comes from ``monotonically_increasing_id`` (partition id in the
     upper bits), and each partition's offset is a running total over the

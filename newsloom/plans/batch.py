@@ -25,6 +25,7 @@ from newsloom.operators.quality import quality_suite
 from newsloom.operators.rows import dense_positions
 from newsloom.operators.staging import stg_articles
 from newsloom.plans.storage import LEDGER, Layers, ledger_rows
+from newsloom.session import checkpoint_root
 from newsloom.schemas import ARTICLE_KEYS
 
 
@@ -47,11 +48,11 @@ def build_articles(items: DataFrame, pages: DataFrame, run_ts: datetime) -> Data
     """Bronze article records from feed items and fetched pages.
 
     Callers cut the items first (the first N per document, or one run's
-    budget), so pages are only looked up for items that will be landed;
-    content is the page text for the item's exact link when non-empty, else
-    the item's description with its markup.
+    budget) and pass them materialized; only pages some item links to are
+    parsed. Content is the page text for the item's exact link when
+    non-empty, else the item's description with its markup.
     """
-    enriched = pg.page_enrich(items, pg.page_text(pages))
+    enriched = pg.page_enrich(items, pg.page_text(pg.pages_for_items(pages, items)))
     return enriched.select(
         "fetch_id", "item_pos",
         fd.article_id().alias("id"),
@@ -71,7 +72,11 @@ def feeds_to_bronze(fetches: DataFrame, pages: DataFrame, layers: Layers, run_ts
     exactly once) before positions are assigned and the batch is written.
     """
     batch_id = batch_name("batch", run_ts)
-    articles = build_articles(fd.feed_items(fd.parse_fetches(fetches), limit), pages, run_ts).checkpoint()
+    checkpoint_root(fetches.sparkSession)
+    # Items are checkpointed so each feed document is parsed once although the
+    # items are read twice (their links pick the pages to parse, then the join).
+    items = fd.feed_items(fd.parse_fetches(fetches), limit).checkpoint()
+    articles = build_articles(items, pages, run_ts).checkpoint()
     landed = dense_positions(articles, ["fetch_id", "item_pos"]).withColumn("batch_id", F.lit(batch_id))
     layers.land_bronze(landed.select("batch_id", "pos", "fetch_id", "item_pos", *ARTICLE_KEYS))
     return layers.bronze().where(F.col("batch_id") == batch_id).select(

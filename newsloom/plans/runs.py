@@ -28,7 +28,7 @@ from newsloom.operators import staging as st
 from newsloom.plans import batch as bt
 from newsloom.operators.rows import spread_for_python
 from newsloom.plans.storage import Layers
-from newsloom.session import default_run_ts, new_work_dir
+from newsloom.session import checkpoint_root, default_run_ts, new_work_dir
 from newsloom.sources.tables import read_stream_table, read_table, table_path
 from newsloom.streaming import decode as dc
 from newsloom.streaming import jobs as sj
@@ -330,8 +330,10 @@ def page_text(spark, base):
 
 
 def page_enrich(spark, base):
-    items = fd.feed_items(_parsed(spark, base))
-    return pg.page_enrich(items, pg.page_text(_t(spark, base, "article_pages"))).select(
+    checkpoint_root(spark)
+    items = fd.feed_items(_parsed(spark, base)).checkpoint()
+    pages = pg.pages_for_items(_t(spark, base, "article_pages"), items)
+    return pg.page_enrich(items, pg.page_text(pages)).select(
         "fetch_id", "item_pos", "content", "from_page"
     )
 
@@ -399,9 +401,10 @@ def stream_publish(spark, base, run_ts: datetime | None = None, budget: int = fd
     the same DataFrame to a broker.
     """
     ts = default_run_ts(run_ts)
-    parsed = _parsed(spark, base)
+    checkpoint_root(spark)
+    parsed = _parsed(spark, base).checkpoint()
     chosen = fd.run_budget(parsed, _t(spark, base, "feed_registry"), budget, per_feed).select("fetch_id", "item_pos")
-    items = fd.feed_items(parsed).join(chosen, ["fetch_id", "item_pos"], "left_semi")
+    items = fd.feed_items(parsed).join(chosen, ["fetch_id", "item_pos"], "left_semi").checkpoint()
     articles = bt.build_articles(items, _t(spark, base, "article_pages"), ts)
     layers = _layers(spark, base, "stream-publish")
     layers.overwrite("topic", dc.encode_messages(articles).withColumn("published_at", F.lit(iso_text(ts))))

@@ -15,7 +15,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name,python_nodes", [
     ("feed_item_scan", 1), ("item_fields", 1), ("run_budget", 1), ("feed_fetch_failures", 1),
-    ("page_text", 1), ("main_content_extract", 1), ("html_clean", 1), ("page_enrich", 2),
+    ("page_text", 1), ("main_content_extract", 1), ("html_clean", 1), ("page_enrich", 1),
     ("stg_articles", 0), ("silver_to_gold", 0), ("rescrape_dedup", 0), ("union_ingest", 0),
 ])
 def test_python_evaluations(spark, data_dir, name, python_nodes):
@@ -28,8 +28,11 @@ def test_python_evaluations(spark, data_dir, name, python_nodes):
 def test_feed_articles_parse_each_document_and_page_once(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     items = fd.feed_items(fd.parse_fetches(spark.read.parquet(f"{base}/feed_fetches.parquet")), 10)
-    plan = _plan(bt.build_articles(items, spark.read.parquet(f"{base}/article_pages.parquet"), datetime(2025, 1, 1)))
-    assert plan.count("ArrowEvalPython") == 2
+    assert _plan(items).count("ArrowEvalPython") == 1
+    plan = _plan(bt.build_articles(items.checkpoint(), spark.read.parquet(f"{base}/article_pages.parquet"),
+                                   datetime(2025, 1, 1)))
+    # Materialized items: only the linked pages are parsed, once.
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_scans_are_pruned_and_filtered(spark, data_dir):
