@@ -396,9 +396,9 @@ def stream_publish(spark, base, run_ts: datetime | None = None, budget: int = fd
                    per_feed: int = fd.PER_FEED):
     """Encode one run's articles as topic messages and publish them to a topic folder.
 
-    The messages land in the topic table shape (partition, offset, key,
-    value) so the streaming jobs can consume them; ``publish_to_kafka`` sends
-    the same DataFrame to a broker.
+    The messages land in a topic folder so the streaming jobs can consume
+    them; ``newsloom.sources.topic.publish_to_kafka`` sends the same
+    DataFrame to a broker.
     """
     ts = default_run_ts(run_ts)
     checkpoint_root(spark)
@@ -409,18 +409,3 @@ def stream_publish(spark, base, run_ts: datetime | None = None, budget: int = fd
     layers = _layers(spark, base, "stream-publish")
     layers.overwrite("topic", dc.encode_messages(articles).withColumn("published_at", F.lit(iso_text(ts))))
     return layers.table("topic").select("fetch_id", "item_pos", "key", "value")
-
-
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = "news_articles_raw") -> None:
-    """Send messages to a Kafka topic, acknowledged by all in-sync replicas, retried up to 3 times.
-
-    Needs the Spark Kafka connector on the classpath.
-    """
-    (
-        messages.select("key", "value").write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("kafka.acks", "all")
-        .option("kafka.retries", "3")
-        .option("topic", topic)
-        .save()
-    )
