@@ -20,15 +20,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
-def read_stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a table folder as a file stream of new Parquet files.
-
-    Each table lives as ``<base>/<name>.parquet``; the stream watches the
-    base folder and picks that file name, so files added later under the
-    same name pattern are picked up as new data.
+def read_stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Read a table as a file stream of new Parquet files.
+
+    The table lives as ``<base>/<name>.parquet``; the stream watches the base
+    folder and its subfolders for files of that name, so files added later
+    (for example ``<base>/2025-03-10/<name>.parquet``) arrive as new data.
+    Each micro-batch takes at most ``max_files_per_trigger`` files, which
+    bounds a backlog drained by one ``availableNow`` run into several batches.
     """
     return (
         spark.readStream.schema(TABLES[name])
         .option("pathGlobFilter", f"{name}.parquet")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .parquet(base)
     )

@@ -14,11 +14,12 @@ ARTICLE_TOPIC = "news_articles_raw"
 
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = ARTICLE_TOPIC,
-                      starting_offsets: str = "earliest") -> DataFrame:
+                      starting_offsets: str = "earliest", max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
     """Topic messages as a stream with the message table's columns.
 
     A new checkpoint starts from the earliest offsets; afterwards the
     checkpoint's offsets decide, so a restarted job resumes where it stopped.
+    Each micro-batch reads at most ``max_offsets_per_trigger`` messages.
     """
     return (
         spark.readStream.format("kafka")
@@ -26,6 +27,7 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str =
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .load()
         .select("topic", "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
                 "key", "value")

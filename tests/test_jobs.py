@@ -211,8 +211,7 @@ def test_stream_restart_loses_and_repeats_nothing(spark, data_dir):
 
     os.makedirs(f"{src}/later", exist_ok=True)
     shutil.copy(next(p for p in _files(f"{topic}/part2")), f"{src}/later/stream_messages.parquet")
-    stream2 = spark.readStream.schema(msgs.schema).option("pathGlobFilter", "stream_messages.parquet") \
-        .option("recursiveFileLookup", "true").parquet(src)
+    stream2 = read_stream_table(spark, src, "stream_messages")
     landed = sj.drain_to_bronze(stream2, layers, RUN)
     decoded = runs.stream_decode(spark, f"{data_dir}/sf0.01").count()
     assert landed.count() == decoded
@@ -264,3 +263,26 @@ def test_strict_load_stops_before_any_write(spark, data_dir):
         f"{base}/gold_articles.parquet").count()
     assert not os.path.exists(layers.path("models")) and not os.path.exists(layers.path("quality_report"))
     assert not os.path.exists(layers.path("gold_quarantine"))
+
+
+def test_stream_state_across_micro_batches_matches_reference(spark, data_dir):
+    import os
+
+    from newsloom.streaming import decode_sql
+    from tests.compare import assert_same
+
+    base = f"{data_dir}/sf0.01"
+    msgs = spark.read.parquet(f"{base}/stream_messages.parquet")
+    src = tempfile.mkdtemp(prefix="topic-src-")
+    # Split by partition: later files hold messages older than earlier ones.
+    for i, cond in enumerate(["partition < 3", "partition >= 3 AND partition < 6", "partition >= 6"]):
+        tmp = tempfile.mkdtemp(prefix="topic-part-")
+        msgs.where(cond).coalesce(1).write.mode("overwrite").parquet(tmp)
+        os.makedirs(f"{src}/f{i}")
+        shutil.copy(_files(tmp)[0], f"{src}/f{i}/stream_messages.parquet")
+    layers = _layers(spark)
+    stream = read_stream_table(spark, src, "stream_messages", max_files_per_trigger=1)
+    assert_same(sj.stream_rescrape_dedup(stream, layers), base, decode_sql.STREAM_RESCRAPE_DEDUP_SQL)
+    stream = read_stream_table(spark, src, "stream_messages", max_files_per_trigger=1)
+    assert_same(sj.stream_source_counts(stream, layers), base, decode_sql.STREAM_SOURCE_COUNTS_SQL)
+    assert layers.table("story_firsts").select("epoch").distinct().count() == 3
