@@ -32,7 +32,7 @@ def _inputs(spark):
     fetches = spark.createDataFrame([
         (1, "Feed A", "u", RUN, 200, DOC),
         (2, "Feed B", "u", RUN, 500, None),
-        (3, "Feed C", "u", RUN, 200, "<rss><channel><item><title>cut"),
+        (3, "Feed C", "u", RUN, 200, "<rss><channel><item><title>cut"),  # truncated on purpose
     ], FEED_FETCHES)
     pages = spark.createDataFrame([
         (10, "https://x.example/2", RUN, 200, PAGE),

@@ -32,6 +32,7 @@ def _silver(spark, rows):
 
 
 def test_load_first_valid_copy_and_idempotent(spark):
+    # Silver rows made up for the test, with deliberately invalid ones.
     silver = _silver(spark, [
         ("b1", 0, "x", None, "2024-01-01"),            # rejected: null title
         ("b1", 1, "y", "Y", "junk"),                   # rejected: bad date
@@ -75,6 +76,7 @@ def test_incremental_second_run_reads_nothing(spark, data_dir):
 
 
 def test_bronze_to_silver_ledger_and_rerun(spark):
+    # Landed files made up for the test; batch_2 is truncated JSON on purpose.
     landed = spark.createDataFrame([
         ("batch_1", "k", RUN, '[{"id":"a","content":"<p>x &amp; y</p>"},{"id":"b"}, 3]'),
         ("batch_2", "k", RUN, '[{"id":"c"'),

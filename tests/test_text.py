@@ -23,6 +23,7 @@ def test_clean_text(html, expected):
 
 
 def test_page_rules():
+    # Page fragments made up for the test.
     assert read_page("<p>Hello <b>big</b> world</p>") == {"extract": None, "fallback": "Hellobigworld"}
     assert read_page("<p>a<p>b</p>")["fallback"] == "ab b"
     assert read_page("<p></p><p></p>")["fallback"] == " "
@@ -43,6 +44,7 @@ def test_page_rules():
 
 
 def test_feed_rules():
+    # Feed documents below are made up for the test; the second one is truncated on purpose.
     doc = (
         '<rss xmlns:x="http://purl.org/dc/elements/1.1/"><channel><item/>'
         "<item><title><![CDATA[ A & B ]]></title><x:creator>  </x:creator><author>Ann</author>"
