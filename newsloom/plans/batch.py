@@ -68,6 +68,8 @@ def feeds_to_bronze(fetches: DataFrame, pages: DataFrame, layers: Layers, run_ts
                     limit: int = fd.FEED_HEAD) -> DataFrame:
     """Land one Bronze batch of this run's articles; returns the landed rows.
 
+    Articles landed per source are recorded in ``bronze_runs``.
+
     Article ids are random, so the records are checkpointed once (ids drawn
     exactly once) before positions are assigned and the batch is written.
     """
@@ -79,6 +81,8 @@ def feeds_to_bronze(fetches: DataFrame, pages: DataFrame, layers: Layers, run_ts
     articles = build_articles(items, pages, run_ts).checkpoint()
     landed = dense_positions(articles, ["fetch_id", "item_pos"]).withColumn("batch_id", F.lit(batch_id))
     layers.land_bronze(landed.select("batch_id", "pos", "fetch_id", "item_pos", *ARTICLE_KEYS))
+    layers.append("bronze_runs", articles.groupBy("source").agg(F.count(F.lit(1)).alias("articles")).select(
+        F.lit(batch_id).alias("batch_id"), "source", "articles", ts_literal(run_ts).alias("run_ts")))
     return layers.bronze().where(F.col("batch_id") == batch_id).select(
         "batch_id", "fetch_id", "item_pos", *ARTICLE_KEYS
     )
@@ -121,8 +125,9 @@ def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers
     Pending batches whose file is not a JSON array are set aside as
     ``invalid``; the rest are cleaned and written as Silver batches of the
     same name. Batches already in Silver are recorded as ``skipped``. The
-    ledger is appended only after the Silver write succeeds. Returns the
-    Silver rows this run wrote.
+    ledger is appended only after the Silver write succeeds, then the run's
+    totals by status (``silver_runs``). Returns the Silver rows this run
+    wrote.
     """
     archived = layers.table("bronze_ledger", LEDGER).select("batch_id")
     done = silver_done.select("batch_id").distinct()
@@ -141,6 +146,9 @@ def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers
         "batch_id", "status", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), ts_literal(run_ts).alias("archived_at")
     )
     layers.append("bronze_ledger", ledger_rows(ledger))
+    layers.append("silver_runs", layers.table("bronze_ledger").where(F.col("archived_at") == ts_literal(run_ts))
+                  .groupBy("status").agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"))
+                  .withColumn("run_ts", ts_literal(run_ts)))
     written = flagged.where(F.col("status") == "processed").select("batch_id")
     return layers.silver().join(written, "batch_id", "left_semi")
 
@@ -151,6 +159,9 @@ def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool
               order: list[str] | None = None) -> DataFrame:
     """Append to Gold the first valid copy of every id it does not hold; returns the audit.
 
+    Writes, besides Gold: the quarantine, the per-batch audit and one row of
+    run totals (``gold_load_runs``).
+
     Rejected rows go to the quarantine table with their reasons (or, in
     strict mode, stop the load before any write). The rows to insert are
     checkpointed before the append, so the audit and later reads never
@@ -169,6 +180,10 @@ def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool
     layers.append_gold(inserted)
     audit = gd.load_audit(validated, inserted).withColumn("loaded_at", ts_literal(run_ts)).checkpoint()
     layers.append("gold_load_audit", audit)
+    layers.append("gold_load_runs", audit.agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("processed").alias("processed"),
+        F.sum("inserted").alias("inserted"), F.sum("skipped").alias("skipped"), F.sum("rejected").alias("rejected"),
+    ).withColumn("run_ts", ts_literal(run_ts)))
     validated.unpersist()
     return audit
 

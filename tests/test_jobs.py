@@ -288,3 +288,17 @@ def test_stream_state_across_micro_batches_matches_reference(spark, data_dir):
     stream = read_stream_table(spark, src, "stream_messages", max_files_per_trigger=1)
     assert_same(sj.stream_source_counts(stream, layers), base, decode_sql.STREAM_SOURCE_COUNTS_SQL)
     assert layers.table("story_firsts").select("epoch").distinct().count() == 3
+
+
+def test_run_totals_are_recorded(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    silver = spark.read.parquet(f"{base}/silver_articles.parquet")
+    layers = _layers(spark, [f"{base}/gold_articles.parquet"])
+    audit = bt.load_gold(silver, layers, RUN).collect()
+    totals = layers.table("gold_load_runs").first()
+    assert totals.batches == len(audit)
+    assert totals.processed == silver.count() == totals.inserted + totals.skipped + totals.rejected
+    bronze = spark.read.parquet(f"{base}/bronze_batches.parquet")
+    bt.bronze_to_silver(bt.BronzeInput.from_files(bronze), silver, layers, RUN)
+    runs_by_status = {r.status: r.files for r in layers.table("silver_runs").collect()}
+    assert sum(runs_by_status.values()) == bronze.count()
