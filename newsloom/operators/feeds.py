@@ -12,9 +12,11 @@ from newsloom.functions.rss import FAILED, NO_ITEMS, UNPARSEABLE, parse_feed
 from newsloom.functions.text import blank_to_null
 from newsloom.operators.rows import spread_for_python
 
+# Items kept per document in a daily run; the streaming run's cap and its per-document share.
 FEED_HEAD = 10
 RUN_BUDGET = 20
 PER_FEED = 10
+# Placeholder title for an item without one, and the category for an item without one.
 UNTITLED = "Sans titre"
 DEFAULT_CATEGORY = "General"
 ITEM_COLUMNS = ["title", "link", "pub_date", "description", "category", "creator", "author"]
