@@ -24,16 +24,25 @@ def batch_file_status(bronze: DataFrame) -> DataFrame:
     return bronze.select("batch_id", "landed_at", n.isNotNull().alias("is_array"), n.alias("elements"))
 
 
+def _element_texts():
+    # Exact JSON text of every array element (a string element keeps its
+    # quotes, so it is never mistaken for an object). Bodies the variant
+    # reader refuses (a repeated key inside an object) fall back to plain
+    # string elements, where only a string that spells an object is ambiguous.
+    exact = F.transform(F.from_json("body", "array<variant>"), lambda v: F.to_json(v))
+    return F.coalesce(exact, F.from_json("body", "array<string>"))
+
+
 def json_batch_scan(bronze: DataFrame) -> DataFrame:
     """One row per article object in every landed JSON-array file, with its array position.
 
-    Each body is split into its elements as raw JSON text, elements that are
-    not objects are dropped, and each object is read against the declared
+    Each body is split into its elements as JSON text, elements that are not
+    objects are dropped, and each object is read against the declared
     article schema (missing keys and JSON nulls give NULL; other keys are
     ignored). All of it is built-in JSON functions; nothing is inferred.
     """
     elements = bronze.where(F.json_array_length("body").isNotNull()).select(
-        "batch_id", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "element")
+        "batch_id", F.posexplode(_element_texts()).alias("pos", "element")
     )
     return elements.where(F.json_object_keys("element").isNotNull()).select(
         "batch_id", "pos", F.from_json("element", ARTICLE_OBJECT).alias("a")
