@@ -82,14 +82,33 @@ def first_valid_copies(validated: DataFrame, order: list[str]) -> DataFrame:
     return first_per_key(valid, ["id"], [F.col(c) for c in order])
 
 
-def gold_insert_if_absent(validated: DataFrame, gold: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """The rows a load appends: first valid copy per id, for ids not yet in Gold.
+# Up to this many candidate ids, a load broadcasts them to find which are
+# already in Gold (about 100 bytes per id in the broadcast hash table).
+BROADCAST_ID_LIMIT = 2_000_000
 
-    Gold's ids are made distinct (combined map-side) before the anti-join, so
-    an id stored many times cannot make one join partition hot.
+
+def absent_from(candidates: DataFrame, stored_ids: DataFrame, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """Candidate rows (one per id) whose id is not among ``stored_ids``.
+
+    A load brings few rows against a very large Gold. When the candidates are
+    counted at or under ``broadcast_limit``, their ids are broadcast and
+    Gold's id scan is semi-joined against them map-side: Gold is read once
+    and never shuffled, and what remains (ids present in both) is at most the
+    candidate count. Above the limit, the ids are anti-joined with a
+    sort-merge join on Gold's distinct ids (combined map-side first, so an id
+    stored many times cannot make one partition hot).
     """
+    if candidates.count() <= broadcast_limit:
+        present = stored_ids.join(F.broadcast(candidates.select("id")), "id", "left_semi").distinct()
+        return candidates.join(present, "id", "left_anti")
+    return candidates.join(stored_ids.distinct(), "id", "left_anti")
+
+
+def gold_insert_if_absent(validated: DataFrame, gold: DataFrame, order: list[str] | None = None,
+                          broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """The rows a load appends: first valid copy per id, for ids not yet in Gold."""
     firsts = first_valid_copies(validated, order or ["batch_id", "pos"])
-    return firsts.join(gold.select("id").distinct(), "id", "left_anti")
+    return absent_from(firsts, gold.select("id"), broadcast_limit)
 
 
 def load_audit(validated: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -83,8 +83,8 @@ silver_rows = st_.lists(
 
 
 @SETTINGS
-@given(rows=silver_rows, present=st_.sets(ids, max_size=2))
-def test_insert_if_absent_matches_brute_force(spark, rows, present):
+@given(rows=silver_rows, present=st_.sets(ids, max_size=2), broadcast_limit=st_.sampled_from([0, 1000]))
+def test_insert_if_absent_matches_brute_force(spark, rows, present, broadcast_limit):
     silver = spark.createDataFrame(
         [(b, pos, i, t, None, d, None, "body", None, None, "2025-01-01T00:00:00", "silver")
          for pos, (b, i, t, d) in enumerate(rows)],
@@ -92,7 +92,8 @@ def test_insert_if_absent_matches_brute_force(spark, rows, present):
     )
     gold = spark.createDataFrame([(i, "x", None, None, None, None, None, None, None, "silver") for i in present], GOLD)
     validated = gd.validate(silver, RUN)
-    inserted = {r.id: (r.batch_id, r.pos) for r in gd.gold_insert_if_absent(validated, gold).collect()}
+    inserted = {r.id: (r.batch_id, r.pos)
+                for r in gd.gold_insert_if_absent(validated, gold, broadcast_limit=broadcast_limit).collect()}
     expected = {}
     for pos, (b, i, t, d) in sorted(enumerate(rows), key=lambda x: (x[1][0], x[0])):
         valid = i is not None and t is not None and d != "junk"
