@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.html import read_page_column
-from newsloom.operators.rows import last_per_key, spread_for_python
+from newsloom.operators.rows import keep_matching, last_per_key, spread_for_python
 
 OK_STATUS = 200
 
@@ -59,10 +59,12 @@ def pages_for_items(pages: DataFrame, items: DataFrame) -> DataFrame:
 
     Choosing the latest page per URL commutes with keeping whole URLs, so
     page text for these pages equals page text for all pages, restricted to
-    the items' links; a run then parses only the pages it can use.
+    the items' links; a run then parses only the pages it can use. The
+    links of one run are few, so the page table is filtered map-side
+    against a broadcast of them (size checked first) instead of shuffled.
     """
-    links = items.where(F.col("link") != "").select(F.col("link").alias("url")).distinct()
-    return pages.join(links, "url", "left_semi")
+    links = items.where(F.col("link") != "").select(F.col("link").alias("url"))
+    return keep_matching(pages, links, "url")
 
 
 def page_enrich(items: DataFrame, texts: DataFrame) -> DataFrame:

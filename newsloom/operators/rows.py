@@ -77,3 +77,20 @@ def spread_for_python(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)
+
+
+# Up to this many keys, a key list is broadcast to filter a large table map-side.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def keep_matching(large: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Rows of ``large`` whose ``key`` occurs in the one-column ``keys``.
+
+    The keys are counted first; at or under ``broadcast_limit`` they are
+    broadcast, so the large table is filtered where it is read and never
+    shuffled. Above the limit it is an ordinary (sort-merge) semi-join.
+    """
+    distinct_keys = keys.select(key).distinct()
+    if distinct_keys.count() <= broadcast_limit:
+        return large.join(F.broadcast(distinct_keys), key, "left_semi")
+    return large.join(distinct_keys, key, "left_semi")
