@@ -22,7 +22,7 @@ from newsloom.operators import gold as gd
 from newsloom.operators import marts as mt
 from newsloom.operators import pages as pg
 from newsloom.operators.quality import quality_suite
-from newsloom.operators.rows import dense_positions
+from newsloom.operators.rows import dense_positions, keep_matching
 from newsloom.operators.staging import stg_articles
 from newsloom.plans.storage import LEDGER, Layers, ledger_rows
 from newsloom.session import checkpoint_root
@@ -139,7 +139,7 @@ def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers
         .otherwise(F.lit("processed"))
         .alias("status"),
     ).checkpoint()
-    to_clean = bronze.rows.join(flagged.where(F.col("status") == "processed").select("batch_id"), "batch_id", "left_semi")
+    to_clean = keep_matching(bronze.rows, flagged.where(F.col("status") == "processed"), "batch_id")
     layers.write_silver(bz.to_silver(to_clean, run_ts))
     counts = to_clean.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     ledger = flagged.join(counts, "batch_id", "left").select(
