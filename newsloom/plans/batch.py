@@ -178,7 +178,9 @@ def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool
         "rejected_at", ts_literal(run_ts)))
     inserted = gd.gold_insert_if_absent(validated, layers.gold(), order).checkpoint()
     layers.append_gold(inserted)
-    audit = gd.load_audit(validated, inserted).withColumn("loaded_at", ts_literal(run_ts)).checkpoint()
+    # The audit depends only on the cached validation and the checkpointed
+    # inserts, never on Gold, so it stays correct after the append.
+    audit = gd.load_audit(validated, inserted).withColumn("loaded_at", ts_literal(run_ts))
     layers.append("gold_load_audit", audit)
     layers.append("gold_load_runs", audit.agg(
         F.count(F.lit(1)).alias("batches"), F.sum("processed").alias("processed"),
