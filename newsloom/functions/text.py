@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 UNICODE_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
 
-def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(c, f"^{UNICODE_WS}+|{UNICODE_WS}+$", "")
-
-
 def collapse_whitespace(c: Column) -> Column:
     """Replace each run of Unicode whitespace by one space, then strip the ends."""
     return F.trim(F.regexp_replace(c, f"{UNICODE_WS}+", " "))

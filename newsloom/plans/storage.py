@@ -19,10 +19,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from newsloom.schemas import ARTICLE_KEYS, GOLD, SILVER
 
+# One landed Bronze article: its position in the batch, the feed item it came
+# from, and the eight article fields.
 BRONZE_FILE = StructType(
     [StructField("pos", IntegerType()), StructField("fetch_id", LongType()), StructField("item_pos", IntegerType())]
     + [StructField(k, StringType()) for k in ARTICLE_KEYS]
-    + [StructField("partition", IntegerType()), StructField("offset", LongType())]
 )
 
 LEDGER = StructType([
