@@ -48,3 +48,27 @@ def test_one_row_per_key_is_cut_before_the_shuffle(spark, data_dir, name):
     plan = _plan(getattr(runs, name)(spark, f"{data_dir}/sf0.01"))
     limits = [line for line in plan.split("\n") if "WindowGroupLimit" in line]
     assert any(line.rstrip().endswith("Partial") for line in limits)
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_keep_matching_paths_agree(spark, limit):
+    from newsloom.operators.rows import keep_matching
+
+    large = spark.range(0, 5000).selectExpr("CAST(id % 700 AS STRING) AS k", "id")
+    keys = spark.range(0, 50).selectExpr("CAST(id * 3 AS STRING) AS k")
+    got = keep_matching(large, keys, "k", broadcast_limit=limit)
+    plan = _plan(got)
+    if limit > 0:
+        assert "BroadcastExchange" in plan
+    expected = sorted(r.id for r in large.collect() if int(r.k) % 3 == 0 and int(r.k) < 150)
+    assert sorted(r.id for r in got.collect()) == expected
+
+
+def test_spread_only_small_inputs(spark):
+    from newsloom.operators.rows import spread_for_python
+
+    target = spark.sparkContext.defaultParallelism
+    small = spark.range(0, 100, numPartitions=1)
+    assert spread_for_python(small, "id").rdd.getNumPartitions() == target
+    wide = spark.range(0, 100, numPartitions=target * 2)
+    assert spread_for_python(wide, "id") is wide
