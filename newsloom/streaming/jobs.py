@@ -100,8 +100,12 @@ def drain_to_bronze(messages: DataFrame, layers: Layers, run_ts: datetime) -> Da
     def handle(batch: DataFrame, epoch: int) -> None:
         tagged = dc.with_reason(batch).persist()
         good = dc.decoded_rows(tagged).withColumn("batch_id", F.lit(batch_id))
-        write_epoch(good.select("partition", "offset", "batch_id", *ARTICLE_KEYS), bronze, epoch, "json")
-        write_epoch(dc.bad_rows(tagged), quarantine, epoch)
+        # A micro-batch without decodable messages lands nothing (and no quarantine without bad ones).
+        if not good.isEmpty():
+            write_epoch(good.select("partition", "offset", "batch_id", *ARTICLE_KEYS), bronze, epoch, "json")
+        bad = dc.bad_rows(tagged)
+        if not bad.isEmpty():
+            write_epoch(bad, quarantine, epoch)
         tagged.unpersist()
 
     run_available(messages, layers.path("_checkpoints/bronze_stream"), handle)

@@ -302,3 +302,19 @@ def test_run_totals_are_recorded(spark, data_dir):
     bt.bronze_to_silver(bt.BronzeInput.from_files(bronze), silver, layers, RUN)
     runs_by_status = {r.status: r.files for r in layers.table("silver_runs").collect()}
     assert sum(runs_by_status.values()) == bronze.count()
+
+
+def test_empty_topic_lands_nothing(spark, data_dir):
+    import glob
+    import os
+
+    src = tempfile.mkdtemp(prefix="topic-empty-")
+    msgs = spark.read.parquet(f"{data_dir}/sf0.01/stream_messages.parquet").limit(0)
+    tmp = tempfile.mkdtemp(prefix="topic-part-")
+    msgs.coalesce(1).write.mode("overwrite").parquet(tmp)
+    os.makedirs(f"{src}/f0")
+    shutil.copy(_files(tmp)[0], f"{src}/f0/stream_messages.parquet")
+    layers = _layers(spark)
+    assert sj.drain_to_bronze(read_stream_table(spark, src, "stream_messages"), layers, RUN).count() == 0
+    assert glob.glob(f"{layers.path('bronze_stream')}/epoch=*") == []
+    assert sj.stream_source_counts(read_stream_table(spark, src, "stream_messages"), layers).count() == 0
