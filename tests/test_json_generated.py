@@ -77,4 +77,5 @@ def test_string_element_spelling_an_object_is_not_an_article(spark):
     got = sorted((r.batch_id, r.pos, r.id, r.title) for r in
                  json_batch_scan(spark.createDataFrame(rows, BRONZE_BATCHES)).collect())
     assert got[:2] == [("b0", 0, "a", None), ("b0", 2, "c", "ü")]
-    assert [(b, p) for b, p, _, _ in got[2:]] == [("b1", 0)]
+    # As with Python's json module, the last value of a repeated key wins.
+    assert [(b, p, i) for b, p, i, _ in got[2:]] == [("b1", 0, "e")]
