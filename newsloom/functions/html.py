@@ -34,16 +34,20 @@ from newsloom.schemas import PAGE_PARSE
 
 ship_with_tasks()
 
+# Elements that never hold content: the HTML void elements and a few legacy ones.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr basefont bgsound frame spacer".split()
 )
+# Elements whose content is never visible text.
 HIDDEN_TAGS = frozenset({"script", "style", "template"})
 
 # Container candidates for the main article text, tried in this order:
 # the first <article>, the first element whose class attribute contains each
 # of these substrings, then the first <main>.
 CLASS_CANDIDATES = ("article-body", "post-content", "entry-content", "story-body")
+# A candidate's joined paragraphs must be longer than this to be the extract.
 MIN_EXTRACT_CHARS = 200
+# Paragraphs of the whole page joined into the fallback text.
 FALLBACK_PARAGRAPHS = 20
 
 
