@@ -1,11 +1,12 @@
 """Run one job from the command line.
 
-    python -m newsloom JOB BASE [--run-ts 2025-03-10T06:00:00] [--out PATH] [--show N]
+    python -m newsloom JOB BASE [--run-ts 2025-03-10T06:00:00] [--out PATH] [--show N] [--explain]
 
 JOB is a function of ``newsloom.plans.runs`` (``daily_batch_run``,
 ``mart_articles_by_source``, ...); BASE holds the input tables as
 ``<BASE>/<name>.parquet``. The result is written as Parquet to ``--out`` or
-its first rows are printed.
+its first rows are printed; ``--explain`` prints the result's formatted
+physical plan instead (jobs that write layers still perform their writes).
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--run-ts", help="logical run time, ISO format (default: now)")
     p.add_argument("--out", help="write the result here as Parquet instead of printing it")
     p.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    p.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
     p.add_argument("--master", default="local[*]")
     args = p.parse_args(argv)
 
@@ -42,7 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.run_ts and "run_ts" in inspect.signature(fn).parameters:
         kwargs["run_ts"] = datetime.fromisoformat(args.run_ts)
     result = fn(spark, args.base, **kwargs)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=60)
