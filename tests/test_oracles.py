@@ -58,7 +58,7 @@ CASES = {
     "stream_partition_health": (runs.stream_partition_health, decode_sql.STREAM_PARTITION_HEALTH_SQL),
 }
 
-SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,sf0.01,odd").split(",")
 
 
 @pytest.mark.parametrize("scale", SCALES)
