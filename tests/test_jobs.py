@@ -318,3 +318,18 @@ def test_empty_topic_lands_nothing(spark, data_dir):
     assert sj.drain_to_bronze(read_stream_table(spark, src, "stream_messages"), layers, RUN).count() == 0
     assert glob.glob(f"{layers.path('bronze_stream')}/epoch=*") == []
     assert sj.stream_source_counts(read_stream_table(spark, src, "stream_messages"), layers).count() == 0
+
+
+def test_rerun_after_crash_between_writes_gives_the_same_gold(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    silver = spark.read.parquet(f"{base}/silver_articles.parquet")
+    clean = _layers(spark, [f"{base}/gold_articles.parquet"])
+    bt.load_gold(silver, clean, RUN)
+    # A load that stopped right after appending to Gold: no audit, no totals.
+    crashed = _layers(spark, [f"{base}/gold_articles.parquet"])
+    validated = gd.validate(silver, RUN)
+    crashed.append_gold(gd.gold_insert_if_absent(validated, crashed.gold()).checkpoint())
+    bt.load_gold(silver, crashed, RUN)
+    assert sorted(map(tuple, crashed.gold().collect()), key=repr) == sorted(map(tuple, clean.gold().collect()), key=repr)
+    # The rerun found every id present and inserted nothing.
+    assert sum(r.inserted for r in crashed.table("gold_load_audit").collect()) == 0
