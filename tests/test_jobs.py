@@ -333,3 +333,22 @@ def test_rerun_after_crash_between_writes_gives_the_same_gold(spark, data_dir):
     assert sorted(map(tuple, crashed.gold().collect()), key=repr) == sorted(map(tuple, clean.gold().collect()), key=repr)
     # The rerun found every id present and inserted nothing.
     assert sum(r.inserted for r in crashed.table("gold_load_audit").collect()) == 0
+
+
+def test_silver_rerun_after_crash_before_the_ledger(spark, data_dir):
+    from newsloom.operators import bronze as bz
+
+    base = f"{data_dir}/sf0.01"
+    landed = spark.read.parquet(f"{base}/bronze_batches.parquet")
+    done = spark.read.parquet(f"{base}/silver_articles.parquet")
+    clean = _layers(spark)
+    bt.bronze_to_silver(bt.BronzeInput.from_files(landed), done, clean, RUN)
+    # A run that stopped after writing Silver, before its ledger.
+    crashed = _layers(spark)
+    pending = bz.unprocessed_batches(landed, done).select("batch_id")
+    rows = bz.json_batch_scan(landed).join(pending, "batch_id", "left_semi")
+    crashed.write_silver(bz.to_silver(rows, RUN))
+    bt.bronze_to_silver(bt.BronzeInput.from_files(landed), done, crashed, RUN)
+    assert sorted(map(tuple, crashed.silver().collect())) == sorted(map(tuple, clean.silver().collect()))
+    assert sorted(map(tuple, crashed.table("bronze_ledger").collect())) == sorted(
+        map(tuple, clean.table("bronze_ledger").collect()))
