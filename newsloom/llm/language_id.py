@@ -25,7 +25,7 @@ GRAM = 4
 # Documents to learn from, per language.
 LEARNED_DOCS = 2_000
 # N-grams in a language's filter; slots of the filter; lookups of an n-gram.
-GRAMS = 20_000
+GRAMS = 2_000
 SLOT_BITS = 19
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
