@@ -109,10 +109,11 @@ def learn(docs: DataFrame, lang: Column, learned_docs: int = LEARNED_DOCS) -> La
     """Learn a filter from the texts of ``docs`` whose language is ``lang``.
 
     About ``learned_docs`` documents of each language are read, chosen by a
-    hash of the text; the filter's size is fixed by ``GRAMS`` and
+    hash of id and text; the filter's size is fixed by ``GRAMS`` and
     ``SLOT_BITS``. The most frequent languages come first, so they win ties.
     """
-    known = docs.select(F.col("text"), lang.alias("known_lang")).where("text is not null and known_lang is not null")
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+    known = docs.select("text", lang.alias("known_lang"), place.alias("place")).where("text is not null and known_lang is not null")
     counts = known.groupBy("known_lang").agg(F.count(F.lit(1)).alias("n")).collect()
     counts.sort(key=lambda r: (-r["n"], r["known_lang"]))
     if not counts:
@@ -120,7 +121,7 @@ def learn(docs: DataFrame, lang: Column, learned_docs: int = LEARNED_DOCS) -> La
     languages = [r["known_lang"] for r in counts]
     number = F.create_map(*[F.lit(x) for i, l in enumerate(languages) for x in (l, i)])
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["known_lang"], min(1.0, learned_docs / r["n"]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("known_lang")] * 1_000_000
+    drawn = F.col("place") < share[F.col("known_lang")] * 1_000_000
     sample = known.where(drawn).select(number[F.col("known_lang")].alias("lang"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,28 +97,29 @@ class Learner:
 def learn(examples: DataFrame, learned_docs: int = LEARNED_DOCS) -> np.ndarray:
     """Learn weights from ``text`` and ``label`` (0 or 1); rows with a null in either are left out.
 
-    About ``learned_docs`` rows are read, chosen by a hash of the text. Without
+    About ``learned_docs`` rows are read, chosen by a hash of all columns. Without
     examples all weights are zero and every text scores one half.
     """
-    known = examples.where("text is not null and label is not null").select("text", F.col("label").cast("int"))
+    place = F.xxhash64(*[examples[f"`{c}`"] for c in examples.columns])
+    known = examples.where("text is not null and label is not null").select(
+        "text", F.col("label").cast("int"), F.pmod(place, F.lit(1_000_000)).alias("place")
+    )
     share = min(1.0, learned_docs / max(known.count(), 1))
-    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = known.where(F.col("place") < int(share * 1_000_000))
 
-    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn_shard(shard: pa.Table) -> pa.Table:
         table, learner, seen = WordTable(_describe), Learner(), []
-        for batch in batches:
+        for batch in shard.to_batches():
             seen.extend(zip(_documents(utf8(batch.column("text")), table), batch.column("label").to_pylist()))
-        if not seen:
-            return
         shuffled = np.random.default_rng(0)
         for _ in range(PASSES):
             for i in shuffled.permutation(len(seen)):
                 learner.see(*seen[i][0], seen[i][1])
         weights = learner.weights()
         slots = np.append(np.flatnonzero(weights[:-1]), WEIGHTS)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(weights[slots])], ["slot", "weight"])
+        return pa.table({"slot": slots, "weight": weights[slots]})
 
-    shards = drawn.repartition(SHARDS, F.xxhash64("text")).mapInArrow(learn_shard, "slot long, weight double")
+    shards = drawn.groupBy((F.col("place") % SHARDS).alias("shard")).applyInArrow(learn_shard, "slot long, weight double")
     table = shards.groupBy("slot").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("n")).toArrow()
     weights, shards_of = np.zeros(WEIGHTS + 1), np.ones(WEIGHTS + 1)
     weights[table["slot"].to_numpy()], shards_of[table["slot"].to_numpy()] = table["weight"], table["n"]
