@@ -35,10 +35,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", help="write the result here as Parquet instead of printing it")
     p.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     p.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
-    p.add_argument("--master", default="local[*]")
+    p.add_argument("--master", help="Spark master (default: the submitted one)")
+    p.add_argument("--shuffle-partitions", type=int, help="default: the cluster's setting")
     args = p.parse_args(argv)
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, args.shuffle_partitions)
     fn = jobs[args.job]
     kwargs = {}
     if args.run_ts and "run_ts" in inspect.signature(fn).parameters:

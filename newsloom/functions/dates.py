@@ -23,17 +23,37 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ZONE = r"(?:\s*(?:[+-]\d{2}:?\d{2}|[+-]\d{2}|[A-Za-z]{1,5}))?"
-RFC822 = (
-    r"^(?:[A-Za-z]+,?\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4}|\d{2})\s+"
-    r"(\d{1,2}):(\d{2})(?::(\d{2}))?" + _ZONE + r"$"
+MONTHS = (
+    "january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november",
+    "december",
 )
-ISO8601 = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?" + _ZONE + r"$"
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+ZONES = (
+    "z", "utc", "gmt", "ut", "wet", "west", "bst", "ist", "cet", "cest", "eet", "eest", "msk", "jst", "kst", "hkt", "sgt",
+    "aest", "aedt", "nzst", "nzdt", "ast", "adt", "est", "edt", "cst", "cdt", "mst", "mdt", "pst", "pdt", "akst", "akdt",
+    "hst",
+)
+
+
+def _names(names: tuple[str, ...]) -> str:
+    """Full names or their first three letters."""
+    return "(?:" + "|".join(f"{n[:3]}(?:{n[3:]})?" for n in names) + ")"
+
+
+# Day, month name and year in three orders, then dates in numbers.
+_GAP = r"[\s,-]+"
+_DATE = "|".join([
+    rf"\d{{1,2}}{_GAP}{_names(MONTHS)}{_GAP}(?:\d{{4}}|\d{{2}})",
+    rf"{_names(MONTHS)}{_GAP}\d{{1,2}}{_GAP}(?:\d{{4}}|\d{{2}})",
+    rf"\d{{4}}{_GAP}{_names(MONTHS)}{_GAP}\d{{1,2}}",
+    r"\d{4}-\d{1,2}-\d{1,2}", r"\d{4}/\d{1,2}/\d{1,2}", r"\d{8}", r"\d{1,2}/\d{1,2}/\d{4}",
+])
+# Groups: date, hour, minute, second, fraction, AM or PM. All lower-case.
+DATE_TIME = (
+    rf"^(?:{_names(WEEKDAYS)}[\s,]+)?({_DATE})"
+    r"(?:(?:\s+|t)(\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?\s*(am|pm)?)?"
+    rf"(?:\s*(?:{'|'.join(ZONES)}|[+-]\d{{2}}(?::?\d{{2}})?))?$"
 )
-# English month abbreviations in calendar order; a month's number is its
-# position in this string divided by three.
-MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
 
 
 def ts_literal(ts: datetime) -> Column:
@@ -46,49 +66,54 @@ def iso_text(ts: datetime) -> str:
     return ts.isoformat(timespec="microseconds" if ts.microsecond else "seconds")
 
 
-def _canonical(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column, frac: Column) -> Column:
-    return F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d.%s",
-        y, mo, d, h, mi, s, F.rpad(F.coalesce(frac, F.lit("")), 6, "0"),
-    )
-
-
 def parse_pubdate(c: Column, run_ts: datetime) -> Column:
-    """Parse date text to ``timestamp_ntz``; NULL when the text is NULL or unparseable."""
-    t = F.trim(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-    def rfc(i: int) -> Column:
-        return F.regexp_extract(t, RFC822, i)
-
-    def iso(i: int) -> Column:
-        return F.regexp_extract(t, ISO8601, i)
-
-    mon_pos = F.instr(F.lit(MONTHS), F.lower(rfc(2)))
-    month = F.when((mon_pos > 0) & ((mon_pos - 1) % 3 == 0), F.floor((mon_pos + 2) / 3))
-    yy = rfc(3).cast("int")
-    year = F.when(F.length(rfc(3)) == 4, yy).when(yy < 70, yy + 2000).otherwise(yy + 1900)
-    sec = F.when(rfc(6) == "", F.lit(0)).otherwise(rfc(6).cast("int"))
-    rfc_text = _canonical(year, month, rfc(1).cast("int"), rfc(4).cast("int"), rfc(5).cast("int"), sec, F.lit(""))
-
-    def iso_int(i: int) -> Column:
-        return F.when(iso(i) == "", F.lit(0)).otherwise(iso(i).cast("int"))
-
-    iso_txt = _canonical(
-        iso(1).cast("int"), iso(2).cast("int"), iso(3).cast("int"), iso_int(4), iso_int(5), iso_int(6), iso(7)
+    """Parse date text to ``timestamp_ntz``; NULL when the text is NULL or unparseable.
+
+    Accepts a date in any of the usual orders, with a weekday before it and a
+    time and zone behind it; weekday and zone are ignored.
+    """
+    t = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, DATE_TIME, i)
+
+    def number(text: Column) -> Column:
+        return text.try_cast("int")
+
+    digits = part(1)
+    compact = F.array(F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
+    fields = F.when(digits.rlike(r"^\d{8}$"), compact).otherwise(F.split(digits, r"[\s,/-]+"))
+    one, two, three = (F.get(fields, F.lit(i)) for i in range(3))
+    named = lambda x: x.rlike("^[a-z]")
+    year_first = F.length(one) == 4
+    month_first = ~year_first & (named(one) | ~named(two))
+    year = F.when(year_first & ~named(one), one).otherwise(three)
+    month = F.when(year_first & ~named(one), two).when(month_first | named(one), one).otherwise(two)
+    day = F.when(year_first & ~named(one), three).when(month_first | named(one), two).otherwise(one)
+    month_no = F.when(
+        named(month), F.array_position(F.array(*[F.lit(m[:3]) for m in MONTHS]), F.substring(month, 1, 3)).cast("int")
+    ).otherwise(number(month))
+    year_no = number(year) + F.when(F.length(year) == 4, 0).when(number(year) < 70, 2000).otherwise(1900)
+    hour, half = F.coalesce(number(part(2)), F.lit(0)), part(6)
+    hour = (
+        F.when(half == "", hour).when((hour < 1) | (hour > 12), 99)  # no such hour before or after noon
+        .otherwise(hour % 12 + F.when(half == "pm", 12).otherwise(0))
+    )
+    text = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%s", year_no, month_no, number(day), hour,
+        F.coalesce(number(part(3)), F.lit(0)), F.coalesce(number(part(4)), F.lit(0)), F.rpad(part(5), 6, "0"),
     )
 
     run = ts_literal(run_ts)
     midnight = F.date_trunc("day", run).cast("timestamp_ntz")
-    word = F.lower(t)
     return (
         F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(t.rlike(RFC822) & month.isNotNull(), rfc_text.try_cast("timestamp_ntz"))
-        .when(t.rlike(ISO8601), iso_txt.try_cast("timestamp_ntz"))
-        .when(word == "now", run)
-        .when(word == "today", midnight)
-        .when(word == "yesterday", midnight - F.expr("INTERVAL 1 DAY"))
-        .when(word == "tomorrow", midnight + F.expr("INTERVAL 1 DAY"))
-        .when(word == "epoch", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+        .when(t.rlike(DATE_TIME), text.try_cast("timestamp_ntz"))
+        .when(t == "now", run)
+        .when(t == "today", midnight)
+        .when(t == "yesterday", midnight - F.expr("INTERVAL 1 DAY"))
+        .when(t == "tomorrow", midnight + F.expr("INTERVAL 1 DAY"))
+        .when(t == "epoch", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     )
 
 

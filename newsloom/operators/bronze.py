@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import iso_text
 from newsloom.functions.html import html_clean
+from newsloom.functions.json import is_one_value
 from newsloom.schemas import ARTICLE_KEYS, ARTICLE_OBJECT
 
 SILVER_LAYER = "silver"
@@ -20,7 +21,7 @@ def batch_file_status(bronze: DataFrame) -> DataFrame:
     ``json_array_length`` is NULL for a body that is not valid JSON or whose
     top level is not an array, so truncated files are reported, not fatal.
     """
-    n = F.json_array_length("body")
+    n = F.when(is_one_value(F.col("body")), F.json_array_length("body"))
     return bronze.select("batch_id", "landed_at", n.isNotNull().alias("is_array"), n.alias("elements"))
 
 
@@ -41,7 +42,7 @@ def json_batch_scan(bronze: DataFrame) -> DataFrame:
     article schema (missing keys and JSON nulls give NULL; other keys are
     ignored). All of it is built-in JSON functions; nothing is inferred.
     """
-    elements = bronze.where(F.json_array_length("body").isNotNull()).select(
+    elements = bronze.where(F.json_array_length("body").isNotNull() & is_one_value(F.col("body"))).select(
         "batch_id", F.posexplode(_element_texts()).alias("pos", "element")
     )
     return elements.where(F.json_object_keys("element").isNotNull()).select(

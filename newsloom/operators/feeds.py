@@ -128,6 +128,6 @@ def run_budget(parsed: DataFrame, registry: DataFrame, budget: int = RUN_BUDGET,
         taken.where(F.col("take") > 0)
         .select("fetch_id", "source", "before", F.explode(F.sequence(F.lit(0), F.col("take") - 1)).alias("item_pos"))
         .select(
-            "fetch_id", "item_pos", (F.col("before") + F.col("item_pos") + 1).cast("int").alias("run_order"), "source"
+            "fetch_id", F.col("item_pos").cast("int").alias("item_pos"), (F.col("before") + F.col("item_pos") + 1).cast("int").alias("run_order"), "source"
         )
     )

@@ -6,7 +6,7 @@ id whose latest version is unusable disappears even if an older one would pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import space_trim
@@ -20,9 +20,8 @@ def dedup_latest(gold: DataFrame) -> DataFrame:
     return last_per_key(gold, ["id"], [F.col("processed_at").isNull(), F.col("processed_at")])
 
 
-def stg_filter(gold: DataFrame, min_chars: int = MIN_CONTENT_CHARS) -> DataFrame:
-    """Rows usable for analytics: id, title, content present; trimmed content over ``min_chars``."""
-    return gold.where(
+def _usable(min_chars: int = MIN_CONTENT_CHARS) -> Column:
+    return (
         F.col("id").isNotNull()
         & F.col("title").isNotNull()
         & F.col("content").isNotNull()
@@ -30,6 +29,11 @@ def stg_filter(gold: DataFrame, min_chars: int = MIN_CONTENT_CHARS) -> DataFrame
     )
 
 
+def stg_filter(gold: DataFrame, min_chars: int = MIN_CONTENT_CHARS) -> DataFrame:
+    """Rows usable for analytics: id, title, content present; trimmed content over ``min_chars``."""
+    return gold.where(_usable(min_chars))
+
+
 def _normalized_columns():
     return [
         F.col("id").alias("article_id"),
@@ -57,8 +61,13 @@ def stg_published_at(gold: DataFrame) -> DataFrame:
 
 
 def stg_articles(gold: DataFrame) -> DataFrame:
-    """Latest version per id, filtered for usable content, normalised for the marts."""
-    latest = stg_filter(dedup_latest(gold.drop("processed_by")))
+    """Latest version per id, filtered for usable content, normalised for the marts.
+
+    Whether a row is usable is settled before the latest version is chosen, so
+    a query that doesn't return the content never moves it between executors.
+    """
+    judged = gold.drop("processed_by").withColumn("_usable", F.coalesce(_usable(), F.lit(False)))
+    latest = dedup_latest(judged).where("_usable")
     return latest.select(
         *_normalized_columns(),
         published_at_column().alias("published_at"),

@@ -45,9 +45,16 @@ class Layers:
 
     # -- Bronze ---------------------------------------------------------------
     def land_bronze(self, rows: DataFrame) -> None:
-        """Append article rows (with ``batch_id`` and ``pos``) as JSON Lines; an empty run writes no batch."""
-        rows.write.mode("append").partitionBy("batch_id").option("ignoreNullFields", "false").json(
-            self.path("bronze")
+        """Write article rows (with ``batch_id`` and ``pos``) as JSON Lines; an empty run writes no batch.
+
+        A batch that is landed again, after a crash for example, replaces its first copy.
+        """
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .option("ignoreNullFields", "false")
+            .json(self.path("bronze"))
         )
 
     def bronze(self) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "newsloom") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "newsloom") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
@@ -20,12 +20,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     changelog checkpointing so each micro-batch uploads only its changes.
     Arrow batches for the Python parsers hold at most 1,000 documents, so a
     batch of large pages stays small in the Python worker.
+
+    The master and the number of shuffle partitions are left as the cluster or
+    an existing session has them, unless they are given.
     """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

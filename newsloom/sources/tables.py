@@ -20,19 +20,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
-def read_stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+def read_stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream of new Parquet files.
 
-    The table lives as ``<base>/<name>.parquet``; the stream watches the base
-    folder and its subfolders for files of that name, so files added later
-    (for example ``<base>/2025-03-10/<name>.parquet``) arrive as new data.
-    Each micro-batch takes at most ``max_files_per_trigger`` files, which
-    bounds a backlog drained by one ``availableNow`` run into several batches.
+    The table lives as ``<base>/<name>.parquet``, one file or a folder of part
+    files. Parts added to the folder later arrive as new data, and so do tables
+    of that name in a subfolder (``<base>/2025-03-10/<name>.parquet``). One
+    ``availableNow`` run takes its whole backlog as a single micro-batch,
+    unless ``max_files_per_trigger`` splits it.
     """
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(base)
-    )
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{base.rstrip('/')}/{{{name}.parquet,*/{name}.parquet}}")

@@ -14,20 +14,21 @@ ARTICLE_TOPIC = "news_articles_raw"
 
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str = ARTICLE_TOPIC,
-                      starting_offsets: str = "earliest", max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
+                      starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Topic messages as a stream with the message table's columns.
 
     A new checkpoint starts from the earliest offsets; afterwards the
     checkpoint's offsets decide, so a restarted job resumes where it stopped.
-    Each micro-batch reads at most ``max_offsets_per_trigger`` messages.
+    A run takes its whole backlog at once, unless ``max_offsets_per_trigger`` splits it.
     """
+    limit = {"maxOffsetsPerTrigger": str(max_offsets_per_trigger)} if max_offsets_per_trigger else {}
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
-        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        .options(**limit)
         .load()
         .select("topic", "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
                 "key", "value")

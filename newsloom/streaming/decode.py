@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.json import is_one_value
 from newsloom.schemas import ARTICLE_KEYS, ARTICLE_OBJECT
 
 NOT_UTF8, NOT_JSON, NOT_OBJECT = "not_utf8", "not_json", "not_object"
@@ -24,7 +25,8 @@ def reject_reason() -> Column:
     """Why a message cannot be decoded as an article object; NULL when it can."""
     text = _text()
     is_object = F.json_object_keys(text).isNotNull()
-    is_json = is_object | F.try_parse_json(text).isNotNull() | F.json_array_length(text).isNotNull()
+    read = is_object | F.try_parse_json(text).isNotNull() | F.json_array_length(text).isNotNull()
+    is_json = read & is_one_value(text)
     return (
         F.when(F.col("value").isNull(), F.lit(NOT_JSON))
         .when(~F.is_valid_utf8(text), F.lit(NOT_UTF8))

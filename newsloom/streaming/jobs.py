@@ -143,7 +143,9 @@ def compact_changelog(spark: SparkSession, log_path: str, schema: StructType, ke
     log = read_epochs(spark, log_path, schema)
     snap_path = f"{log_path}_snapshot"
     snaps = read_epochs(spark, snap_path, schema, part="upto")
-    upto = snaps.agg(F.max("upto")).first()[0]
+    # A snapshot counts once its record exists; one that was cut short has none and is written again.
+    records = f"{log_path}_snapshot_records"
+    upto = read_epochs(spark, records, StructType([StructField("upto", LongType())])).agg(F.max("upto")).first()[0]
     base = snaps.where(F.col("upto") == F.lit(upto)).drop("upto") if upto is not None else snaps.drop("upto")
     newer = log.where(F.col("epoch") > F.lit(-1 if upto is None else upto))
     last = newer.agg(F.max("epoch")).first()[0]
@@ -151,6 +153,7 @@ def compact_changelog(spark: SparkSession, log_path: str, schema: StructType, ke
         return base
     merged = last_per_key(base.withColumn("epoch", F.lit(-1).cast("long")).unionByName(newer), keys, [F.col("epoch")])
     merged.drop("epoch").write.mode("overwrite").parquet(f"{snap_path}/upto={last}")
+    write_epoch(spark.range(1).select(F.lit(last).cast("long").alias("upto")), records, last)
     return spark.read.schema(schema).parquet(f"{snap_path}/upto={last}")
 
 
