@@ -18,6 +18,7 @@ out-of-range fields (month 13, hour 25, 30 February) as NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -66,55 +67,63 @@ def iso_text(ts: datetime) -> str:
     return ts.isoformat(timespec="microseconds" if ts.microsecond else "seconds")
 
 
-def parse_pubdate(c: Column, run_ts: datetime) -> Column:
-    """Parse date text to ``timestamp_ntz``; NULL when the text is NULL or unparseable.
-
-    Accepts a date in any of the usual orders, with a weekday before it and a
-    time and zone behind it; weekday and zone are ignored.
-    """
-    t = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATE_TIME, i)
-
-    def number(text: Column) -> Column:
-        return text.try_cast("int")
-
-    digits = part(1)
-    compact = F.array(F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2))
-    fields = F.when(digits.rlike(r"^\d{8}$"), compact).otherwise(F.split(digits, r"[\s,/-]+"))
-    one, two, three = (F.get(fields, F.lit(i)) for i in range(3))
-    named = lambda x: x.rlike("^[a-z]")
-    year_first = F.length(one) == 4
-    month_first = ~year_first & (named(one) | ~named(two))
-    year = F.when(year_first & ~named(one), one).otherwise(three)
-    month = F.when(year_first & ~named(one), two).when(month_first | named(one), one).otherwise(two)
-    day = F.when(year_first & ~named(one), three).when(month_first | named(one), two).otherwise(one)
-    month_no = F.when(
-        named(month), F.array_position(F.array(*[F.lit(m[:3]) for m in MONTHS]), F.substring(month, 1, 3)).cast("int")
-    ).otherwise(number(month))
-    year_no = number(year) + F.when(F.length(year) == 4, 0).when(number(year) < 70, 2000).otherwise(1900)
-    hour, half = F.coalesce(number(part(2)), F.lit(0)), part(6)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _timestamp_text(groups: Column, fields: Column) -> Column:
+    """ISO text from the groups of ``DATE_TIME`` and its date's three fields; impossible values stay as they are."""
+    one, two, three = fields[0], fields[1], fields[2]
+    number = lambda x: x.try_cast("int")
+    # A month's name can have four letters, but no digits.
+    year_first = one.rlike(r"^\d{4}$")
+    # The year comes first or last; the month is a name, or the first of what is left.
+    first, second = F.when(year_first, two).otherwise(one), F.when(year_first, three).otherwise(two)
+    year = F.when(year_first, one).otherwise(three)
+    name_second = second.rlike("^[a-z]")
+    month, day = F.when(name_second, second).otherwise(first), F.when(name_second, first).otherwise(second)
+    names = F.array(*[F.lit(m[:3]) for m in MONTHS])
+    month_no = F.when(month.rlike("^[a-z]"), F.array_position(names, F.substring(month, 1, 3)).cast("int"))
+    century = F.when(F.length(year) == 4, 0).when(number(year) < 70, 2000).otherwise(1900)
+    hour, half = F.coalesce(number(groups[1]), F.lit(0)), groups[5]
     hour = (
         F.when(half == "", hour).when((hour < 1) | (hour > 12), 99)  # no such hour before or after noon
         .otherwise(hour % 12 + F.when(half == "pm", 12).otherwise(0))
     )
-    text = F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d.%s", year_no, month_no, number(day), hour,
-        F.coalesce(number(part(3)), F.lit(0)), F.coalesce(number(part(4)), F.lit(0)), F.rpad(part(5), 6, "0"),
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%s", number(year) + century, F.coalesce(month_no, number(month)), number(day), hour,
+        F.coalesce(number(groups[2]), F.lit(0)), F.coalesce(number(groups[3]), F.lit(0)), F.rpad(groups[4], 6, "0"),
     )
 
+
+def parse_pubdate(c: Column, run_ts: datetime) -> Column:
+    """Parse date text to ``timestamp_ntz``; NULL when the text is NULL or unparseable.
+
+    Accepts a date in any of the usual orders, with a weekday before it and a
+    time and zone behind it; weekday and zone are ignored.
+    """
     run = ts_literal(run_ts)
     midnight = F.date_trunc("day", run).cast("timestamp_ntz")
-    return (
-        F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(t.rlike(DATE_TIME), text.try_cast("timestamp_ntz"))
-        .when(t == "now", run)
-        .when(t == "today", midnight)
-        .when(t == "yesterday", midnight - F.expr("INTERVAL 1 DAY"))
-        .when(t == "tomorrow", midnight + F.expr("INTERVAL 1 DAY"))
-        .when(t == "epoch", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    )
+
+    def of_groups(groups: Column) -> Column:
+        # Eight digits without a separator are a year, month and day.
+        spaced = F.regexp_replace(groups[0], r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3")
+        text = _bound(F.split(spaced, r"[\s,/-]+"), lambda fields: _timestamp_text(groups, fields))
+        return F.when(F.size(groups) == 6, text.try_cast("timestamp_ntz"))
+
+    def of_text(t: Column) -> Column:
+        # One match gives all groups; other texts stay whole and have too few.
+        found = F.regexp_replace(t, DATE_TIME, "\x01".join(f"${i}" for i in range(1, 7)))
+        return (
+            F.when(t == "now", run).when(t == "today", midnight)
+            .when(t == "yesterday", midnight - F.expr("INTERVAL 1 DAY"))
+            .when(t == "tomorrow", midnight + F.expr("INTERVAL 1 DAY"))
+            .when(t == "epoch", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+            .otherwise(_bound(F.split(found, "\x01"), of_groups))
+        )
+
+    return _bound(F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")), of_text)
 
 
 def pubdate_valid(c: Column, parsed: Column) -> Column:
