@@ -40,8 +40,12 @@ def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def learned_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame):
     """A quality scorer, learned from the labels of documents that are not held out."""
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    examples = docs.select("doc_id", "text").where(remainder("doc_id", 5) != 0).join(known, "doc_id")
+    known = labels.where("quality is not null").where(remainder("doc_id", 5) != 0)
+    known = known.groupBy("doc_id").agg(F.max("quality").alias("label"))
+    # Drawn before the texts are joined: about ``LEARNED_DOCS`` ids, whatever the number of labels.
+    share = min(1.0, quality.LEARNED_DOCS / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return quality.scorer(spark, quality.learn(examples))
 
 
