@@ -1,10 +1,13 @@
 """Run one job from the command line.
 
-    python -m newsloom JOB BASE [--run-ts 2025-03-10T06:00:00] [--out PATH] [--show N] [--explain]
+    python -m newsloom JOB BASE [--root PATH] [--run-ts 2025-03-10T06:00:00] [--fail-on-check]
+                       [--out PATH] [--show N] [--explain]
 
 JOB is a function of ``newsloom.plans.runs`` (``daily_batch_run``,
 ``mart_articles_by_source``, ...); BASE holds the input tables as
-``<BASE>/<name>.parquet``. The result is written as Parquet to ``--out`` or
+``<BASE>/<name>.parquet``. ``--root`` names the folder that keeps the layers,
+ledgers and stream offsets between runs. With ``--fail-on-check`` a failing
+data-quality check ends the command with an error. The result is written as Parquet to ``--out`` or
 its first rows are printed; ``--explain`` prints the result's formatted
 physical plan instead (jobs that write layers still perform their writes).
 """
@@ -31,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="python -m newsloom", description="Run one newsloom job.")
     p.add_argument("job", choices=sorted(jobs))
     p.add_argument("base", help="folder holding <table>.parquet for each input table")
+    p.add_argument("--root", help="folder of the layers that runs share (default: a new one for this run)")
+    p.add_argument("--fail-on-check", action="store_true", help="fail when a data-quality check fails")
     p.add_argument("--run-ts", help="logical run time, ISO format (default: now)")
     p.add_argument("--out", help="write the result here as Parquet instead of printing it")
     p.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -39,12 +44,17 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--shuffle-partitions", type=int, help="default: the cluster's setting")
     args = p.parse_args(argv)
 
-    spark = build_session(args.master, args.shuffle_partitions)
     fn = jobs[args.job]
-    kwargs = {}
-    if args.run_ts and "run_ts" in inspect.signature(fn).parameters:
-        kwargs["run_ts"] = datetime.fromisoformat(args.run_ts)
-    result = fn(spark, args.base, **kwargs)
+    options = {
+        "root": args.root,
+        "run_ts": args.run_ts and datetime.fromisoformat(args.run_ts),
+        "fail_on_check": args.fail_on_check,
+    }
+    given = {name: value for name, value in options.items() if value}
+    for name in given.keys() - inspect.signature(fn).parameters.keys():
+        p.error(f"{args.job} has no option --{name.replace('_', '-')}")
+    spark = build_session(args.master, args.shuffle_partitions)
+    result = fn(spark, args.base, **given)
     if args.explain:
         result.explain("formatted")
     elif args.out:

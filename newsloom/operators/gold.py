@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import parse_pubdate, pubdate_valid
 from newsloom.functions.text import too_long
-from newsloom.operators.rows import first_per_key
+from newsloom.operators.rows import BROADCAST_BYTES, first_per_key, fits_broadcast, in_batches, keep_matching
+from newsloom.session import checkpoint_root
 
 # Column limits of the Gold table (VARCHAR lengths), in reason order.
 LENGTH_LIMITS = (
@@ -82,33 +83,36 @@ def first_valid_copies(validated: DataFrame, order: list[str]) -> DataFrame:
     return first_per_key(valid, ["id"], [F.col(c) for c in order])
 
 
-# Up to this many candidate ids, a load broadcasts them to find which are
-# already in Gold (about 100 bytes per id in the broadcast hash table).
-BROADCAST_ID_LIMIT = 2_000_000
-
-
-def absent_from(candidates: DataFrame, stored_ids: DataFrame, broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+def absent_from(candidates: DataFrame, stored_ids: DataFrame, broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
     """Candidate rows (one per id) whose id is not among ``stored_ids``.
 
-    A load brings few rows against a very large Gold. When the candidates are
-    counted at or under ``broadcast_limit``, their ids are broadcast and
-    Gold's id scan is semi-joined against them map-side: Gold is read once
-    and never shuffled, and what remains (ids present in both) is at most the
-    candidate count. Above the limit, the ids are anti-joined with a
-    sort-merge join on Gold's distinct ids (combined map-side first, so an id
-    stored many times cannot make one partition hot).
+    A load brings few rows against a very large Gold. Candidate ids of up to
+    ``broadcast_limit`` bytes are broadcast and Gold's id scan is semi-joined
+    against them map-side: Gold is read once and never shuffled, and what
+    remains (ids present in both) is no more than the candidates. Above the
+    limit, the ids are anti-joined with a sort-merge join on Gold's distinct
+    ids (combined map-side first, so an id stored many times cannot make one
+    partition hot).
     """
-    if candidates.count() <= broadcast_limit:
+    if fits_broadcast(candidates, "id", broadcast_limit):
         present = stored_ids.join(F.broadcast(candidates.select("id")), "id", "left_semi").distinct()
         return candidates.join(present, "id", "left_anti")
     return candidates.join(stored_ids.distinct(), "id", "left_anti")
 
 
-def gold_insert_if_absent(validated: DataFrame, gold: DataFrame, order: list[str] | None = None,
-                          broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
-    """The rows a load appends: first valid copy per id, for ids not yet in Gold."""
-    firsts = first_valid_copies(validated, order or ["batch_id", "pos"])
-    return absent_from(firsts, gold.select("id"), broadcast_limit)
+LOAD_ORDER = ["batch_id", "pos"]
+
+
+def gold_insert_if_absent(validated: DataFrame, gold: DataFrame, broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """The rows a load appends: first valid copy per id, for ids not yet in Gold.
+
+    The choice is made on ids and positions alone and materialized; whole
+    articles are then read only from the batches that hold a chosen one.
+    """
+    checkpoint_root(validated.sparkSession)
+    firsts = first_valid_copies(validated.select("id", *LOAD_ORDER, "reasons"), LOAD_ORDER).checkpoint()
+    new = absent_from(firsts, gold.select("id"), broadcast_limit).checkpoint()
+    return first_valid_copies(keep_matching(in_batches(validated, new), new, "id", broadcast_limit), LOAD_ORDER)
 
 
 def load_audit(validated: DataFrame, inserted: DataFrame) -> DataFrame:

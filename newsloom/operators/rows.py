@@ -79,18 +79,35 @@ def spread_for_python(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(target, *keys)
 
 
-# Up to this many keys, a key list is broadcast to filter a large table map-side.
-BROADCAST_KEY_LIMIT = 2_000_000
+# Keys are broadcast up to this many bytes, with their overhead in the broadcast table.
+BROADCAST_BYTES = 256 << 20
+KEY_OVERHEAD = 100
 
 
-def keep_matching(large: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Rows of ``large`` whose ``key`` occurs in the one-column ``keys``.
+def fits_broadcast(keys: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the values of ``key`` are small enough, in bytes, to send to every executor."""
+    size = F.sum(F.coalesce(F.octet_length(key), F.lit(0)) + KEY_OVERHEAD)
+    return (keys.agg(size).first()[0] or 0) <= limit
 
-    The keys are counted first; at or under ``broadcast_limit`` they are
+
+def keep_matching(large: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Rows of ``large`` whose ``key`` occurs in ``keys``.
+
+    The keys are measured first; up to ``broadcast_limit`` bytes they are
     broadcast, so the large table is filtered where it is read and never
     shuffled. Above the limit it is an ordinary (sort-merge) semi-join.
     """
     distinct_keys = keys.select(key).distinct()
-    if distinct_keys.count() <= broadcast_limit:
+    if fits_broadcast(distinct_keys, key, broadcast_limit):
         return large.join(F.broadcast(distinct_keys), key, "left_semi")
     return large.join(distinct_keys, key, "left_semi")
+
+
+def in_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows of the batches named in ``batches``, as a filter that prunes partitions and row groups.
+
+    There is one name per run, fewer than the files the scan itself lists.
+    """
+    names = [r.batch_id for r in batches.select("batch_id").distinct().collect()]
+    wanted = F.col("batch_id").isin([n for n in names if n is not None])
+    return rows.where(wanted | F.col("batch_id").isNull() if None in names else wanted)

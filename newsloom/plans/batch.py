@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from newsloom.operators import gold as gd
 from newsloom.operators import marts as mt
 from newsloom.operators import pages as pg
 from newsloom.operators.quality import quality_suite
-from newsloom.operators.rows import dense_positions, keep_matching
+from newsloom.operators.rows import dense_positions, in_batches
 from newsloom.operators.staging import stg_articles
 from newsloom.plans.storage import LEDGER, Layers, ledger_rows
 from newsloom.session import checkpoint_root
@@ -79,8 +78,9 @@ def feeds_to_bronze(fetches: DataFrame, pages: DataFrame, layers: Layers, run_ts
     # items are read twice (their links pick the pages to parse, then the join).
     items = fd.feed_items(fd.parse_fetches(fetches), limit).checkpoint()
     articles = build_articles(items, pages, run_ts).checkpoint()
-    landed = dense_positions(articles, ["fetch_id", "item_pos"]).withColumn("batch_id", F.lit(batch_id))
-    layers.land_bronze(landed.select("batch_id", "pos", "fetch_id", "item_pos", *ARTICLE_KEYS))
+    landed = dense_positions(articles, ["fetch_id", "item_pos"]).withColumns(
+        {"batch_id": F.lit(batch_id), "part": F.lit("feeds")})
+    layers.land_bronze(landed.select("batch_id", "part", "pos", "fetch_id", "item_pos", *ARTICLE_KEYS))
     layers.append("bronze_runs", articles.groupBy("source").agg(F.count(F.lit(1)).alias("articles")).select(
         F.lit(batch_id).alias("batch_id"), "source", "articles", ts_literal(run_ts).alias("run_ts")))
     return layers.bronze().where(F.col("batch_id") == batch_id).select(
@@ -107,12 +107,10 @@ class BronzeInput:
 
     @staticmethod
     def from_layers(layers: Layers) -> "BronzeInput":
-        """Batches this deployment landed as JSON Lines (always readable)."""
-        rows = layers.bronze()
-        batches = rows.groupBy("batch_id").agg(F.lit(None).cast("timestamp_ntz").alias("landed_at")).withColumn(
-            "is_array", F.lit(True)
-        )
-        return BronzeInput(batches, rows.select("batch_id", "pos", *ARTICLE_KEYS))
+        """Batches this deployment landed as JSON Lines (always readable), from feeds and from the topic."""
+        batches = layers.bronze_names().withColumns(
+            {"landed_at": F.lit(None).cast("timestamp_ntz"), "is_array": F.lit(True)})
+        return BronzeInput(batches, layers.bronze().select("batch_id", "pos", *ARTICLE_KEYS))
 
     def union(self, other: "BronzeInput") -> "BronzeInput":
         return BronzeInput(self.batches.unionByName(other.batches), self.rows.unionByName(other.rows))
@@ -139,9 +137,10 @@ def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers
         .otherwise(F.lit("processed"))
         .alias("status"),
     ).checkpoint()
-    to_clean = keep_matching(bronze.rows, flagged.where(F.col("status") == "processed"), "batch_id")
-    layers.write_silver(bz.to_silver(to_clean, run_ts))
-    counts = to_clean.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    pending = flagged.where(F.col("status") == "processed")
+    layers.write_silver(bz.to_silver(in_batches(bronze.rows, pending), run_ts))
+    written = in_batches(layers.silver(), pending)
+    counts = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     ledger = flagged.join(counts, "batch_id", "left").select(
         "batch_id", "status", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"), ts_literal(run_ts).alias("archived_at")
     )
@@ -149,14 +148,12 @@ def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers
     layers.append("silver_runs", layers.table("bronze_ledger").where(F.col("archived_at") == ts_literal(run_ts))
                   .groupBy("status").agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"))
                   .withColumn("run_ts", ts_literal(run_ts)))
-    written = flagged.where(F.col("status") == "processed").select("batch_id")
-    return layers.silver().join(written, "batch_id", "left_semi")
+    return written
 
 
 # -- Silver to Gold -------------------------------------------------------------
 
-def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool = False,
-              order: list[str] | None = None) -> DataFrame:
+def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool = False) -> DataFrame:
     """Append to Gold the first valid copy of every id it does not hold; returns the audit.
 
     Writes, besides Gold: the quarantine, the per-batch audit and one row of
@@ -168,25 +165,24 @@ def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool
     re-evaluate a plan over the Gold that the append changed. A rerun after a
     crash anywhere in between inserts nothing twice: the ids are in Gold.
     """
-    # Validation is reused by the quarantine, the insert choice and the audit;
-    # it is cached for the load (recomputed from Silver if an executor is lost).
-    validated = gd.validate(silver, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = validated.where(F.size("reasons") > 0)
+    validated = gd.validate(silver, run_ts)
+    # The quarantine, the insert choice and the audit share one validation, kept without the articles' texts.
+    checkpoint_root(silver.sparkSession)
+    checked = validated.select("batch_id", "pos", "id", "reasons").checkpoint()
+    rejected = checked.where(F.size("reasons") > 0)
     if strict and not rejected.isEmpty():
         raise QuarantineError("Silver rows fail the Gold constraints; nothing was written")
-    layers.append("gold_quarantine", rejected.select("batch_id", "pos", "id", "reasons").withColumn(
-        "rejected_at", ts_literal(run_ts)))
-    inserted = gd.gold_insert_if_absent(validated, layers.gold(), order).checkpoint()
+    layers.replace_batches("gold_quarantine", rejected.withColumn("rejected_at", ts_literal(run_ts)))
+    inserted = gd.gold_insert_if_absent(validated, layers.gold()).checkpoint()
     layers.append_gold(inserted)
-    # The audit depends only on the cached validation and the checkpointed
-    # inserts, never on Gold, so it stays correct after the append.
-    audit = gd.load_audit(validated, inserted).withColumn("loaded_at", ts_literal(run_ts))
+    # The audit depends only on the checkpointed validation and inserts, never
+    # on Gold, so it stays correct after the append.
+    audit = gd.load_audit(checked, inserted).withColumn("loaded_at", ts_literal(run_ts))
     layers.append("gold_load_audit", audit)
     layers.append("gold_load_runs", audit.agg(
         F.count(F.lit(1)).alias("batches"), F.sum("processed").alias("processed"),
         F.sum("inserted").alias("inserted"), F.sum("skipped").alias("skipped"), F.sum("rejected").alias("rejected"),
     ).withColumn("run_ts", ts_literal(run_ts)))
-    validated.unpersist()
     return audit
 
 
@@ -210,8 +206,8 @@ def silver_to_gold_incremental(silver: DataFrame, layers: Layers, run_ts: dateti
     so nothing is inserted twice.
     """
     loaded = layers.table("gold_load_ledger", LEDGER).select("batch_id")
-    pending = silver.join(loaded, "batch_id", "left_anti")
-    audit = load_gold(pending, layers, run_ts)
+    pending = silver.select("batch_id").distinct().join(loaded, "batch_id", "left_anti")
+    audit = load_gold(in_batches(silver, pending), layers, run_ts)
     layers.append("gold_load_ledger", ledger_rows(audit.select(
         "batch_id", F.lit("loaded").alias("status"), F.col("processed").alias("rows"),
         ts_literal(run_ts).alias("archived_at"),

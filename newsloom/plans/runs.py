@@ -1,9 +1,12 @@
 """Runnable jobs over a folder of input tables: one function per job, ``(spark, base, ...)``.
 
 ``base`` holds the input tables as ``<base>/<name>.parquet``. Jobs that write
-layers get a fresh folder under the session's checkpoint root (the shared
-folder named by ``spark.checkpoint.dir``); existing Gold is read in place
-and never modified. ``run_ts`` is the run's logical time (default: now).
+layers keep them in the folder ``root``, where later runs go on from them:
+finished batches are skipped, streams resume at their offsets and Gold grows.
+Without ``root`` a job gets a fresh folder under the session's checkpoint root
+(the shared folder named by ``spark.checkpoint.dir``). Existing Gold under
+``base`` is read in place and never modified. ``run_ts`` is the run's logical
+time (default: now).
 """
 
 from __future__ import annotations
@@ -38,9 +41,12 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def _layers(spark: SparkSession, base: str, name: str, seed_gold: bool = True) -> Layers:
-    seeds = [table_path(base, "gold_articles")] if seed_gold else []
-    return Layers(spark, new_work_dir(spark, name), seeds)
+def _layers(spark: SparkSession, base: str, name: str, root: str | None = None) -> Layers:
+    return Layers(spark, root or new_work_dir(spark, name), [table_path(base, "gold_articles")])
+
+
+def _all_silver(spark, base, layers):
+    return _t(spark, base, "silver_articles").unionByName(layers.silver())
 
 
 def _gold(spark, base):
@@ -170,15 +176,16 @@ def story_clusters(spark, base):
     return cl.story_clusters(_gold(spark, base))
 
 
-def materialize_models(spark, base):
-    layers = _layers(spark, base, "models")
-    return bt.model_row_counts(bt.materialize_models(_gold(spark, base), layers))
+def materialize_models(spark, base, root: str | None = None):
+    layers = _layers(spark, base, "models", root)
+    return bt.model_row_counts(bt.materialize_models(layers.gold(), layers))
 
 
-def quality_suite(spark, base):
-    layers = _layers(spark, base, "quality")
-    published = bt.materialize_models(_gold(spark, base), layers)
-    return bt.run_quality(published, _t(spark, base, "feed_registry"), layers)
+def quality_suite(spark, base, root: str | None = None, fail_on_check: bool = False):
+    """Publish the models of Gold and report their checks; a failing check can fail the run, after publishing."""
+    layers = _layers(spark, base, "quality", root)
+    published = bt.materialize_models(layers.gold(), layers)
+    return bt.run_quality(published, _t(spark, base, "feed_registry"), layers, fail_on_check)
 
 
 # -- Silver to Gold ---------------------------------------------------------------
@@ -211,19 +218,19 @@ def silver_reject_reasons(spark, base, run_ts: datetime | None = None):
     return gd.silver_reject_reasons(gd.validate(_t(spark, base, "silver_articles"), default_run_ts(run_ts)))
 
 
-def silver_to_gold(spark, base, run_ts: datetime | None = None):
-    layers = _layers(spark, base, "silver-to-gold")
-    return bt.silver_to_gold(_t(spark, base, "silver_articles"), layers, default_run_ts(run_ts))
+def silver_to_gold(spark, base, run_ts: datetime | None = None, root: str | None = None):
+    layers = _layers(spark, base, "silver-to-gold", root)
+    return bt.silver_to_gold(_all_silver(spark, base, layers), layers, default_run_ts(run_ts))
 
 
-def gold_replay_rebuild(spark, base, run_ts: datetime | None = None):
-    layers = _layers(spark, base, "gold-replay", seed_gold=False)
-    return bt.gold_replay_rebuild(_t(spark, base, "silver_articles"), layers, default_run_ts(run_ts))
+def gold_replay_rebuild(spark, base, run_ts: datetime | None = None, root: str | None = None):
+    layers = _layers(spark, base, "gold-replay", root)
+    return bt.gold_replay_rebuild(_all_silver(spark, base, layers), layers, default_run_ts(run_ts))
 
 
-def silver_to_gold_incremental(spark, base, run_ts: datetime | None = None):
-    layers = _layers(spark, base, "silver-to-gold-incremental")
-    return bt.silver_to_gold_incremental(_t(spark, base, "silver_articles"), layers, default_run_ts(run_ts))
+def silver_to_gold_incremental(spark, base, run_ts: datetime | None = None, root: str | None = None):
+    layers = _layers(spark, base, "silver-to-gold-incremental", root)
+    return bt.silver_to_gold_incremental(_all_silver(spark, base, layers), layers, default_run_ts(run_ts))
 
 
 # -- Bronze and Silver --------------------------------------------------------------
@@ -246,21 +253,19 @@ def html_clean(spark, base):
     return pages.select("page_id", clean_html(F.col("html")).alias("clean_text"))
 
 
-def _bronze_to_silver_run(spark, base, run_ts):
-    layers = _layers(spark, base, "bronze-to-silver")
-    ts = default_run_ts(run_ts)
-    written = bt.bronze_to_silver(
-        bt.BronzeInput.from_files(_t(spark, base, "bronze_batches")), _t(spark, base, "silver_articles"), layers, ts
-    )
-    return layers, written
+def _bronze_to_silver_run(spark, base, run_ts, root):
+    layers = _layers(spark, base, "bronze-to-silver", root)
+    bronze = bt.BronzeInput.from_files(_t(spark, base, "bronze_batches")).union(bt.BronzeInput.from_layers(layers))
+    done = _t(spark, base, "silver_articles").select("batch_id").unionByName(layers.silver().select("batch_id"))
+    return layers, bt.bronze_to_silver(bronze, done, layers, default_run_ts(run_ts))
 
 
-def bronze_to_silver(spark, base, run_ts: datetime | None = None):
-    return _bronze_to_silver_run(spark, base, run_ts)[1]
+def bronze_to_silver(spark, base, run_ts: datetime | None = None, root: str | None = None):
+    return _bronze_to_silver_run(spark, base, run_ts, root)[1]
 
 
-def bronze_archive(spark, base, run_ts: datetime | None = None):
-    layers, _ = _bronze_to_silver_run(spark, base, run_ts)
+def bronze_archive(spark, base, run_ts: datetime | None = None, root: str | None = None):
+    layers, _ = _bronze_to_silver_run(spark, base, run_ts, root)
     return layers.table("bronze_ledger")
 
 
@@ -338,18 +343,20 @@ def page_enrich(spark, base):
     )
 
 
-def feeds_to_bronze(spark, base, run_ts: datetime | None = None):
-    layers = _layers(spark, base, "feeds-to-bronze")
+def feeds_to_bronze(spark, base, run_ts: datetime | None = None, root: str | None = None):
+    layers = _layers(spark, base, "feeds-to-bronze", root)
     return bt.feeds_to_bronze(
         _t(spark, base, "feed_fetches"), _t(spark, base, "article_pages"), layers, default_run_ts(run_ts)
     )
 
 
-def daily_batch_run(spark, base, run_ts: datetime | None = None):
-    layers = _layers(spark, base, "daily-batch")
+def daily_batch_run(spark, base, run_ts: datetime | None = None, root: str | None = None,
+                    fail_on_check: bool = False):
+    layers = _layers(spark, base, "daily-batch", root)
     return bt.daily_batch_run(
         _t(spark, base, "feed_fetches"), _t(spark, base, "article_pages"), _t(spark, base, "bronze_batches"),
         _t(spark, base, "silver_articles"), _t(spark, base, "feed_registry"), layers, default_run_ts(run_ts),
+        fail_on_check,
     )
 
 
@@ -364,36 +371,38 @@ def stream_partition_health(spark, base):
     return dc.partition_health(_t(spark, base, "stream_messages"))
 
 
-def stream_decode(spark, base):
-    return sj.decode_to_table(_messages(spark, base), _layers(spark, base, "stream-decode"))
+def stream_decode(spark, base, root: str | None = None):
+    return sj.decode_to_table(_messages(spark, base), _layers(spark, base, "stream-decode", root))
 
 
-def stream_bad_messages(spark, base):
-    return sj.bad_messages_to_table(_messages(spark, base), _layers(spark, base, "stream-bad"))
+def stream_bad_messages(spark, base, root: str | None = None):
+    return sj.bad_messages_to_table(_messages(spark, base), _layers(spark, base, "stream-bad", root))
 
 
-def stream_drain_to_bronze(spark, base, run_ts: datetime | None = None):
-    return sj.drain_to_bronze(_messages(spark, base), _layers(spark, base, "stream-drain"), default_run_ts(run_ts))
+def stream_drain_to_bronze(spark, base, run_ts: datetime | None = None, root: str | None = None):
+    layers = _layers(spark, base, "stream-drain", root)
+    return sj.drain_to_bronze(_messages(spark, base), layers, default_run_ts(run_ts))
 
 
-def stream_source_counts(spark, base):
-    return sj.stream_source_counts(_messages(spark, base), _layers(spark, base, "stream-counts"))
+def stream_source_counts(spark, base, root: str | None = None):
+    return sj.stream_source_counts(_messages(spark, base), _layers(spark, base, "stream-counts", root))
 
 
-def stream_daily_volume(spark, base, run_ts: datetime | None = None):
-    return sj.stream_daily_volume(_messages(spark, base), _layers(spark, base, "stream-daily"), default_run_ts(run_ts))
+def stream_daily_volume(spark, base, run_ts: datetime | None = None, root: str | None = None):
+    layers = _layers(spark, base, "stream-daily", root)
+    return sj.stream_daily_volume(_messages(spark, base), layers, default_run_ts(run_ts))
 
 
-def stream_rescrape_dedup(spark, base):
-    return sj.stream_rescrape_dedup(_messages(spark, base), _layers(spark, base, "stream-dedup"))
+def stream_rescrape_dedup(spark, base, root: str | None = None):
+    return sj.stream_rescrape_dedup(_messages(spark, base), _layers(spark, base, "stream-dedup", root))
 
 
-def streaming_hourly_run(spark, base):
-    return sj.streaming_hourly_run(_messages(spark, base), _layers(spark, base, "stream-hourly"))
+def streaming_hourly_run(spark, base, root: str | None = None):
+    return sj.streaming_hourly_run(_messages(spark, base), _layers(spark, base, "stream-hourly", root))
 
 
 def stream_publish(spark, base, run_ts: datetime | None = None, budget: int = fd.RUN_BUDGET,
-                   per_feed: int = fd.PER_FEED):
+                   per_feed: int = fd.PER_FEED, root: str | None = None):
     """Encode one run's articles as topic messages and publish them to a topic folder.
 
     The messages land in a topic folder so the streaming jobs can consume
@@ -406,6 +415,6 @@ def stream_publish(spark, base, run_ts: datetime | None = None, budget: int = fd
     chosen = fd.run_budget(parsed, _t(spark, base, "feed_registry"), budget, per_feed).select("fetch_id", "item_pos")
     items = fd.feed_items(parsed).join(chosen, ["fetch_id", "item_pos"], "left_semi").checkpoint()
     articles = bt.build_articles(items, _t(spark, base, "article_pages"), ts)
-    layers = _layers(spark, base, "stream-publish")
+    layers = _layers(spark, base, "stream-publish", root)
     layers.overwrite("topic", dc.encode_messages(articles).withColumn("published_at", F.lit(iso_text(ts))))
     return layers.table("topic").select("fetch_id", "item_pos", "key", "value")

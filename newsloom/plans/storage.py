@@ -1,29 +1,35 @@
 """Folder layout of the layers a run writes, and their readers and writers.
 
-* Bronze: JSON Lines, partitioned by ``batch_id`` (one batch per run). JSON
+* Bronze: JSON Lines, partitioned by ``batch_id`` (one batch per run) and
+  ``part`` (a stream's micro-batches land as parts of their run's batch). JSON
   Lines splits across tasks, unlike one JSON array per file.
 * Silver: Parquet, partitioned by ``batch_id``, written with dynamic partition
   overwrite so a rerun rewrites only its own batches.
 * Gold: Parquet, appended. It may start from existing Gold locations (seeds),
-  read together with the appended folder.
-* Ledgers, quarantine, audit and published models: Parquet tables.
+  read together with the appended folder until a rebuild replaces both.
+* Quarantine: Parquet, partitioned by ``batch_id``; a batch loaded again
+  replaces its rejected rows.
+* Ledgers, audit and published models: Parquet tables.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from newsloom.schemas import ARTICLE_KEYS, GOLD, SILVER
 
-# One landed Bronze article: its position in the batch, the feed item it came
-# from, and the eight article fields.
-BRONZE_FILE = StructType(
-    [StructField("pos", IntegerType()), StructField("fetch_id", LongType()), StructField("item_pos", IntegerType())]
-    + [StructField(k, StringType()) for k in ARTICLE_KEYS]
+# One landed Bronze article: its position in the batch, the feed item or the
+# topic message it came from, and the eight article fields.
+BRONZE = StructType(
+    [StructField("pos", IntegerType()), StructField("fetch_id", LongType()), StructField("item_pos", IntegerType()),
+     StructField("partition", IntegerType()), StructField("offset", LongType())]
+    + [StructField(k, StringType()) for k in (*ARTICLE_KEYS, "batch_id", "part")]
 )
 
 LEDGER = StructType([
@@ -45,31 +51,30 @@ class Layers:
 
     # -- Bronze ---------------------------------------------------------------
     def land_bronze(self, rows: DataFrame) -> None:
-        """Write article rows (with ``batch_id`` and ``pos``) as JSON Lines; an empty run writes no batch.
+        """Write article rows (with ``batch_id``, ``part`` and ``pos``) as JSON Lines; an empty run writes no batch.
 
-        A batch that is landed again, after a crash for example, replaces its first copy.
+        A part that is landed again, after a crash for example, replaces its first copy.
         """
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("batch_id", "part")
             .option("ignoreNullFields", "false")
             .json(self.path("bronze"))
         )
 
     def bronze(self) -> DataFrame:
-        schema = StructType(BRONZE_FILE.fields + [StructField("batch_id", StringType())])
-        self._ensure("bronze", schema, "json", "batch_id")
-        return self.spark.read.schema(schema).json(self.path("bronze"))
+        self._ensure("bronze", BRONZE, "json", "batch_id", "part")
+        return self.spark.read.schema(BRONZE).json(self.path("bronze"))
+
+    def bronze_names(self) -> DataFrame:
+        """Names of the landed batches, taken from the folder listing without reading a file."""
+        found = {re.search("batch_id=([^/]+)", path)[1] for path in self.bronze().inputFiles()}
+        return self.spark.createDataFrame([(name,) for name in sorted(found)], "batch_id string")
 
     # -- Silver ---------------------------------------------------------------
     def write_silver(self, rows: DataFrame) -> None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path("silver"))
-        )
+        self.replace_batches("silver", rows)
 
     def silver(self) -> DataFrame:
         self._ensure("silver", SILVER, "parquet", "batch_id")
@@ -78,20 +83,30 @@ class Layers:
     # -- Gold -----------------------------------------------------------------
     def gold(self) -> DataFrame:
         self._ensure("gold", GOLD, "parquet")
-        return self.spark.read.schema(GOLD).parquet(*self.gold_seeds, self.path("gold"))
+        seeds = [] if self.exists("gold_rebuilt") else self.gold_seeds
+        return self.spark.read.schema(GOLD).parquet(*seeds, self.path("gold"))
 
     def append_gold(self, rows: DataFrame) -> None:
         rows.select(*GOLD.fieldNames()).write.mode("append").parquet(self.path("gold"))
 
     def overwrite_gold(self, rows: DataFrame) -> None:
-        """Replace Gold with ``rows`` (which must not read Gold itself); seeds are dropped."""
+        """Replace Gold with ``rows`` (which must not read Gold itself); seeds are no longer read."""
         rows.select(*GOLD.fieldNames()).write.mode("overwrite").parquet(self.path("gold"))
-        self.gold_seeds = []
+        self.overwrite("gold_rebuilt", self.spark.range(1))
 
     # -- Tables ---------------------------------------------------------------
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
 
+    def replace_batches(self, name: str, rows: DataFrame) -> None:
+        """Write rows by ``batch_id``; batches among them replace their earlier rows, others stay."""
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path(name))
+        )
+
     def overwrite(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path(name))
 
@@ -101,19 +116,21 @@ class Layers:
             return self.spark.read.schema(schema).parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def _ensure(self, name: str, schema: StructType, fmt: str, partition_by: str | None = None) -> None:
+    def exists(self, name: str) -> bool:
+        try:
+            self.spark.read.schema("_ int").parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
+    def _ensure(self, name: str, schema: StructType, fmt: str, *partition_by: str) -> None:
         # An empty table is a folder holding no rows, so that readers with a
         # declared schema see zero rows instead of a missing path.
-        if name in self._made:
-            return
-        w = self.spark.createDataFrame([], schema).write.mode("append").format(fmt)
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.save(self.path(name))
-        self._made.add(name)
-
-    def __post_init__(self):
-        self._made: set[str] = set()
+        if not self.exists(name):
+            self.spark.createDataFrame([], schema).write.mode("append").format(fmt).partitionBy(*partition_by).save(
+                self.path(name))
 
 
 def ledger_rows(df: DataFrame) -> DataFrame:

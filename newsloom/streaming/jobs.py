@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from newsloom.functions.dates import parse_pubdate
 from newsloom.operators import bronze as bz
 from newsloom.operators import gold as gd
-from newsloom.operators.rows import dense_positions, last_per_key
+from newsloom.operators.rows import dense_positions, in_batches, last_per_key
 from newsloom.plans.batch import batch_name
 from newsloom.plans.storage import Layers
 from newsloom.schemas import ARTICLE_KEYS
@@ -87,36 +87,47 @@ def bad_messages_to_table(messages: DataFrame, layers: Layers, name: str = "stre
     return read_epochs(layers.spark, out, schema).drop("epoch")
 
 
+def land_messages(rows: DataFrame, layers: Layers, consumer: str, epoch: int, batch_id: str) -> DataFrame:
+    """Land one micro-batch of decoded messages as a part of a Bronze batch; returns the part.
+
+    A micro-batch replayed after a failure replaces its earlier part, under
+    the batch name it had then. Positions go on from the batch's other parts.
+    """
+    part = F.col("part") == f"{consumer}-{epoch}"
+    earlier = layers.bronze().where(part).select("batch_id").first()
+    batch_id = earlier.batch_id if earlier else batch_id
+    batch = F.col("batch_id") == batch_id
+    start = layers.bronze().where(batch & ~part).agg(F.coalesce(F.max("pos") + 1, F.lit(0))).first()[0]
+    landed = dense_positions(rows, ["timestamp", "partition", "offset"]).withColumns({
+        "pos": F.col("pos") + start, "batch_id": F.lit(batch_id), "part": F.lit(f"{consumer}-{epoch}")})
+    layers.land_bronze(landed.select("batch_id", "part", "pos", "partition", "offset", *ARTICLE_KEYS))
+    return layers.bronze().where(batch & part)
+
+
 def drain_to_bronze(messages: DataFrame, layers: Layers, run_ts: datetime) -> DataFrame:
     """Land all available messages as one Bronze batch named by the run time.
 
-    Malformed messages are quarantined with their reason instead of stopping
-    the consumer. An empty drain writes no rows. Returns the rows this run
-    landed.
+    The batch lies beside those of the feeds, so the next Silver run cleans
+    it. Malformed messages are quarantined with their reason instead of
+    stopping the consumer. An empty drain writes no rows. Returns the batch.
     """
     batch_id = batch_name("streaming", run_ts)
-    bronze, quarantine = layers.path("bronze_stream"), layers.path("stream_quarantine")
+    landed = {batch_id}
 
     def handle(batch: DataFrame, epoch: int) -> None:
         tagged = dc.with_reason(batch).persist()
-        good = dc.decoded_rows(tagged).withColumn("batch_id", F.lit(batch_id))
+        good = dc.decoded_rows(tagged)
         # A micro-batch without decodable messages lands nothing (and no quarantine without bad ones).
         if not good.isEmpty():
-            write_epoch(good.select("partition", "offset", "batch_id", *ARTICLE_KEYS), bronze, epoch, "json")
+            landed.add(land_messages(good, layers, "drain", epoch, batch_id).first().batch_id)
         bad = dc.bad_rows(tagged)
         if not bad.isEmpty():
-            write_epoch(bad, quarantine, epoch)
+            write_epoch(bad, layers.path("drain_quarantine"), epoch)
         tagged.unpersist()
 
-    run_available(messages, layers.path("_checkpoints/bronze_stream"), handle)
-    schema = StructType(
-        [StructField("partition", messages.schema["partition"].dataType),
-         StructField("offset", messages.schema["offset"].dataType),
-         StructField("batch_id", messages.schema["topic"].dataType)]
-        + [StructField(k, messages.schema["topic"].dataType) for k in ARTICLE_KEYS]
-    )
-    landed = read_epochs(layers.spark, bronze, schema, "json")
-    return landed.where(F.col("batch_id") == batch_id).drop("epoch")
+    run_available(messages, layers.path("_checkpoints/drain"), handle)
+    return layers.bronze().where(F.col("batch_id").isin(landed)).select(
+        "partition", "offset", "batch_id", *ARTICLE_KEYS)
 
 
 # -- Stateful: running counts and first-seen -----------------------------------
@@ -226,24 +237,16 @@ def streaming_hourly_run(messages: DataFrame, layers: Layers, clock: Callable[[]
     Gold does not hold, in (timestamp, partition, offset) order. Offsets are
     committed after the Gold write; a replayed batch finds its ids in Gold.
     """
-    bronze, silver, quarantine = (layers.path(n) for n in ("bronze_stream", "silver_stream", "stream_quarantine"))
-
     def handle(batch: DataFrame, epoch: int) -> None:
         now = clock()
         tagged = dc.with_reason(batch).persist()
-        write_epoch(dc.bad_rows(tagged), quarantine, epoch)
-        rows = dc.decoded_rows(tagged).withColumn("batch_id", F.lit(f"{batch_name('streaming', now)}_{epoch}"))
-        write_epoch(rows, bronze, epoch, "json")
-        positioned = dense_positions(rows, ["timestamp", "partition", "offset"])
-        silver_rows = bz.to_silver(positioned, now)
-        write_epoch(silver_rows, silver, epoch)
-        stored = layers.spark.read.parquet(_epoch_path(silver, epoch))
-        validated = gd.validate(stored, now)
-        inserted = gd.gold_insert_if_absent(validated, layers.gold()).checkpoint()
-        layers.append_gold(inserted)
+        write_epoch(dc.bad_rows(tagged), layers.path("hourly_quarantine"), epoch)
+        batch_id = f"{batch_name('streaming', now)}_{epoch}"
+        landed = land_messages(dc.decoded_rows(tagged), layers, "hourly", epoch, batch_id)
         tagged.unpersist()
+        layers.write_silver(bz.to_silver(landed, now))
+        stored = in_batches(layers.silver(), landed)
+        layers.append_gold(gd.gold_insert_if_absent(gd.validate(stored, now), layers.gold()).checkpoint())
 
     run_available(messages, layers.path("_checkpoints/hourly"), handle)
     return layers.gold()
-
-

@@ -305,7 +305,6 @@ def test_run_totals_are_recorded(spark, data_dir):
 
 
 def test_empty_topic_lands_nothing(spark, data_dir):
-    import glob
     import os
 
     src = tempfile.mkdtemp(prefix="topic-empty-")
@@ -316,7 +315,7 @@ def test_empty_topic_lands_nothing(spark, data_dir):
     shutil.copy(_files(tmp)[0], f"{src}/f0/stream_messages.parquet")
     layers = _layers(spark)
     assert sj.drain_to_bronze(read_stream_table(spark, src, "stream_messages"), layers, RUN).count() == 0
-    assert glob.glob(f"{layers.path('bronze_stream')}/epoch=*") == []
+    assert layers.bronze_names().count() == 0
     assert sj.stream_source_counts(read_stream_table(spark, src, "stream_messages"), layers).count() == 0
 
 
