@@ -83,35 +83,37 @@ def first_valid_copies(validated: DataFrame, order: list[str]) -> DataFrame:
     return first_per_key(valid, ["id"], [F.col(c) for c in order])
 
 
-def absent_from(candidates: DataFrame, stored_ids: DataFrame, broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Candidate rows (one per id) whose id is not among ``stored_ids``.
-
-    A load brings few rows against a very large Gold. Candidate ids of up to
-    ``broadcast_limit`` bytes are broadcast and Gold's id scan is semi-joined
-    against them map-side: Gold is read once and never shuffled, and what
-    remains (ids present in both) is no more than the candidates. Above the
-    limit, the ids are anti-joined with a sort-merge join on Gold's distinct
-    ids (combined map-side first, so an id stored many times cannot make one
-    partition hot).
-    """
-    if fits_broadcast(candidates, "id", broadcast_limit):
-        present = stored_ids.join(F.broadcast(candidates.select("id")), "id", "left_semi").distinct()
-        return candidates.join(present, "id", "left_anti")
-    return candidates.join(stored_ids.distinct(), "id", "left_anti")
+LOAD_ORDER = ["batch_id", "pos"]
 
 
-LOAD_ORDER = ["batch_id", "pos"]
+def stored_already(gold: DataFrame, ids: DataFrame, broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Distinct Gold ids that a load has to know of, to leave out the articles it need not insert.
+
+    A load brings few rows against a very large Gold. Its ids of up to
+    ``broadcast_limit`` bytes are broadcast, so Gold's id column is filtered
+    where it is read and never shuffled. Above the limit these are all of
+    Gold's ids, combined map-side first, so that an id stored many times
+    cannot make one partition hot.
+    """
+    stored = gold.select("id")
+    if fits_broadcast(ids, "id", broadcast_limit):
+        stored = stored.join(F.broadcast(ids.select("id")), "id", "left_semi")
+    return stored.distinct()
 
 
-def gold_insert_if_absent(validated: DataFrame, gold: DataFrame, broadcast_limit: int = BROADCAST_BYTES) -> DataFrame:
+def gold_insert_if_absent(validated: DataFrame, gold: DataFrame, broadcast_limit: int = BROADCAST_BYTES,
+                          checked: DataFrame | None = None) -> DataFrame:
     """The rows a load appends: first valid copy per id, for ids not yet in Gold.
 
     The choice is made on ids and positions alone and materialized; whole
     articles are then read only from the batches that hold a chosen one.
+    ``checked`` may give those columns of ``validated`` where a caller has
+    them at hand.
     """
     checkpoint_root(validated.sparkSession)
-    firsts = first_valid_copies(validated.select("id", *LOAD_ORDER, "reasons"), LOAD_ORDER).checkpoint()
-    new = absent_from(firsts, gold.select("id"), broadcast_limit).checkpoint()
+    checked = checked or validated.select("id", *LOAD_ORDER, "reasons")
+    stored = stored_already(gold, checked, broadcast_limit)
+    new = first_valid_copies(checked, LOAD_ORDER).join(stored, "id", "left_anti").checkpoint()
     return first_valid_copies(keep_matching(in_batches(validated, new), new, "id", broadcast_limit), LOAD_ORDER)
 
 

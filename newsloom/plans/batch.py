@@ -173,7 +173,7 @@ def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool
     if strict and not rejected.isEmpty():
         raise QuarantineError("Silver rows fail the Gold constraints; nothing was written")
     layers.replace_batches("gold_quarantine", rejected.withColumn("rejected_at", ts_literal(run_ts)))
-    inserted = gd.gold_insert_if_absent(validated, layers.gold()).checkpoint()
+    inserted = gd.gold_insert_if_absent(validated, layers.gold(), checked=checked).checkpoint()
     layers.append_gold(inserted)
     # The audit depends only on the checkpointed validation and inserts, never
     # on Gold, so it stays correct after the append.

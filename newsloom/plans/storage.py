@@ -67,10 +67,13 @@ class Layers:
         self._ensure("bronze", BRONZE, "json", "batch_id", "part")
         return self.spark.read.schema(BRONZE).json(self.path("bronze"))
 
+    def bronze_parts(self) -> set[tuple[str, str]]:
+        """Batch and part of all that has landed, taken from the folder listing without reading a file."""
+        return {re.search("batch_id=([^/]+)/part=([^/]+)", path).groups() for path in self.bronze().inputFiles()}
+
     def bronze_names(self) -> DataFrame:
-        """Names of the landed batches, taken from the folder listing without reading a file."""
-        found = {re.search("batch_id=([^/]+)", path)[1] for path in self.bronze().inputFiles()}
-        return self.spark.createDataFrame([(name,) for name in sorted(found)], "batch_id string")
+        names = sorted({batch_id for batch_id, _ in self.bronze_parts()})
+        return self.spark.createDataFrame([(name,) for name in names], "batch_id string")
 
     # -- Silver ---------------------------------------------------------------
     def write_silver(self, rows: DataFrame) -> None:

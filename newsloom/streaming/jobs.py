@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from newsloom.functions.dates import parse_pubdate
 from newsloom.operators import bronze as bz
 from newsloom.operators import gold as gd
-from newsloom.operators.rows import dense_positions, in_batches, last_per_key
+from newsloom.operators.rows import dense_positions, last_per_key
 from newsloom.plans.batch import batch_name
 from newsloom.plans.storage import Layers
 from newsloom.schemas import ARTICLE_KEYS
@@ -87,21 +87,22 @@ def bad_messages_to_table(messages: DataFrame, layers: Layers, name: str = "stre
     return read_epochs(layers.spark, out, schema).drop("epoch")
 
 
-def land_messages(rows: DataFrame, layers: Layers, consumer: str, epoch: int, batch_id: str) -> DataFrame:
-    """Land one micro-batch of decoded messages as a part of a Bronze batch; returns the part.
+def land_messages(rows: DataFrame, layers: Layers, consumer: str, epoch: int, batch_id: str) -> str:
+    """Land one micro-batch of decoded messages as a part of a Bronze batch; returns the batch's name.
 
     A micro-batch replayed after a failure replaces its earlier part, under
     the batch name it had then. Positions go on from the batch's other parts.
     """
-    part = F.col("part") == f"{consumer}-{epoch}"
-    earlier = layers.bronze().where(part).select("batch_id").first()
-    batch_id = earlier.batch_id if earlier else batch_id
-    batch = F.col("batch_id") == batch_id
-    start = layers.bronze().where(batch & ~part).agg(F.coalesce(F.max("pos") + 1, F.lit(0))).first()[0]
+    part, parts = f"{consumer}-{epoch}", layers.bronze_parts()
+    batch_id = next((b for b, p in parts if p == part), batch_id)
+    start = 0
+    if any(b == batch_id and p != part for b, p in parts):
+        others = layers.bronze().where((F.col("batch_id") == batch_id) & (F.col("part") != part))
+        start = others.agg(F.max("pos")).first()[0] + 1
     landed = dense_positions(rows, ["timestamp", "partition", "offset"]).withColumns({
-        "pos": F.col("pos") + start, "batch_id": F.lit(batch_id), "part": F.lit(f"{consumer}-{epoch}")})
+        "pos": F.col("pos") + start, "batch_id": F.lit(batch_id), "part": F.lit(part)})
     layers.land_bronze(landed.select("batch_id", "part", "pos", "partition", "offset", *ARTICLE_KEYS))
-    return layers.bronze().where(batch & part)
+    return batch_id
 
 
 def drain_to_bronze(messages: DataFrame, layers: Layers, run_ts: datetime) -> DataFrame:
@@ -119,7 +120,7 @@ def drain_to_bronze(messages: DataFrame, layers: Layers, run_ts: datetime) -> Da
         good = dc.decoded_rows(tagged)
         # A micro-batch without decodable messages lands nothing (and no quarantine without bad ones).
         if not good.isEmpty():
-            landed.add(land_messages(good, layers, "drain", epoch, batch_id).first().batch_id)
+            landed.add(land_messages(good, layers, "drain", epoch, batch_id))
         bad = dc.bad_rows(tagged)
         if not bad.isEmpty():
             write_epoch(bad, layers.path("drain_quarantine"), epoch)
@@ -242,10 +243,10 @@ def streaming_hourly_run(messages: DataFrame, layers: Layers, clock: Callable[[]
         tagged = dc.with_reason(batch).persist()
         write_epoch(dc.bad_rows(tagged), layers.path("hourly_quarantine"), epoch)
         batch_id = f"{batch_name('streaming', now)}_{epoch}"
-        landed = land_messages(dc.decoded_rows(tagged), layers, "hourly", epoch, batch_id)
+        landed = F.col("batch_id") == land_messages(dc.decoded_rows(tagged), layers, "hourly", epoch, batch_id)
         tagged.unpersist()
-        layers.write_silver(bz.to_silver(landed, now))
-        stored = in_batches(layers.silver(), landed)
+        layers.write_silver(bz.to_silver(layers.bronze().where(landed), now))
+        stored = layers.silver().where(landed)
         layers.append_gold(gd.gold_insert_if_absent(gd.validate(stored, now), layers.gold()).checkpoint())
 
     run_available(messages, layers.path("_checkpoints/hourly"), handle)

@@ -58,8 +58,8 @@ def test_a_replayed_micro_batch_replaces_its_part(spark, data_dir, root):
         "CAST(id AS STRING) AS id")
     sj.land_messages(rows, layers, "drain", 0, "streaming_1")
     sj.land_messages(rows, layers, "drain", 0, "streaming_2")
-    more = sj.land_messages(rows.withColumn("partition", F.lit(1)), layers, "drain", 1, "streaming_1")
-    assert sorted(r.pos for r in more.collect()) == [5, 6, 7, 8, 9]
+    sj.land_messages(rows.withColumn("partition", F.lit(1)), layers, "drain", 1, "streaming_1")
+    assert sorted(r.pos for r in layers.bronze().where("partition = 1").collect()) == [5, 6, 7, 8, 9]
     assert [r.batch_id for r in layers.bronze_names().collect()] == ["streaming_1"]
     assert layers.bronze().count() == 10
 
