@@ -5,8 +5,10 @@ start from small blocks of vectors on the same side of random planes, and
 improve because a neighbour's neighbours are likely neighbours too (Dong,
 Moses and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic
 Similarity Measures", WWW 2011): each vector introduces those in its list, and
-those that list it, to each other. An audit compares a sample with all vectors
-and asks for more rounds until the lists are good.
+those that list it, to each other. Where links are few and the other vectors
+don't cluster, a neighbour's neighbours lead nowhere; so every round also adds
+blocks from newly drawn planes. An audit compares a sample with all vectors and
+asks for more rounds until the lists are good.
 
 Pairs over the threshold are links. Where a vector's whole list is over it, the
 list may have been too short: such vectors get further lists, of neighbours
@@ -16,6 +18,7 @@ outside the group they were found in, until these bring no more links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,8 @@ from newsloom.operators.components import components
 from newsloom.session import checkpoint_root
 
 LIST = 8
-# Vectors per block of the first lists, and how often all are put into blocks.
+# Vectors per block, and how often all are put into blocks in a round.
 BLOCK, TREES = 512, 3
-MAX_ROUNDS = 8
 # Vectors that an audit compares with all others, and the share that must have found their nearest.
 AUDITED, RECALL = 1024, 0.99
 HUBS_AT_ONCE = 64
@@ -77,8 +79,8 @@ def _nearest(pairs: DataFrame) -> DataFrame:
     return ranked.select("id", F.explode(F.slice("near", 1, LIST)).alias("n")).select("id", "n.other", "n.cosine")
 
 
-def _first_lists(points: DataFrame, n_points: int, kind: str) -> DataFrame:
-    """Compare vectors within blocks: those on the same side of some random planes, ``BLOCK`` at a time."""
+def _block_lists(points: DataFrame, n_points: int, kind: str, turn: int) -> DataFrame:
+    """Compare vectors within blocks: those on the same side of the round's random planes, ``BLOCK`` at a time."""
     planes = max(0, (2 * n_points // BLOCK).bit_length() - 1)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +90,7 @@ def _first_lists(points: DataFrame, n_points: int, kind: str) -> DataFrame:
             for length in {len(v) for v in vectors}:
                 own = [i for i, v in enumerate(vectors) if len(v) == length]
                 units = _units(pa.array([vectors[i] for i in own]), kind)
-                normals = np.random.default_rng(length).standard_normal((units.shape[1], TREES, planes))
+                normals = np.random.default_rng([length, turn]).standard_normal((units.shape[1], TREES, planes))
                 above = np.einsum("nd,dtp->ntp", units, normals) > 0
                 codes[own] = above @ (1 << np.arange(planes, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -112,7 +114,7 @@ def _first_lists(points: DataFrame, n_points: int, kind: str) -> DataFrame:
         real = found > -2
         return _pair_table([np.repeat(ids, near.shape[1])[real.ravel()]], [ids[near][real]], [found[real]])
 
-    part = F.pmod(F.xxhash64("id", "tree"), F.col("parts"))
+    part = F.pmod(F.xxhash64("id", "tree", F.lit(turn)), F.col("parts"))
     return _nearest(dealt.groupBy(*key, part.alias("part")).applyInArrow(compare, PAIRS))
 
 
@@ -178,12 +180,12 @@ def _recall(points: DataFrame, lists: DataFrame, n_points: int, kind: str, thres
 def neighbour_lists(points: DataFrame, kind: str, threshold: float) -> DataFrame:
     """The nearest others of each vector that are in its ``space`` but not in its ``group``."""
     n_points = points.count()
-    lists = _first_lists(points, n_points, kind).checkpoint()
-    for turn in range(MAX_ROUNDS):
+    lists = _block_lists(points, n_points, kind, 0).checkpoint()
+    for turn in count(1):
         lists = _introduce(points, lists, n_points, kind, turn).checkpoint()
         if _recall(points, lists, n_points, kind, threshold) >= RECALL:
-            break
-    return lists
+            return lists
+        lists = _nearest(lists.unionByName(_block_lists(points, n_points, kind, turn))).checkpoint()
 
 
 def _count_links(members: DataFrame, kind: str, threshold: float) -> DataFrame:
@@ -200,7 +202,7 @@ def _count_links(members: DataFrame, kind: str, threshold: float) -> DataFrame:
         F.when(F.col("parts") > 1, F.col("group")).otherwise(-1 - F.pmod(F.xxhash64("group"), F.lit(blocks))).alias("block"),
     )
 
-    def count(block: pa.Table) -> pa.Table:
+    def count_block(block: pa.Table) -> pa.Table:
         ids, groups, part = (block[c].to_numpy() for c in ("id", "group", "part"))
         n = np.zeros(len(ids), np.int64)
         lengths = np.array([len(v) for v in block["vector"].to_pylist()])
@@ -214,7 +216,7 @@ def _count_links(members: DataFrame, kind: str, threshold: float) -> DataFrame:
             n[own] = links.sum(axis=1)
         return pa.table({"id": ids, "n": n})
 
-    return met.groupBy("block", "a", "b").applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+    return met.groupBy("block", "a", "b").applyInArrow(count_block, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
