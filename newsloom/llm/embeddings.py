@@ -8,7 +8,9 @@ Similarity Measures", WWW 2011): each vector introduces those in its list, and
 those that list it, to each other. Where links are few and the other vectors
 don't cluster, a neighbour's neighbours lead nowhere; so every round also adds
 blocks from newly drawn planes. An audit compares a sample with all vectors and
-asks for more rounds until the lists are good.
+asks for more rounds until the lists are good. The sample grows until it has
+enough links to judge by; where they are so few that it takes in all vectors,
+the comparison has found every link itself.
 
 Pairs over the threshold are links. Where a vector's whole list is over it, the
 list may have been too short: such vectors get further lists, of neighbours
@@ -18,6 +20,7 @@ outside the group they were found in, until these bring no more links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -32,8 +35,9 @@ from newsloom.session import checkpoint_root
 LIST = 8
 # Vectors per block, and how often all are put into blocks in a round.
 BLOCK, TREES = 512, 3
-# Vectors that an audit compares with all others, and the share that must have found their nearest.
-AUDITED, RECALL = 1024, 0.99
+# An audit's first draw of vectors, the most that are compared with all others at once, the linked vectors
+# that it needs, and the share of their links that the lists must hold.
+AUDITED, AUDITED_AT_ONCE, LINKED, RECALL = 1024, 8192, 256, 0.99
 HUBS_AT_ONCE = 64
 
 PAIRS = "id long, other long, cosine double"
@@ -151,40 +155,78 @@ def _introduce(points: DataFrame, lists: DataFrame, n_points: int, kind: str, tu
     return _nearest(lists.unionByName(found))
 
 
-def _recall(points: DataFrame, lists: DataFrame, n_points: int, kind: str, threshold: float) -> float:
-    """Of sampled vectors with another one over the threshold, the share whose list has one as near."""
-    drawn = points.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(n_points)) < AUDITED).limit(2 * AUDITED).toArrow()
-    samples = []
-    for space in set(drawn["space"].to_pylist()):
-        rows = drawn.filter(pa.array([s == space for s in drawn["space"].to_pylist()]))
-        samples.append((space, rows["id"].to_numpy(), rows["group"].to_numpy(), _units(rows["vector"], kind)))
+def _links_of(points: DataFrame, n_points: int, kind: str, threshold: float, start: int, stop: int) -> DataFrame:
+    """The nearest links of the vectors that a hash puts from ``start`` to ``stop`` of ``n_points``, by comparing with all."""
+    place = F.pmod(F.xxhash64("id", F.lit(7)), F.lit(n_points))
+    drawn = points.where((place >= start) & (place < stop)).toArrow()
+    samples, drawn_spaces = [], np.array(drawn["space"].to_pylist(), object)
+    for space in set(drawn_spaces):
+        rows = drawn.take(pa.array(np.flatnonzero(drawn_spaces == space)))
+        samples.append((space, rows["id"].to_numpy(), rows["group"].to_numpy(), rows["vector"].combine_chunks()))
     shared = points.sparkSession.sparkContext.broadcast(samples)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples = [(space, ids, groups, _units(vectors, kind)) for space, ids, groups, vectors in shared.value]
         for batch in batches:
-            spaces = np.array(batch.column("space").to_pylist(), object)
-            for space, ids, groups, units in shared.value:
-                own = np.flatnonzero(spaces == space)
-                if len(own):
-                    cosines = units @ _units(batch.column("vector").take(pa.array(own)), kind).T
-                    cosines[groups[:, None] == batch.column("group").to_numpy()[own]] = -2
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(cosines.max(axis=1))], ["id", "best"])
+            for part in (batch.slice(i, BLOCK) for i in range(0, len(batch), BLOCK)):
+                spaces = np.array(part.column("space").to_pylist(), object)
+                others, other_groups = part.column("id").to_numpy(), part.column("group").to_numpy()
+                for space, ids, groups, units in samples:
+                    own = np.flatnonzero(spaces == space)
+                    if not len(own):
+                        continue
+                    cosines = units @ _units(part.column("vector").take(pa.array(own)), kind).T
+                    cosines[groups[:, None] == other_groups[own]] = -2
+                    linked = np.flatnonzero(cosines.max(axis=1) >= threshold)
+                    near = np.argsort(-cosines[linked], axis=1)[:, :LIST]
+                    found = np.take_along_axis(cosines[linked], near, axis=1)
+                    a, b = np.nonzero(found >= threshold)
+                    yield from _pair_table([ids[linked][a]], [others[own][near[a, b]]], [found[a, b]]).to_batches()
+
+    return _nearest(points.select("id", "space", "vector", "group").mapInArrow(of_batches, PAIRS))
+
+
+def _audit(points: DataFrame, n_points: int, kind: str, threshold: float) -> tuple[DataFrame, bool]:
+    """The links of enough vectors to judge lists by, and whether these are the links of all vectors."""
+    links, start, stop = None, 0, AUDITED
+    while True:
+        new = _links_of(points, n_points, kind, threshold, start, stop).checkpoint()
+        links = new if links is None else links.unionByName(new)
+        if stop >= n_points:
+            return links, True
+        if links.select("id").distinct().count() >= LINKED:
+            return links, False
+        start, stop = stop, stop + min(2 * (stop - start), AUDITED_AT_ONCE)
+
 
-    best = points.mapInArrow(of_batches, "id long, best double").groupBy("id").agg(F.max("best").alias("best"))
-    found = lists.groupBy("id").agg(F.max("cosine").alias("found"))
-    linked = best.where(F.col("best") >= threshold).join(found, "id", "left")
-    right, total = linked.agg(F.count_if(F.col("found") >= F.col("best") - 1e-9), F.count(F.lit(1))).first()
-    return right / total if total else 1.0
+def _recall(links: DataFrame, lists: DataFrame, threshold: float) -> float:
+    """The share of the audited vectors' links that the lists hold; a full list has as many as it can."""
+    total = links.groupBy("id").agg(F.count(F.lit(1)).alias("total"))
+    found = lists.where(F.col("cosine") >= threshold).groupBy("id").agg(F.count(F.lit(1)).alias("found"))
+    held = F.least("total", F.coalesce("found", F.lit(0)))
+    right, all_links = total.join(found, "id", "left").agg(F.sum(held), F.sum("total")).first()
+    return right / all_links
 
 
 def neighbour_lists(points: DataFrame, kind: str, threshold: float) -> DataFrame:
-    """The nearest others of each vector that are in its ``space`` but not in its ``group``."""
+    """The nearest others of each vector that are in its ``space`` but not in its ``group``.
+
+    Those under the threshold may be left out.
+    """
     n_points = points.count()
+    audited, complete = _audit(points, n_points, kind, threshold)
+    if complete:
+        return audited
     lists = _block_lists(points, n_points, kind, 0).checkpoint()
     for turn in count(1):
         lists = _introduce(points, lists, n_points, kind, turn).checkpoint()
-        if _recall(points, lists, n_points, kind, threshold) >= RECALL:
+        if _recall(audited, lists, threshold) >= RECALL:
             return lists
+        if turn * TREES * BLOCK >= n_points:
+            # By now, comparing all vectors costs no more than the draws did.
+            steps = range(0, n_points, AUDITED_AT_ONCE)
+            parts = [_links_of(points, n_points, kind, threshold, i, i + AUDITED_AT_ONCE).checkpoint() for i in steps]
+            return reduce(DataFrame.unionByName, parts)
         lists = _nearest(lists.unionByName(_block_lists(points, n_points, kind, turn))).checkpoint()
 
 
