@@ -1,7 +1,7 @@
 """License detection by ordered signature rules, in DataFrame functions only.
 
-Texts are reduced to lower-case words. Texts without any keyword are done
-there. For the others, the rules whose keyword occurs are matched, each giving
+Texts are reduced to lower-case words. Texts that no rule can match
+are done there. For the others, the rules whose keyword occurs are matched, each giving
 intervals of words. Where intervals lie within another one, only the outer one
 counts; of equal ones the rule with the higher priority does.
 """
@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What a document must contain to be matched with any rule.
-KEYWORDS = ("licen", "cc by", "cc0", "public domain", "rights reserved")
 NOT_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -75,48 +73,59 @@ NAMES = {
     "zpl": ("zpl|zope", "zpl( 2 [01])?|zope public"),
 }
 
-# Ways to place a work under a license, with their priorities: the surest first.
+# Ways to place a work under a license, with their priorities, the surest first, and what each of their matches contains.
 FORMS = (
-    ("spdx licen[sc]e identifier ({})", 9),
-    ("licen[sc]ed under( the)?( terms of)?( the)? ({})( licen[sc]e)?", 8),
-    ("(released|distributed|published|available|provided) under( the)?( terms of)?( the)? ({})( licen[sc]e)?", 7),
-    ("under( the)?( terms of)?( the)? ({}) licen[sc]e", 6),
-    ("licen[sc]e ({})", 5),
-    ("({}) licen[sc]e", 4),
+    ("spdx licen[sc]e identifier ({})", 9, "licen"),
+    ("licen[sc]ed under( the)?( terms of)?( the)? ({})( licen[sc]e)?", 8, "licen"),
+    ("(released|distributed|published|available|provided) under( the)?( terms of)?( the)? ({})( licen[sc]e)?", 7,
+     "(?:released|distributed|published|available|provided) under"),
+    ("under( the)?( terms of)?( the)? ({}) licen[sc]e", 6, "licen"),
+    ("licen[sc]e ({})", 5, "licen"),
+    ("({}) licen[sc]e", 4, "licen"),
 )
 # Statements that name no license of the list.
 OTHERS = (
-    ("all-rights-reserved", "all rights reserved", "reserved", 3),
-    ("public-domain", "(in|into|to) the public domain", "domain", 3),
-    ("cc-by", "cc by( [1-4] [05])?", "cc", 2),
-    ("cc-by-nc", "cc by nc( [1-4] [05])?", "cc", 2),
-    ("cc-by-sa", "cc by sa( [1-4] [05])?", "cc", 2),
-    ("cc0", "cc0( 1 0)?", "cc0", 2),
+    ("all-rights-reserved", "all rights reserved", "reserved", 3, "rights reserved"),
+    ("public-domain", "(in|into|to) the public domain", "domain", 3, "public domain"),
+    ("cc-by", "cc by( [1-4] [05])?", "cc", 2, "cc by"),
+    ("cc-by-nc", "cc by nc( [1-4] [05])?", "cc", 2, "cc by"),
+    ("cc-by-sa", "cc by sa( [1-4] [05])?", "cc", 2, "cc by"),
+    ("cc0", "cc0( 1 0)?", "cc0", 2, "cc0"),
 )
 
 
 @dataclass(frozen=True)
 class Rule:
+    """``keywords``: every match contains one of them; ``gate``: every match contains this, which most texts don't."""
+
     label: str
     pattern: str
     keywords: str
     priority: int
+    gate: str
 
 
 #: Phrases that always count, whatever other rules find around them.
 PHRASES = (
-    Rule("mit", "under the mit license", "mit", 9),
-    Rule("apache-2", "apache license version 2", "apache", 9),
-    Rule("cc-by-nc", "cc by nc", "cc", 9),
+    Rule("mit", "under the mit license", "mit", 9, "licen"),
+    Rule("apache-2", "apache license version 2", "apache", 9, "licen"),
+    Rule("cc-by-nc", "cc by nc", "cc", 9, "cc by"),
 )
 
 
 def rules() -> list[Rule]:
     """Every license in every form, and the other statements."""
-    named = [Rule(label, form.format(name), keys, n) for label, (keys, name) in NAMES.items() for form, n in FORMS]
+    named = [
+        Rule(label, form.format(name), keys, n, gate) for label, (keys, name) in NAMES.items() for form, n, gate in FORMS
+    ]
     return named + [Rule(*other) for other in OTHERS]
 
 
+def _gate(rules: list[Rule]) -> str:
+    """Matches every text that one of the rules can match."""
+    return "(?i)" + "|".join(dict.fromkeys(r.gate for r in rules))
+
+
 def _rule_table(rules: list[Rule] | tuple[Rule, ...]) -> Column:
     # Whole words only; the spaces around a match stay free for the next one.
     return F.array(*[
@@ -177,7 +186,7 @@ def detect(docs: DataFrame) -> DataFrame:
     """
     plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), NOT_WORDS, " "))
     rows = docs.select("doc_id", plain.alias("plain"))
-    gate = F.col("plain").rlike("(?i)" + "|".join(KEYWORDS))
+    gate = F.col("plain").rlike(_gate([*PHRASES, *rules()]))
     words = F.when(gate, F.concat(F.lit(" "), F.translate("plain", UPPER, UPPER.lower()), F.lit(" ")))
     counted = rows.select(
         "doc_id", F.when(F.col("plain") == "", 0).otherwise(_spaces(F.col("plain")) + 1).cast("long").alias("n_words"),
