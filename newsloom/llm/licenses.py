@@ -20,17 +20,17 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NAMES = {
     "0bsd": ("bsd", "0bsd|zero clause bsd|bsd zero clause"),
     "afl-3": ("afl|academic", "afl 3( 0)?|academic free( licen[sc]e)?( v| version)? 3( 0)?"),
-    "agpl-3": ("agpl|affero", "agpl( v)? ?3( 0)?|(gnu )?affero general public( licen[sc]e)?( v| version)? ?3( 0)?"),
+    "agpl-3": ("agpl|affero", "(gnu )?agpl( v| version)? ?3( 0)?|(gnu )?affero general public( licen[sc]e)?( v| version)? ?3( 0)?"),
     "apache-1": ("apache", "apache( software)?( licen[sc]e)?( v| version)? ?1( [01])?"),
     "apache-2": ("apache", "apache( software)?( licen[sc]e)?( v| version)? ?2( 0)?"),
     "apsl": ("apsl|apple", "apsl|apple public source"),
     "artistic-2": ("artistic", "(perl )?artistic( licen[sc]e)?( v| version)? ?2( 0)?"),
     "blueoak": ("blue", "blue ?oak( model)?( 1( 0)*)?"),
-    "boost": ("bsl|boost", "bsl 1( 0)?|boost software( licen[sc]e)?( 1 0)?"),
-    "bsd-2": ("clause|bsd", "(bsd 2|2|two) clause( bsd)?|simplified bsd|freebsd"),
-    "bsd-3": ("clause|bsd", "(bsd 3|3|three) clause( bsd)?|(new|modified|revised) bsd"),
-    "bsd-4": ("clause|bsd", "(bsd 4|4|four) clause( bsd)?|original bsd"),
-    "busl": ("busl|business", "busl 1 1|business source"),
+    "boost": ("bsl|boost", "bsl 1( 0)?|boost software( licen[sc]e)?( v| version)?( 1 0)?"),
+    "bsd-2": ("clause|bsd", "(bsd 2|bsd two|2|two) clause( bsd)?|simplified bsd|freebsd"),
+    "bsd-3": ("clause|bsd", "(bsd 3|bsd three|3|three) clause( bsd)?|(new|modified|revised) bsd"),
+    "bsd-4": ("clause|bsd", "(bsd 4|bsd four|4|four) clause( bsd)?|original bsd"),
+    "busl": ("busl|business", "busl( 1 1)?|business source"),
     "cc-by": ("cc by|commons", "cc by( [1-4] [05])?|creative commons attribution( [1-4] [05])?( international)?"),
     "cc-by-nc": ("cc by nc|commons", "cc by nc( [1-4] [05])?|creative commons attribution non ?commercial( [1-4] [05])?( international)?"),
     "cc-by-nc-nd": ("cc by nc nd|commons", "cc by nc nd( [1-4] [05])?|creative commons attribution non ?commercial no ?deriv(ative)?s( [1-4] [05])?"),
@@ -40,24 +40,24 @@ NAMES = {
     "cc0": ("cc0|zero", "cc0( 1 0)?|creative commons zero( 1 0)?"),
     "cddl": ("cddl|common development", "cddl( 1 [01])?|common development and distribution"),
     "cecill": ("cecill", "cecill( [abc])?( 2 [01])?"),
-    "cpl": ("cpl|common public", "cpl 1 0|common public"),
+    "cpl": ("cpl|common public", "cpl( 1 0)?|common public"),
     "ecl-2": ("ecl|educational", "ecl 2( 0)?|educational community"),
     "epl-1": ("epl|eclipse", "epl 1( 0)?|eclipse public( licen[sc]e)?( v| version)? ?1( 0)?"),
     "epl-2": ("epl|eclipse", "epl 2( 0)?|eclipse public( licen[sc]e)?( v| version)? ?2( 0)?"),
     "eupl": ("eupl|european", "eupl( 1 [12])?|european union public"),
     "gfdl": ("gfdl|documentation", "gfdl( 1 [1-3])?|gnu free documentation"),
-    "gpl-2": ("gpl|general public", "gpl( v)? ?2( 0)?|(gnu )?general public( licen[sc]e)?( v| version)? ?2( 0)?"),
-    "gpl-3": ("gpl|general public", "gpl( v)? ?3( 0)?|(gnu )?general public( licen[sc]e)?( v| version)? ?3( 0)?"),
+    "gpl-2": ("gpl|general public", "(gnu )?gpl( v| version)? ?2( 0)?|(gnu )?general public( licen[sc]e)?( v| version)? ?2( 0)?"),
+    "gpl-3": ("gpl|general public", "(gnu )?gpl( v| version)? ?3( 0)?|(gnu )?general public( licen[sc]e)?( v| version)? ?3( 0)?"),
     "isc": ("isc|internet systems", "isc|internet systems consortium"),
-    "lgpl-2": ("lgpl|general public", "lgpl( v)? ?2( [01])?|(gnu )?(lesser|library) general public( licen[sc]e)?( v| version)? ?2( [01])?"),
-    "lgpl-3": ("lgpl|general public", "lgpl( v)? ?3( 0)?|(gnu )?lesser general public( licen[sc]e)?( v| version)? ?3( 0)?"),
+    "lgpl-2": ("lgpl|general public", "(gnu )?lgpl( v| version)? ?2( [01])?|(gnu )?(lesser|library) general public( licen[sc]e)?( v| version)? ?2( [01])?"),
+    "lgpl-3": ("lgpl|general public", "(gnu )?lgpl( v| version)? ?3( 0)?|(gnu )?lesser general public( licen[sc]e)?( v| version)? ?3( 0)?"),
     "lppl": ("lppl|latex", "lppl( 1 3c?)?|latex project public"),
     "mit": ("mit|expat|x11", "mit|expat|x11"),
     "mit-0": ("mit", "mit 0|mit no attribution"),
-    "mpl-1": ("mpl|mozilla", "mpl( v)? ?1( [01])?|mozilla public( licen[sc]e)?( v| version)? ?1( [01])?"),
-    "mpl-2": ("mpl|mozilla", "mpl( v)? ?2( 0)?|mozilla public( licen[sc]e)?( v| version)? ?2( 0)?"),
+    "mpl-1": ("mpl|mozilla", "mpl( v| version)? ?1( [01])?|mozilla public( licen[sc]e)?( v| version)? ?1( [01])?"),
+    "mpl-2": ("mpl|mozilla", "mpl( v| version)? ?2( 0)?|mozilla public( licen[sc]e)?( v| version)? ?2( 0)?"),
     "ms-pl": ("ms pl|microsoft", "ms pl|microsoft public"),
-    "mulan": ("mulan", "mulan ?psl( v)? ?2|mulan permissive software"),
+    "mulan": ("mulan", "mulan ?psl(( v)? ?2)?|mulan permissive software"),
     "ncsa": ("ncsa", "ncsa|university of illinois ncsa( open source)?"),
     "odbl": ("odbl|database", "odbl( 1 0)?|open (data commons open )?database"),
     "ofl": ("ofl|open font", "ofl( 1 1)?|(sil )?open font"),
@@ -73,13 +73,49 @@ NAMES = {
     "zpl": ("zpl|zope", "zpl( 2 [01])?|zope public"),
 }
 
+# Names that may leave the version open: what a text must contain, the name, and the versions that have labels of their own.
+FAMILIES = {
+    "afl": ("afl|academic", "(afl|academic free)", "3"),
+    "agpl": ("agpl|affero", "(gnu )?(agpl|affero( general)? public)", "3"),
+    "apache": ("apache", "apache( software)?", "12"),
+    # Not the liberties that artists take.
+    "artistic": ("artistic", "(perl |(?<=the ))artistic", "2"),
+    "bsd": ("bsd", "bsd( style)?", "234"),
+    "cc": ("commons", "creative commons", ""),
+    "epl": ("epl|eclipse", "(epl|eclipse public)", "12"),
+    "gpl": ("gpl|general public", "(gnu )?(gpl|general public)", "23"),
+    "lgpl": ("lgpl|general public", "(gnu )?(lgpl|(lesser|library) general public)", "23"),
+    "mpl": ("mpl|mozilla", "(mpl|mozilla public)", "12"),
+    "osl": ("osl|open software", "(osl|open software(?= licen[sc]e))", "3"),
+}
+# What stands between a license's title and its version; file headers name the publisher first.
+TO_VERSION = "( as published by the free software foundation( either)?)?( v| version)? ?"
+# Sentences of license texts: label, how they begin, and how they go on. The longest match counts.
+GRANT = "permission is hereby granted free of charge"
+FEE = "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"
+COPY = " to any person obtaining a copy of"
+SENTENCES = (
+    ("mit", GRANT, ""),
+    ("boost", GRANT, " to any person or organization obtaining a copy"),
+    ("ofl", GRANT, f"{COPY} the font software"),
+    ("ncsa", GRANT, f"{COPY} this software and associated documentation files the software to deal with the software"),
+    ("isc", FEE, " provided that"),
+    ("0bsd", FEE, "(?! provided)"),
+    ("bsd", "redistribution and use in source and binary forms", ""),
+    ("bsd-3", "neither the name", "s? of( [^ ]+){1,20} contributors may be used to endorse or promote products"),
+    ("bsd-4", "all advertising materials mentioning features or use of this software", ""),
+    ("unlicense", "this is free and unencumbered software", "( released into the public domain)?"),
+    ("wtfpl", "do what the fuck you want to", "( public licen[sc]e)?"),
+    ("zlib", "provided as is without any express or implied warranty", " in no event will the authors be held liable"),
+)
+
 # Ways to place a work under a license, with their priorities, the surest first, and what each of their matches contains.
 FORMS = (
     ("spdx licen[sc]e identifier ({})", 9, "licen"),
-    ("licen[sc]ed under( the)?( terms of)?( the)? ({})( licen[sc]e)?", 8, "licen"),
-    ("(released|distributed|published|available|provided) under( the)?( terms of)?( the)? ({})( licen[sc]e)?", 7,
+    ("licen[sc]ed under( the| an?)?( terms of)?( the| an?)? ({})( licen[sc]e)?", 8, "licen"),
+    ("(released|distributed|published|available|provided) under( the| an?)?( terms of)?( the| an?)? ({})( licen[sc]e)?", 7,
      "(?:released|distributed|published|available|provided) under"),
-    ("under( the)?( terms of)?( the)? ({}) licen[sc]e", 6, "licen"),
+    ("under( the| an?)?( terms of)?( the| an?)? ({}) licen[sc]e", 6, "licen"),
     ("licen[sc]e ({})", 5, "licen"),
     ("({}) licen[sc]e", 4, "licen"),
 )
@@ -114,11 +150,21 @@ PHRASES = (
 
 
 def rules() -> list[Rule]:
-    """Every license in every form, and the other statements."""
-    named = [
-        Rule(label, form.format(name), keys, n, gate) for label, (keys, name) in NAMES.items() for form, n, gate in FORMS
-    ]
-    return named + [Rule(*other) for other in OTHERS]
+    """Every license in every form, by title and by its text, and the other statements."""
+    names, titles = [(label, *name) for label, name in NAMES.items()], []
+    for label, (keys, name, versions) in FAMILIES.items():
+        other = f"(?!( licen[sc]e)?{TO_VERSION}[{versions}](?= ))" if versions else ""
+        names.append((label, keys, name + other))
+        titles += [
+            Rule(f"{label}-{v}", f"{name} licen[sc]e{TO_VERSION}{v}( [01]| clause)?", keys, 6, "licen") for v in versions
+        ]
+    named = [Rule(label, form.format(name), keys, n, gate) for label, keys, name in names for form, n, gate in FORMS]
+    sentences = []
+    for label, start, rest in SENTENCES:
+        # The words before any choice are in every match.
+        fixed = start.partition("(")[0]
+        sentences.append(Rule(label, start + rest, fixed, 8, fixed))
+    return named + titles + sentences + [Rule(*other) for other in OTHERS]
 
 
 def _gate(rules: list[Rule]) -> str:
@@ -154,7 +200,12 @@ def _intervals(words: Column, rule: Column) -> Column:
 
 
 def _all_intervals(words: Column, rules: list[Rule] | tuple[Rule, ...]) -> Column:
-    possible = F.filter(_rule_table(rules), lambda r: F.exists(r["keywords"], lambda k: F.contains(words, k)))
+    # Many rules share a keyword, so a text is searched for each keyword once.
+    keywords = sorted({k for r in rules for k in r.keywords.split("|")})
+    present = F.array(F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(words, k)))
+    possible = F.flatten(F.transform(
+        present, lambda found: F.filter(_rule_table(rules), lambda r: F.arrays_overlap(found, r["keywords"]))
+    ))
     return F.flatten(F.transform(possible, lambda r: _intervals(words, r)))
 
 
