@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm import (
-    digests, embeddings, language_id, language_model, licenses, mixing, packing, quality, simhash, urls,
+    digests, embeddings, host_rules, language_id, language_model, licenses, mixing, packing, quality, simhash, urls,
 )
 from newsloom.sources.tables import table_path
 
@@ -111,3 +111,8 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     return mixing.mix(_table(spark, base, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "times"
     )
+
+
+def host_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents to keep by quality rules, applied to each document and to its source as a whole."""
+    return host_rules.judge(_table(spark, base, "documents"), F.col("source"))
