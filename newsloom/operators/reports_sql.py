@@ -38,3 +38,15 @@ newest AS (SELECT max(processed_at) AS t FROM gold_articles)
 SELECT r.feed_rank, r.source, coalesce(p.articles, 0) AS articles, p.last_processed_at,
        epoch_us((SELECT t FROM newest) - p.last_processed_at) / 3600000000.0 AS hours_behind
 FROM feed_registry r LEFT JOIN per_source p ON p.source = r.source"""
+
+SOURCE_OUTAGES_SQL = """
+WITH delivered AS (SELECT DISTINCT source, CAST(processed_at AS DATE) AS day FROM gold_articles WHERE processed_at IS NOT NULL),
+span AS (SELECT min(day) AS a, max(day) AS b FROM delivered),
+calendar AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+silent AS (
+  SELECT r.source, c.day FROM (SELECT DISTINCT source FROM feed_registry) r CROSS JOIN calendar c
+  WHERE NOT EXISTS (SELECT 1 FROM delivered d WHERE d.source = r.source AND d.day = c.day)),
+grouped AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY source ORDER BY day) AS INT) AS island FROM silent)
+SELECT source, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INT) AS days,
+       max(day) = (SELECT b FROM span) AS ongoing
+FROM grouped GROUP BY source, island"""

@@ -24,10 +24,12 @@ from newsloom.operators import clusters as cl
 from newsloom.operators import feeds as fd
 from newsloom.operators import gold as gd
 from newsloom.operators import marts as mt
+from newsloom.operators import offsets as of
 from newsloom.operators import pages as pg
 from newsloom.operators import quality as qa
 from newsloom.operators import reports as rp
 from newsloom.operators import staging as st
+from newsloom.operators import stories as sr
 from newsloom.plans import batch as bt
 from newsloom.operators.rows import spread_for_python
 from newsloom.plans.storage import Layers
@@ -37,6 +39,10 @@ from newsloom.streaming import decode as dc
 from newsloom.streaming import jobs as sj
 
 
+# The logical time of recoveries and replays of what was kept, unless another is given.
+RECOVERY_TS = datetime(2025, 6, 1)
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
@@ -176,6 +182,28 @@ def story_clusters(spark, base):
     return cl.story_clusters(_gold(spark, base))
 
 
+def source_outages(spark, base):
+    """Per registered feed, the stretches of days without any article in Gold."""
+    return rp.source_outages(_gold(spark, base), _t(spark, base, "feed_registry"))
+
+
+def article_revisions(spark, base):
+    """When the title or text of each article changed, over all its scrapes."""
+    return sr.article_revisions(_gold(spark, base))
+
+
+def story_master(spark, base, root: str | None = None):
+    """One merged record per story, published as a table that replaces its earlier version."""
+    layers = _layers(spark, base, "stories", root)
+    layers.overwrite("models/story_master", sr.story_master(layers.gold()))
+    return layers.table("models/story_master")
+
+
+def trending_title_terms(spark, base):
+    """Per week, the words that rose most in the titles of new stories."""
+    return sr.trending_title_terms(sr.story_master(_gold(spark, base)))
+
+
 def materialize_models(spark, base, root: str | None = None):
     layers = _layers(spark, base, "models", root)
     return bt.model_row_counts(bt.materialize_models(layers.gold(), layers))
@@ -371,6 +399,23 @@ def stream_partition_health(spark, base):
     return dc.partition_health(_t(spark, base, "stream_messages"))
 
 
+def stream_lag_by_partition(spark, base):
+    """Per consumer run and topic partition, messages read and how long they had waited."""
+    return of.lag_by_run(_t(spark, base, "stream_messages"), _t(spark, base, "consumer_runs"))
+
+
+def publish_run_audit(spark, base, budget: int = fd.RUN_BUDGET, per_feed: int = fd.PER_FEED):
+    """Per producer run, what it sent, what the topic holds of it, and broken limits."""
+    return of.publish_run_audit(_t(spark, base, "publish_log"), _t(spark, base, "stream_messages"), budget, per_feed)
+
+
+def lost_message_recovery(spark, base, run_ts: datetime = RECOVERY_TS, root: str | None = None):
+    """Land the messages that crashed consumer runs had taken but never stored."""
+    layers = _layers(spark, base, "recovery", root)
+    return sj.recover_lost_messages(
+        _t(spark, base, "stream_messages"), _t(spark, base, "consumer_runs"), layers, run_ts)
+
+
 def stream_decode(spark, base, root: str | None = None):
     return sj.decode_to_table(_messages(spark, base), _layers(spark, base, "stream-decode", root))
 

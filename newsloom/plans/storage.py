@@ -6,7 +6,9 @@
 * Silver: Parquet, partitioned by ``batch_id``, written with dynamic partition
   overwrite so a rerun rewrites only its own batches.
 * Gold: Parquet, appended. It may start from existing Gold locations (seeds),
-  read together with the appended folder until a rebuild replaces both.
+  read together with the appended folder until a rebuild replaces both. A rebuild
+  is written to a folder of its own and goes live with one record in
+  ``gold_versions``, so a reader finds the old Gold or the new one, whole.
 * Quarantine: Parquet, partitioned by ``batch_id``; a batch loaded again
   replaces its rejected rows.
 * Ledgers, audit and published models: Parquet tables.
@@ -15,6 +17,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -32,6 +35,9 @@ BRONZE = StructType(
     + [StructField(k, StringType()) for k in (*ARTICLE_KEYS, "batch_id", "part")]
 )
 
+# The rebuilds of Gold, each with the folder that holds it; the greatest version is live.
+GOLD_VERSIONS = StructType([StructField("version", LongType()), StructField("folder", StringType())])
+
 LEDGER = StructType([
     StructField("batch_id", StringType()), StructField("status", StringType()),
     StructField("rows", LongType()), StructField("archived_at", TimestampNTZType()),
@@ -84,18 +90,33 @@ class Layers:
         return self.spark.read.schema(SILVER).parquet(self.path("silver")).select(*SILVER.fieldNames())
 
     # -- Gold -----------------------------------------------------------------
+    def _gold_folder(self) -> str | None:
+        """The folder of the rebuild that is live; none before the first."""
+        if not self.exists("gold_versions"):
+            return None
+        newest = self.table("gold_versions", GOLD_VERSIONS).agg(F.max_by("folder", "version")).first()
+        return newest[0]
+
     def gold(self) -> DataFrame:
+        folder = self._gold_folder()
+        if folder:
+            return self.spark.read.schema(GOLD).parquet(self.path(folder))
         self._ensure("gold", GOLD, "parquet")
-        seeds = [] if self.exists("gold_rebuilt") else self.gold_seeds
-        return self.spark.read.schema(GOLD).parquet(*seeds, self.path("gold"))
+        return self.spark.read.schema(GOLD).parquet(*self.gold_seeds, self.path("gold"))
 
     def append_gold(self, rows: DataFrame) -> None:
-        rows.select(*GOLD.fieldNames()).write.mode("append").parquet(self.path("gold"))
+        rows.select(*GOLD.fieldNames()).write.mode("append").parquet(self.path(self._gold_folder() or "gold"))
 
     def overwrite_gold(self, rows: DataFrame) -> None:
-        """Replace Gold with ``rows`` (which must not read Gold itself); seeds are no longer read."""
-        rows.select(*GOLD.fieldNames()).write.mode("overwrite").parquet(self.path("gold"))
-        self.overwrite("gold_rebuilt", self.spark.range(1))
+        """Replace Gold, seeds included, with ``rows``, which may read Gold.
+
+        A stop before the record is written leaves the old Gold live.
+        """
+        folder = f"gold_{uuid.uuid4().hex}"
+        rows.select(*GOLD.fieldNames()).write.parquet(self.path(folder))
+        last = self.table("gold_versions", GOLD_VERSIONS).agg(F.max("version")).first()[0]
+        record = self.spark.createDataFrame([((last or 0) + 1, folder)], GOLD_VERSIONS)
+        self.append("gold_versions", record.coalesce(1))
 
     # -- Tables ---------------------------------------------------------------
     def append(self, name: str, rows: DataFrame) -> None:

@@ -42,6 +42,16 @@ STREAM_MESSAGES = _struct(
     ("topic", S), ("partition", I), ("offset", L), ("timestamp", TS), ("key", BinaryType()), ("value", BinaryType())
 )
 
+# One row per consumer run and topic partition: the offsets it read, both included, and when it had stored them.
+CONSUMER_RUNS = _struct(
+    ("run_id", L), ("partition", I), ("started_at", TS), ("finished_at", TS), ("first_offset", L), ("last_offset", L)
+)
+
+# One row per message that a producer run sent; partition and offset are null without an acknowledgement.
+PUBLISH_LOG = _struct(
+    ("send_id", L), ("run_id", L), ("source", S), ("sent_at", TS), ("attempts", I), ("partition", I), ("offset", L)
+)
+
 GOLD_COLUMNS = [
     "id", "title", "author", "category", "content", "source", "url", "date", "processed_at", "processed_by",
 ]
@@ -75,4 +85,6 @@ TABLES = {
     "silver_articles": SILVER,
     "stream_messages": STREAM_MESSAGES,
     "gold_articles": GOLD,
+    "consumer_runs": CONSUMER_RUNS,
+    "publish_log": PUBLISH_LOG,
 }

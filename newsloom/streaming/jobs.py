@@ -20,18 +20,28 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from newsloom.functions.dates import parse_pubdate
 from newsloom.operators import bronze as bz
 from newsloom.operators import gold as gd
+from newsloom.operators.offsets import lost_messages
 from newsloom.operators.rows import dense_positions, last_per_key
 from newsloom.plans.batch import batch_name
 from newsloom.plans.storage import Layers
 from newsloom.schemas import ARTICLE_KEYS
+from newsloom.session import checkpoint_root
 from newsloom.streaming import decode as dc
 
 
+# The parts of Bronze batches that hold recovered messages, and the table of those that could not be decoded.
+RECOVERED = "recovered"
+REFUSED = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("timestamp", TimestampNTZType()),
+    StructField("reason", StringType()),
+])
+
+
 def _epoch_path(base: str, epoch: int) -> str:
     return f"{base.rstrip('/')}/epoch={epoch}"
 
@@ -87,7 +97,7 @@ def bad_messages_to_table(messages: DataFrame, layers: Layers, name: str = "stre
     return read_epochs(layers.spark, out, schema).drop("epoch")
 
 
-def land_messages(rows: DataFrame, layers: Layers, consumer: str, epoch: int, batch_id: str) -> str:
+def land_messages(rows: DataFrame, layers: Layers, consumer: str, epoch: int | str, batch_id: str) -> str:
     """Land one micro-batch of decoded messages as a part of a Bronze batch; returns the batch's name.
 
     A micro-batch replayed after a failure replaces its earlier part, under
@@ -131,6 +141,30 @@ def drain_to_bronze(messages: DataFrame, layers: Layers, run_ts: datetime) -> Da
         "partition", "offset", "batch_id", *ARTICLE_KEYS)
 
 
+def recover_lost_messages(messages: DataFrame, runs: DataFrame, layers: Layers, run_ts: datetime) -> DataFrame:
+    """Land the messages that crashed consumer runs had taken but never stored; returns the landed rows.
+
+    Their offsets are committed, so no later run reads them again. They become
+    one Bronze batch, or part of the batch that was drained at the same time;
+    without any, nothing is landed. Lost messages that cannot be decoded go to
+    ``recovery_quarantine``. What an earlier recovery has settled is left out.
+    """
+    batch_id, key = batch_name("streaming", run_ts), ["partition", "offset"]
+    checkpoint_root(messages.sparkSession)
+    landed = layers.bronze().where(F.col("part").startswith(f"{RECOVERED}-")).select(*key)
+    refused = layers.table("recovery_quarantine", REFUSED).select(*key)
+    lost = lost_messages(messages, runs).join(landed.unionByName(refused), key, "left_anti").checkpoint()
+    tagged = dc.with_reason(messages.join(lost, key)).checkpoint()
+    bad = dc.bad_rows(tagged)
+    if not bad.isEmpty():
+        layers.append("recovery_quarantine", bad)
+    good = dc.decoded_rows(tagged)
+    if not good.isEmpty():
+        land_messages(good, layers, RECOVERED, batch_id, batch_id)
+    part = (F.col("batch_id") == batch_id) & (F.col("part") == f"{RECOVERED}-{batch_id}")
+    return layers.bronze().where(part).join(lost, key).select(*key, "lost_by", "batch_id", *ARTICLE_KEYS)
+
+
 # -- Stateful: running counts and first-seen -----------------------------------
 
 def _changelog(stream: DataFrame, layers: Layers, name: str, keys: list[str]) -> DataFrame:

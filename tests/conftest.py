@@ -7,7 +7,7 @@ from newsloom.session import build_session
 
 TABLES = [
     "feed_registry", "feed_fetches", "article_pages", "bronze_batches", "silver_articles",
-    "stream_messages", "gold_articles",
+    "stream_messages", "gold_articles", "consumer_runs", "publish_log",
 ]
 
 

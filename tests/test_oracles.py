@@ -5,7 +5,7 @@ import os
 import pytest
 
 from newsloom.operators import cards_sql, gold_sql, marts_sql, quality_sql, reports_sql, staging_sql
-from newsloom.operators import bronze_sql, pages_sql
+from newsloom.operators import bronze_sql, offsets_sql, pages_sql, stories_sql
 from newsloom.plans import runs
 from newsloom.streaming import decode_sql
 from tests.compare import assert_same
@@ -56,6 +56,13 @@ CASES = {
     "page_fetch_health": (runs.page_fetch_health, pages_sql.PAGE_FETCH_HEALTH_SQL),
     "gold_source_freshness": (runs.gold_source_freshness, reports_sql.GOLD_SOURCE_FRESHNESS_SQL),
     "stream_partition_health": (runs.stream_partition_health, decode_sql.STREAM_PARTITION_HEALTH_SQL),
+    "source_outages": (runs.source_outages, reports_sql.SOURCE_OUTAGES_SQL),
+    "article_revisions": (runs.article_revisions, stories_sql.ARTICLE_REVISIONS_SQL),
+    "story_master": (runs.story_master, stories_sql.STORY_MASTER_SQL),
+    "trending_title_terms": (runs.trending_title_terms, stories_sql.TRENDING_TITLE_TERMS_SQL),
+    "stream_lag_by_partition": (runs.stream_lag_by_partition, offsets_sql.STREAM_LAG_BY_PARTITION_SQL),
+    "lost_message_recovery": (runs.lost_message_recovery, offsets_sql.LOST_MESSAGE_RECOVERY_SQL),
+    "publish_run_audit": (runs.publish_run_audit, offsets_sql.PUBLISH_RUN_AUDIT_SQL),
 }
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.001,sf0.01,odd").split(",")
