@@ -11,6 +11,7 @@ time, so nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import deque
@@ -52,7 +53,13 @@ class WordTokens(dict):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        # Special tokens are taken as such where a text spells them exactly; other spellings are plain text.
         self.tokenizer.encode_special_tokens = True
+        found = {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.special = re.compile(b"(" + b"|".join(map(re.escape, sorted(found, key=len, reverse=True))) + b")") if found else None
+        # A space keeps them apart from words.
+        self.special_ids = {b" " + token: array("I", [i]).tobytes() for token, i in found.items()}
+        self.update(self.special_ids)
 
         # Whether an id ends a word; none does in a vocabulary that doesn't mark this.
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or "\n"
@@ -86,14 +93,23 @@ class WordTokens(dict):
         self._encode([w.decode("utf-8", "replace") for w in parts if w not in self])
         self.update((w, self[b] + self[w[len(b):]]) for w, b in zip(fresh, bare) if len(b) < len(w))
 
+    def _runs(self, text: bytes) -> Iterator[list[bytes]]:
+        parts = self.special.split(text) if self.special else [text]
+        for i, part in enumerate(parts):
+            if i % 2:
+                yield [b" " + part]
+            else:
+                yield from word_runs(part)
+
     def ids(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Each text's ids; the texts' words are held together, so pass some megabytes at most."""
-        runs = [list(word_runs(text or b"")) for text in texts]
+        runs = [list(self._runs(text or b"")) for text in texts]
         self.learn([w for words in runs for run in words for w in run])
         for words in runs:
             yield b"".join(map(self.__getitem__, chain.from_iterable(words)))
         if len(self) > KEPT_WORDS:
             self.clear()
+            self.update(self.special_ids)
 
 
 def fill(target: int, lengths: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -132,7 +148,8 @@ class Packer:
 
     def __init__(self, window: int, first_sequence: int):
         self.window, self.sequence = window, first_sequence
-        self.waiting: dict[int, deque] = {}
+        # By length, then by ids, so that copies can be told from other pieces.
+        self.waiting: dict[int, dict[bytes, deque]] = {}
         self.tokens = 0
         self.done: list[tuple] = []
 
@@ -147,13 +164,18 @@ class Packer:
 
     def _wait(self, piece: tuple) -> None:
         length = len(piece[2]) // 4
-        self.waiting.setdefault(length, deque()).append(piece)
+        self.waiting.setdefault(length, {}).setdefault(piece[2], deque()).append(piece)
         self.tokens += length
 
     def _take(self, length: int) -> tuple:
+        """A piece of this length; its copies go behind all others."""
         found = self.waiting[length]
-        piece = found.popleft()
-        if not found:
+        ids = next(iter(found))
+        copies = found.pop(ids)
+        piece = copies.popleft()
+        if copies:
+            found[ids] = copies
+        elif not found:
             del self.waiting[length]
         self.tokens -= length
         return piece
@@ -165,18 +187,27 @@ class Packer:
             offset += len(ids) // 4
         self.sequence += 1
 
+    def _choose(self, available: dict[int, int]) -> tuple[dict[int, int], int]:
+        """How many pieces of each length come closest to a window with the longest one, and what they leave empty."""
+        lengths = sorted(available, reverse=True)
+        longest = lengths[0]
+        counts = [(n, available[n] - (n == longest)) for n in lengths]
+        need: dict[int, int] = {}
+        for length, times in [(longest, 1), *fill(self.window - longest, [x for x in counts if x[1]])]:
+            need[length] = need.get(length, 0) + times
+        return need, self.window - sum(n * times for n, times in need.items())
+
     def pack(self, keep: int) -> None:
-        """Fill windows until at most ``keep`` tokens wait."""
+        """Fill windows until at most ``keep`` tokens wait; copies share one only if nothing else can fill it."""
         while self.tokens > max(keep, self.window - 1):
-            lengths = sorted(self.waiting, reverse=True)
-            longest = lengths[0]
-            counts = [(n, len(self.waiting[n]) - (n == longest)) for n in lengths]
-            chosen = [(longest, 1), *fill(self.window - longest, [x for x in counts if x[1]])]
-            need: dict[int, int] = {}
-            for length, times in chosen:
-                need[length] = need.get(length, 0) + times
-            slack = self.window - sum(n * times for n, times in need.items())
-            for _ in range(1 if slack else min(len(self.waiting[n]) // times for n, times in need.items())):
+            available = {n: len(found) for n, found in self.waiting.items()}
+            need, slack = self._choose(available)
+            if slack:
+                every = {n: sum(map(len, found.values())) for n, found in self.waiting.items()}
+                if not any(n > slack and every[n] > need.get(n, 0) for n in every):
+                    available = every
+                    need, slack = self._choose(every)
+            for _ in range(1 if slack else min(available[n] // times for n, times in need.items())):
                 pieces = [self._take(n) for n, times in need.items() for _ in range(times)]
                 if slack:  # no multiset fits exactly: the start of another document fills the window
                     pieces.append(self._cut(self._take(max(self.waiting)), slack))
