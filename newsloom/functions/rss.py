@@ -53,7 +53,7 @@ def read_feed(xml: str | None) -> dict:
         root = ET.fromstring(xml)
     except (ET.ParseError, ValueError):
         return {"status": UNPARSEABLE, "items": []}
-    items = [{name: _child_text(it, tag) for name, tag in ITEM_FIELDS} for it in root.iterfind(".//item")]
+    items = [{name: _child_text(it, tag) for name, tag in ITEM_FIELDS} for it in root.iter("item")]
     return {"status": OK if items else NO_ITEMS, "items": items}
 
 

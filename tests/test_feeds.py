@@ -5,6 +5,7 @@ import re
 import tempfile
 from datetime import datetime
 
+from newsloom.functions.rss import read_feed
 from newsloom.operators import feeds as fd
 from newsloom.plans import batch as bt
 from newsloom.plans import runs
@@ -90,3 +91,8 @@ def test_stream_publish_whole_tables(spark, data_dir):
     assert len(msgs) == len(chosen) <= 20
     for m in msgs:
         assert UUID4.match(json.loads(bytes(m.value).decode("utf-8"))["id"])
+
+
+def test_items_are_read_at_any_depth():
+    nested = "<item><title>Outer</title><x><item><title>Inner</title></item></x></item>"
+    assert [i["title"] for i in read_feed(nested)["items"]] == ["Outer", "Inner"]
