@@ -57,11 +57,18 @@ DATE_TIME = (
 )
 
 
-def ts_literal(ts: datetime) -> Column:
-    """A ``timestamp_ntz`` literal for a naive datetime, independent of the session zone."""
+def ts_literal(ts: datetime | Column) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime, independent of the session zone; a column stays as it is."""
+    if isinstance(ts, Column):
+        return ts
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def iso_column(ts: datetime | Column) -> Column:
+    """The ISO text of a run time; a column's values must have whole seconds."""
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss") if isinstance(ts, Column) else F.lit(iso_text(ts))
+
+
 def iso_text(ts: datetime) -> str:
     """ISO text of a run time: seconds, plus ``.ffffff`` only when microseconds are non-zero."""
     return ts.isoformat(timespec="microseconds" if ts.microsecond else "seconds")
@@ -97,7 +104,7 @@ def _timestamp_text(groups: Column, fields: Column) -> Column:
     )
 
 
-def parse_pubdate(c: Column, run_ts: datetime) -> Column:
+def parse_pubdate(c: Column, run_ts: datetime | Column) -> Column:
     """Parse date text to ``timestamp_ntz``; NULL when the text is NULL or unparseable.
 
     Accepts a date in any of the usual orders, with a weekday before it and a

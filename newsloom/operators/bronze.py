@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import iso_text
+from newsloom.functions.dates import iso_column
 from newsloom.functions.html import html_clean
 from newsloom.functions.json import is_one_value
 from newsloom.schemas import ARTICLE_KEYS, ARTICLE_OBJECT
@@ -56,10 +56,10 @@ def unprocessed_batches(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return bronze.join(done, "batch_id", "left_anti").select("batch_id", "landed_at")
 
 
-def silver_stamp(rows: DataFrame, run_ts: datetime) -> DataFrame:
+def silver_stamp(rows: DataFrame, run_ts: datetime | Column) -> DataFrame:
     """Add the run's processing time (ISO text, shared by every row) and the layer name."""
     return rows.withColumns(
-        {"processed_at": F.lit(iso_text(run_ts)), "processing_layer": F.lit(SILVER_LAYER)}
+        {"processed_at": iso_column(run_ts), "processing_layer": F.lit(SILVER_LAYER)}
     )
 
 
@@ -68,7 +68,7 @@ def clean_articles(rows: DataFrame) -> DataFrame:
     return rows.withColumn("content", html_clean(F.col("content")))
 
 
-def to_silver(rows: DataFrame, run_ts: datetime) -> DataFrame:
+def to_silver(rows: DataFrame, run_ts: datetime | Column) -> DataFrame:
     """Bronze article rows to Silver rows: clean content, stamp time and layer."""
     return silver_stamp(clean_articles(rows), run_ts).select(
         "batch_id", "pos", *ARTICLE_KEYS, "processed_at", "processing_layer"

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import iso_text
+from newsloom.functions.dates import iso_column
 from newsloom.functions.rss import FAILED, NO_ITEMS, UNPARSEABLE, parse_feed
 from newsloom.functions.text import blank_to_null
 from newsloom.operators.rows import spread_for_python
@@ -56,9 +56,9 @@ def title_or_placeholder():
     return F.coalesce(blank_to_null(F.col("title")), F.lit(UNTITLED))
 
 
-def date_or_run_time(run_ts: datetime):
+def date_or_run_time(run_ts: datetime | Column):
     """The pubDate text unchanged, or the run time in ISO form when it is ''."""
-    return F.coalesce(blank_to_null(F.col("pub_date")), F.lit(iso_text(run_ts)))
+    return F.coalesce(blank_to_null(F.col("pub_date")), iso_column(run_ts))
 
 
 def category_or_general():

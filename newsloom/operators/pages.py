@@ -70,14 +70,17 @@ def pages_for_items(pages: DataFrame, items: DataFrame) -> DataFrame:
 def page_enrich(items: DataFrame, texts: DataFrame) -> DataFrame:
     """Item content: the page text for its exact link when non-empty, else the RSS description."""
     t = texts.select(F.col("url").alias("_url"), "page_text")
-    joined = items.join(t, (items["link"] == t["_url"]) & (items["link"] != ""), "left")
+    linked = items.where(F.col("link") != "").join(t, F.col("link") == F.col("_url"), "left").drop("_url")
+    # Items without a link would all meet in one task of the join, and find nothing there.
+    unlinked = items.where(F.coalesce(F.col("link"), F.lit("")) == "").withColumn("page_text", F.lit(None).cast("string"))
+    joined = linked.unionByName(unlinked)
     from_page = F.col("page_text").isNotNull() & (F.col("page_text") != "")
     return joined.withColumns(
         {
             "content": F.when(from_page, F.col("page_text")).otherwise(F.col("description")),
             "from_page": from_page,
         }
-    ).drop("_url", "page_text")
+    ).drop("page_text")
 
 
 # The host part of an absolute URL: between "scheme://" and the first / ? or #.

@@ -11,8 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from newsloom.functions.dates import ts_literal
 from newsloom.operators import bronze as bz
@@ -43,17 +44,18 @@ def batch_name(mode: str, run_ts: datetime) -> str:
 
 # -- Feeds to Bronze ------------------------------------------------------------
 
-def build_articles(items: DataFrame, pages: DataFrame, run_ts: datetime) -> DataFrame:
+def build_articles(items: DataFrame, pages: DataFrame, run_ts: datetime | Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze article records from feed items and fetched pages.
 
     Callers cut the items first (the first N per document, or one run's
     budget) and pass them materialized; only pages some item links to are
     parsed. Content is the page text for the item's exact link when
-    non-empty, else the item's description with its markup.
+    non-empty, else the item's description with its markup. ``keep`` names
+    further item columns to return.
     """
     enriched = pg.page_enrich(items, pg.page_text(pg.pages_for_items(pages, items)))
     return enriched.select(
-        "fetch_id", "item_pos",
+        "fetch_id", "item_pos", *keep,
         fd.article_id().alias("id"),
         fd.title_or_placeholder().alias("title"),
         fd.author_fallback().alias("author"),
@@ -116,7 +118,8 @@ class BronzeInput:
         return BronzeInput(self.batches.unionByName(other.batches), self.rows.unionByName(other.rows))
 
 
-def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers, run_ts: datetime) -> DataFrame:
+def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers, run_ts: datetime,
+                     stamp: Column | None = None) -> DataFrame:
     """Clean every pending Bronze batch into Silver and record the run in the ledger.
 
     A batch is pending when its name is in neither Silver nor the ledger.
@@ -125,7 +128,7 @@ def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers
     same name. Batches already in Silver are recorded as ``skipped``. The
     ledger is appended only after the Silver write succeeds, then the run's
     totals by status (``silver_runs``). Returns the Silver rows this run
-    wrote.
+    wrote. ``stamp`` may give a processing time by batch instead of ``run_ts``.
     """
     archived = layers.table("bronze_ledger", LEDGER).select("batch_id")
     done = silver_done.select("batch_id").distinct()
@@ -138,7 +141,7 @@ def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers
         .alias("status"),
     ).checkpoint()
     pending = flagged.where(F.col("status") == "processed")
-    layers.write_silver(bz.to_silver(in_batches(bronze.rows, pending), run_ts))
+    layers.write_silver(bz.to_silver(in_batches(bronze.rows, pending), run_ts if stamp is None else stamp))
     written = in_batches(layers.silver(), pending)
     counts = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
     ledger = flagged.join(counts, "batch_id", "left").select(
@@ -153,7 +156,14 @@ def bronze_to_silver(bronze: BronzeInput, silver_done: DataFrame, layers: Layers
 
 # -- Silver to Gold -------------------------------------------------------------
 
-def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool = False) -> DataFrame:
+QUARANTINE = StructType([
+    StructField("pos", IntegerType()), StructField("id", StringType()), StructField("reasons", ArrayType(StringType())),
+    StructField("rejected_at", TimestampNTZType()), StructField("batch_id", StringType()),
+])
+
+
+def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool = False,
+              as_of: Column | None = None) -> DataFrame:
     """Append to Gold the first valid copy of every id it does not hold; returns the audit.
 
     Writes, besides Gold: the quarantine, the per-batch audit and one row of
@@ -164,8 +174,10 @@ def load_gold(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool
     checkpointed before the append, so the audit and later reads never
     re-evaluate a plan over the Gold that the append changed. A rerun after a
     crash anywhere in between inserts nothing twice: the ids are in Gold.
+    ``as_of`` may give each row the time from which dates like "yesterday"
+    count, instead of ``run_ts``.
     """
-    validated = gd.validate(silver, run_ts)
+    validated = gd.validate(silver, run_ts if as_of is None else as_of)
     # The quarantine, the insert choice and the audit share one validation, kept without the articles' texts.
     checkpoint_root(silver.sparkSession)
     checked = validated.select("batch_id", "pos", "id", "reasons").checkpoint()
@@ -198,8 +210,9 @@ def gold_replay_rebuild(silver: DataFrame, layers: Layers, run_ts: datetime) ->
     return layers.gold()
 
 
-def silver_to_gold_incremental(silver: DataFrame, layers: Layers, run_ts: datetime) -> DataFrame:
-    """Load only Silver batches missing from the load ledger, then record them.
+def load_pending(silver: DataFrame, layers: Layers, run_ts: datetime, strict: bool = False,
+                 as_of: Column | None = None) -> DataFrame:
+    """Load only Silver batches missing from the load ledger, then record them; returns their audit.
 
     Gold is appended before the batches are recorded; a crash in between
     makes the next run re-read those batches, whose ids are then present,
@@ -207,11 +220,16 @@ def silver_to_gold_incremental(silver: DataFrame, layers: Layers, run_ts: dateti
     """
     loaded = layers.table("gold_load_ledger", LEDGER).select("batch_id")
     pending = silver.select("batch_id").distinct().join(loaded, "batch_id", "left_anti")
-    audit = load_gold(in_batches(silver, pending), layers, run_ts)
+    audit = load_gold(in_batches(silver, pending), layers, run_ts, strict, as_of)
     layers.append("gold_load_ledger", ledger_rows(audit.select(
         "batch_id", F.lit("loaded").alias("status"), F.col("processed").alias("rows"),
         ts_literal(run_ts).alias("archived_at"),
     )))
+    return audit
+
+
+def silver_to_gold_incremental(silver: DataFrame, layers: Layers, run_ts: datetime) -> DataFrame:
+    load_pending(silver, layers, run_ts)
     return layers.gold()
 
 
@@ -259,8 +277,9 @@ def daily_batch_run(fetches: DataFrame, pages: DataFrame, bronze_files: DataFram
     """The daily batch in order; any stage's exception stops the run before the next stage.
 
     Feeds land a new Bronze batch; every pending Bronze batch (landed files
-    and this deployment's batches) is cleaned into Silver; all Silver is
-    loaded into Gold; staging and marts are published; the checks run last.
+    and this deployment's batches) is cleaned into Silver; all Silver
+    that was not loaded before goes into Gold; staging and marts are published;
+    the checks run last.
     With ``strict`` a Silver row failing the Gold constraints stops the run
     at the load, before Gold or any model is written.
     """
@@ -269,13 +288,13 @@ def daily_batch_run(fetches: DataFrame, pages: DataFrame, bronze_files: DataFram
     bronze_to_silver(bronze, silver_given.select("batch_id").unionByName(layers.silver().select("batch_id")),
                      layers, run_ts)
     all_silver = silver_given.unionByName(layers.silver())
-    load_gold(all_silver, layers, run_ts, strict=strict)
+    load_pending(all_silver, layers, run_ts, strict)
     published = materialize_models(layers.gold(), layers)
     return run_quality(published, registry, layers, fail_on_check)
 
 
 __all__ = [
     "BronzeInput", "QuarantineError", "QualityCheckError", "batch_name", "build_articles", "bronze_to_silver",
-    "daily_batch_run", "feeds_to_bronze", "gold_replay_rebuild", "load_gold", "materialize_models",
+    "daily_batch_run", "feeds_to_bronze", "gold_replay_rebuild", "load_gold", "load_pending", "materialize_models",
     "model_row_counts", "run_quality", "silver_to_gold", "silver_to_gold_incremental",
 ]

@@ -21,6 +21,7 @@ from newsloom.functions.html import html_clean as clean_html
 from newsloom.operators import bronze as bz
 from newsloom.operators import cards as cd
 from newsloom.operators import clusters as cl
+from newsloom.operators import delivery as dl
 from newsloom.operators import feeds as fd
 from newsloom.operators import gold as gd
 from newsloom.operators import marts as mt
@@ -30,6 +31,7 @@ from newsloom.operators import quality as qa
 from newsloom.operators import reports as rp
 from newsloom.operators import staging as st
 from newsloom.operators import stories as sr
+from newsloom.plans import backfill as bf
 from newsloom.plans import batch as bt
 from newsloom.operators.rows import spread_for_python
 from newsloom.plans.storage import Layers
@@ -297,6 +299,13 @@ def bronze_archive(spark, base, run_ts: datetime | None = None, root: str | None
     return layers.table("bronze_ledger")
 
 
+def undelivered_articles(spark, base, run_ts: datetime | None = None):
+    """Every article that entered the topic, Bronze or Silver but never reached Gold, with where it stopped and why."""
+    return dl.undelivered_articles(
+        dc.stream_decode(_t(spark, base, "stream_messages")), bz.json_batch_scan(_t(spark, base, "bronze_batches")),
+        _t(spark, base, "silver_articles"), _gold(spark, base), default_run_ts(run_ts))
+
+
 def union_ingest(spark, base):
     return bz.union_ingest(
         bz.json_batch_scan(_t(spark, base, "bronze_batches")), dc.stream_decode(_t(spark, base, "stream_messages"))
@@ -378,6 +387,12 @@ def feeds_to_bronze(spark, base, run_ts: datetime | None = None, root: str | Non
     )
 
 
+def feed_backfill(spark, base, root: str | None = None):
+    """Replay the kept feed documents as one daily batch per day; per day, what it brought into Bronze and Gold."""
+    layers = Layers(spark, root or new_work_dir(spark, "backfill"))
+    return bf.feed_backfill(_t(spark, base, "feed_fetches"), _t(spark, base, "article_pages"), layers)
+
+
 def daily_batch_run(spark, base, run_ts: datetime | None = None, root: str | None = None,
                     fail_on_check: bool = False):
     layers = _layers(spark, base, "daily-batch", root)

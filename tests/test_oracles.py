@@ -5,7 +5,7 @@ import os
 import pytest
 
 from newsloom.operators import cards_sql, gold_sql, marts_sql, quality_sql, reports_sql, staging_sql
-from newsloom.operators import bronze_sql, offsets_sql, pages_sql, stories_sql
+from newsloom.operators import bronze_sql, delivery_sql, offsets_sql, pages_sql, stories_sql
 from newsloom.plans import runs
 from newsloom.streaming import decode_sql
 from tests.compare import assert_same
@@ -63,6 +63,7 @@ CASES = {
     "stream_lag_by_partition": (runs.stream_lag_by_partition, offsets_sql.STREAM_LAG_BY_PARTITION_SQL),
     "lost_message_recovery": (runs.lost_message_recovery, offsets_sql.LOST_MESSAGE_RECOVERY_SQL),
     "publish_run_audit": (runs.publish_run_audit, offsets_sql.PUBLISH_RUN_AUDIT_SQL),
+    "undelivered_articles": (runs.undelivered_articles, delivery_sql.UNDELIVERED_ARTICLES_SQL),
 }
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.001,sf0.01,odd").split(",")
