@@ -9,8 +9,7 @@ its own earlier output instead of duplicating it.
 
 Running results (per-source counts, first message per story or id) keep
 their state in the streaming state store with no watermark, so keys never
-expire; each micro-batch appends its changed keys to a changelog table, and
-the result is the latest entry per key, compacted into snapshots.
+expire, and are read from there.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from newsloom.functions.dates import parse_pubdate
 from newsloom.operators import bronze as bz
 from newsloom.operators import gold as gd
 from newsloom.operators.offsets import lost_messages
-from newsloom.operators.rows import dense_positions, last_per_key
+from newsloom.operators.rows import dense_positions
 from newsloom.plans.batch import batch_name
 from newsloom.plans.storage import Layers
 from newsloom.schemas import ARTICLE_KEYS
@@ -59,11 +58,10 @@ def read_epochs(spark: SparkSession, base: str, schema: StructType, fmt: str = "
     return spark.read.schema(full).format(fmt).load(base)
 
 
-def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
-                  output_mode: str = "append") -> None:
+def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
     """Drain everything available through ``handler`` and stop."""
     q = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(handler)
@@ -167,40 +165,20 @@ def recover_lost_messages(messages: DataFrame, runs: DataFrame, layers: Layers,
 
 # -- Stateful: running counts and first-seen -----------------------------------
 
-def _changelog(stream: DataFrame, layers: Layers, name: str, keys: list[str]) -> DataFrame:
-    """Run a stateful aggregation in update mode and return its current result.
+def running_totals(stream: DataFrame, layers: Layers, name: str) -> DataFrame:
+    """Bring a stateful aggregation up to date and read its groups: their keys and the state of their aggregates.
 
-    Each epoch appends its changed keys to a changelog; the current result is
-    the latest entry per key. Reads are kept proportional to the result, not
-    the history: the result is compacted into a snapshot named by the last
-    epoch it covers, and later reads merge only newer epochs into it.
+    The totals live in the stream's state store alone, so a run writes only
+    what has changed.
     """
-    out = layers.path(name)
+    checkpoint = layers.path(f"_checkpoints/{name}")
+    stream.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
+    return layers.spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, out, epoch)
-
-    run_available(stream, layers.path(f"_checkpoints/{name}"), handle, output_mode="update")
-    return compact_changelog(layers.spark, out, stream.schema, keys)
-
-
-def compact_changelog(spark: SparkSession, log_path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The latest entry per key: the newest snapshot merged with the epochs after it."""
-    log = read_epochs(spark, log_path, schema)
-    snap_path = f"{log_path}_snapshot"
-    snaps = read_epochs(spark, snap_path, schema, part="upto")
-    # A snapshot counts once its record exists; one that was cut short has none and is written again.
-    records = f"{log_path}_snapshot_records"
-    upto = read_epochs(spark, records, StructType([StructField("upto", LongType())])).agg(F.max("upto")).first()[0]
-    base = snaps.where(F.col("upto") == F.lit(upto)).drop("upto") if upto is not None else snaps.drop("upto")
-    newer = log.where(F.col("epoch") > F.lit(-1 if upto is None else upto))
-    last = newer.agg(F.max("epoch")).first()[0]
-    if last is None:
-        return base
-    merged = last_per_key(base.withColumn("epoch", F.lit(-1).cast("long")).unionByName(newer), keys, [F.col("epoch")])
-    merged.drop("epoch").write.mode("overwrite").parquet(f"{snap_path}/upto={last}")
-    write_epoch(spark.range(1).select(F.lit(last).cast("long").alias("upto")), records, last)
-    return spark.read.schema(schema).parquet(f"{snap_path}/upto={last}")
+
+# What ``min_by`` keeps of the first message, as the state names it.
+FIRST = "valueWithExtremumOrdering"
 
 
 def _arrival_order():
@@ -215,11 +193,10 @@ def stream_source_counts(messages: DataFrame, layers: Layers) -> DataFrame:
     per_id = dc.stream_decode(messages).groupBy("key_text", "id").agg(
         F.count(F.lit(1)).alias("messages"), F.max("timestamp").alias("last_message_at")
     )
-    latest = _changelog(per_id, layers, "source_id_counts", ["key_text", "id"])
-    return latest.groupBy("key_text").agg(
-        F.sum("messages").cast("long").alias("messages"),
+    return running_totals(per_id, layers, "source_id_counts").groupBy("key_text").agg(
+        F.sum("count").cast("long").alias("messages"),
         F.count("id").alias("articles"),
-        F.max("last_message_at").alias("last_message_at"),
+        F.max("max").alias("last_message_at"),
     )
 
 
@@ -229,10 +206,9 @@ def first_message_per_id(messages: DataFrame, layers: Layers) -> DataFrame:
         dc.stream_decode(messages)
         .where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.min_by(F.struct("date", "source"), _arrival_order()).alias("f"))
-        .select("id", F.col("f.date").alias("date"), F.col("f.source").alias("source"))
+        .agg(F.min_by(F.struct("date", "source"), _arrival_order()))
     )
-    return _changelog(firsts, layers, "first_per_id", ["id"])
+    return running_totals(firsts, layers, "first_per_id").select("id", f"{FIRST}.*")
 
 
 def stream_daily_volume(messages: DataFrame, layers: Layers, run_ts: datetime) -> DataFrame:
@@ -253,12 +229,11 @@ def stream_rescrape_dedup(messages: DataFrame, layers: Layers) -> DataFrame:
         .where(F.col("url").isNotNull() & (F.col("url") != ""))
         .groupBy("source", "url")
         .agg(
-            F.min_by(F.struct("id", "timestamp"), _arrival_order()).alias("f"),
-            F.count(F.lit(1)).alias("copies"),
+            F.min_by(F.struct("id", "timestamp"), _arrival_order()), F.count(F.lit(1)),
         )
-        .select("source", "url", F.col("f.id").alias("id"), F.col("f.timestamp").alias("first_seen"), "copies")
     )
-    return _changelog(per_story, layers, "story_firsts", ["source", "url"])
+    return running_totals(per_story, layers, "story_firsts").select(
+        "source", "url", f"{FIRST}.id", F.col(f"{FIRST}.timestamp").alias("first_seen"), F.col("count").alias("copies"))
 
 
 # -- Hourly run: topic to Gold --------------------------------------------------

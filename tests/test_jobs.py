@@ -287,7 +287,10 @@ def test_stream_state_across_micro_batches_matches_reference(spark, data_dir):
     assert_same(sj.stream_rescrape_dedup(stream, layers), base, decode_sql.STREAM_RESCRAPE_DEDUP_SQL)
     stream = read_stream_table(spark, src, "stream_messages", max_files_per_trigger=1)
     assert_same(sj.stream_source_counts(stream, layers), base, decode_sql.STREAM_SOURCE_COUNTS_SQL)
-    assert layers.table("story_firsts").select("epoch").distinct().count() == 3
+    batches = spark.read.format("state-metadata").load(layers.path("_checkpoints/story_firsts")).first()
+    assert batches.maxBatchId == 2
+    # The state is all that is kept.
+    assert not layers.exists("story_firsts")
 
 
 def test_run_totals_are_recorded(spark, data_dir):
