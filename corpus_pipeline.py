@@ -12,16 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import language_id, mixing, packing, quality, simhash
+from newsloom.llm import mixing, packing, quality, simhash
 from newsloom.llm.queries import TOKENIZER, learned_languages, learned_quality
 from newsloom.session import new_work_dir
 from newsloom.sources.tables import table_path
 
+# Of labelled documents, all but a few of some words score above 0.5; random letters and other languages stay below 0.2.
+KNOWN_LANGUAGE = 0.25
+
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those that are null, empty or have no letter."""
-    found = learned_languages(spark, docs)("text")
-    return docs.where(found["lang"] != language_id.UNDETERMINED)
+    """Drop documents in none of the learned languages, gibberish among them, and those without a letter."""
+    return docs.where(learned_languages(spark, docs)("text")["score"] >= KNOWN_LANGUAGE)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
