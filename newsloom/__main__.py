@@ -7,7 +7,8 @@ JOB is a function of ``newsloom.plans.runs`` (``daily_batch_run``,
 ``mart_articles_by_source``, ...); BASE holds the input tables as
 ``<BASE>/<name>.parquet``. ``--root`` names the folder that keeps the layers,
 ledgers and stream offsets between runs. With ``--fail-on-check`` a failing
-data-quality check ends the command with an error. The result is written as Parquet to ``--out`` or
+data-quality check ends the command with an error, and so does a failed
+stage of ``strict_daily_run``. The result is written as Parquet to ``--out`` or
 its first rows are printed; ``--explain`` prints the result's formatted
 physical plan instead (jobs that write layers still perform their writes).
 """
@@ -61,6 +62,9 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=60)
+    # Jobs that report on their stages leave it to the caller to fail.
+    if "status" in result.columns and result.where("status = 'failed'").count():
+        raise SystemExit(f"{args.job}: a stage failed")
 
 
 if __name__ == "__main__":

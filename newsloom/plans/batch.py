@@ -8,12 +8,14 @@ ledgers are written after the data they describe.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from newsloom.functions.dates import ts_literal
 from newsloom.operators import bronze as bz
@@ -266,35 +268,94 @@ def run_quality(published: dict[str, DataFrame], registry: DataFrame, layers: La
     """Run the declared checks on the published models; the report is written, marts stay published."""
     layers.overwrite("quality_report", quality_suite(published, registry.select("source")))
     report = layers.table("quality_report")
-    if fail_on_check and report.where(~F.col("passed")).limit(1).count() > 0:
-        raise QualityCheckError("data-quality checks failed; see the quality_report table")
+    if fail_on_check:
+        _raise_on_failed_checks(report)
     return report
 
 
+def _raise_on_failed_checks(report: DataFrame) -> None:
+    if report.where(~F.col("passed")).limit(1).count() > 0:
+        raise QualityCheckError("data-quality checks failed; see the quality_report table")
+
+
+def daily_stages(fetches: DataFrame, pages: DataFrame, bronze_files: DataFrame, silver_given: DataFrame,
+                 registry: DataFrame, layers: Layers, run_ts: datetime, strict: bool = False,
+                 ) -> dict[str, Callable[[], DataFrame]]:
+    """The stages of the daily batch by name, in order; each reads what those before it have written.
+
+    Feeds land a new Bronze batch; every pending Bronze batch (landed files
+    and this deployment's batches) is cleaned into Silver; all Silver that was
+    not loaded before goes into Gold; staging and marts are published; the
+    checks run last. They return the landed rows, the Silver rows, the load's
+    audit, staging and the report of the checks.
+    """
+    def clean() -> DataFrame:
+        bronze = BronzeInput.from_files(bronze_files).union(BronzeInput.from_layers(layers))
+        done = silver_given.select("batch_id").unionByName(layers.silver().select("batch_id"))
+        return bronze_to_silver(bronze, done, layers, run_ts)
+
+    def check() -> DataFrame:
+        return run_quality({model: layers.table(f"models/{model}") for model in MODEL_ORDER}, registry, layers)
+
+    return {
+        "feeds_to_bronze": lambda: feeds_to_bronze(fetches, pages, layers, run_ts),
+        "bronze_to_silver": clean,
+        "silver_to_gold": lambda: load_pending(silver_given.unionByName(layers.silver()), layers, run_ts, strict),
+        "materialize_models": lambda: materialize_models(layers.gold(), layers)["stg_articles"],
+        "quality_suite": check,
+    }
+
+
 def daily_batch_run(fetches: DataFrame, pages: DataFrame, bronze_files: DataFrame, silver_given: DataFrame,
                     registry: DataFrame, layers: Layers, run_ts: datetime, fail_on_check: bool = False,
                     strict: bool = False) -> DataFrame:
     """The daily batch in order; any stage's exception stops the run before the next stage.
 
-    Feeds land a new Bronze batch; every pending Bronze batch (landed files
-    and this deployment's batches) is cleaned into Silver; all Silver
-    that was not loaded before goes into Gold; staging and marts are published;
-    the checks run last.
     With ``strict`` a Silver row failing the Gold constraints stops the run
     at the load, before Gold or any model is written.
     """
-    feeds_to_bronze(fetches, pages, layers, run_ts)
-    bronze = BronzeInput.from_files(bronze_files).union(BronzeInput.from_layers(layers))
-    bronze_to_silver(bronze, silver_given.select("batch_id").unionByName(layers.silver().select("batch_id")),
-                     layers, run_ts)
-    all_silver = silver_given.unionByName(layers.silver())
-    load_pending(all_silver, layers, run_ts, strict)
-    published = materialize_models(layers.gold(), layers)
-    return run_quality(published, registry, layers, fail_on_check)
+    for stage in daily_stages(fetches, pages, bronze_files, silver_given, registry, layers, run_ts, strict).values():
+        report = stage()
+    if fail_on_check:
+        _raise_on_failed_checks(report)
+    return report
+
+
+STAGE_REPORT = StructType([
+    StructField("stage_no", IntegerType()), StructField("stage", StringType()), StructField("status", StringType()),
+    StructField("rows", LongType()),
+])
+
+
+def run_stages(stages: dict[str, Callable[[], DataFrame]], layers: Layers) -> DataFrame:
+    """Run the daily stages and report how each ended: ``succeeded``, ``failed``, or ``not_run`` after a failure.
+
+    ``rows`` counts what a stage wrote; for the load, the inserted rows; for the
+    checks, those with failures, of which one fails the stage. The report is
+    also kept as ``stage_report``, and the cause of a failure is logged.
+    """
+    counts = {
+        "silver_to_gold": lambda audit: audit.agg(F.sum("inserted")).first()[0] or 0,
+        "quality_suite": lambda report: report.where(~F.col("passed")).count(),
+    }
+    rows, failed = [], False
+    for number, (name, stage) in enumerate(stages.items(), 1):
+        status, n = "not_run", None
+        if not failed:
+            try:
+                n = counts.get(name, DataFrame.count)(stage())
+                failed = name == "quality_suite" and n > 0
+            except Exception:
+                logging.getLogger(__name__).exception("stage %s failed", name)
+                failed = True
+            status = "failed" if failed else "succeeded"
+        rows.append((number, name, status, n))
+    layers.overwrite("stage_report", layers.spark.createDataFrame(rows, STAGE_REPORT).coalesce(1))
+    return layers.table("stage_report")
 
 
 __all__ = [
     "BronzeInput", "QuarantineError", "QualityCheckError", "batch_name", "build_articles", "bronze_to_silver",
-    "daily_batch_run", "feeds_to_bronze", "gold_replay_rebuild", "load_gold", "load_pending", "materialize_models",
-    "model_row_counts", "run_quality", "silver_to_gold", "silver_to_gold_incremental",
+    "daily_batch_run", "daily_stages", "feeds_to_bronze", "gold_replay_rebuild", "load_gold", "load_pending", "materialize_models",
+    "model_row_counts", "run_quality", "run_stages", "silver_to_gold", "silver_to_gold_incremental",
 ]

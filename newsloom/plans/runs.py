@@ -403,6 +403,13 @@ def daily_batch_run(spark, base, run_ts: datetime | None = None, root: str | Non
     )
 
 
+def strict_daily_run(spark, base, run_ts: datetime = RECOVERY_TS, root: str | None = None):
+    """The daily batch with failing checks as a failure; per stage, how it ended and what it wrote."""
+    layers = _layers(spark, base, "strict-daily", root)
+    names = ("feed_fetches", "article_pages", "bronze_batches", "silver_articles", "feed_registry")
+    return bt.run_stages(bt.daily_stages(*[_t(spark, base, name) for name in names], layers, run_ts), layers)
+
+
 # -- Streaming ------------------------------------------------------------------------
 
 def _messages(spark, base):

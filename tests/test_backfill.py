@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.__main__ import main
 from newsloom.operators import clusters
 from newsloom.operators import pages as pg
 from newsloom.plans import backfill as bf
@@ -61,6 +62,28 @@ def test_a_second_daily_run_validates_only_its_own_batch(spark, data_dir):
     assert [r.batch_id for r in audit] == ["batch_20250311_060000"]
 
 
+def test_a_failing_stage_fails_the_command_and_stops_the_rest(spark, data_dir, monkeypatch):
+    base, root = f"{data_dir}/sf0.01", tempfile.mkdtemp(prefix="strict-")
+    with pytest.raises(SystemExit, match="a stage failed"):
+        main(["strict_daily_run", base, "--root", root, "--run-ts", "2025-06-01T00:00:00"])
+    layers = Layers(spark, root, [f"{base}/gold_articles.parquet"])
+    report = [tuple(r) for r in layers.table("stage_report").orderBy("stage_no").collect()]
+    # Only the checks fail, and the marts stay published.
+    assert [r[2] for r in report] == ["succeeded"] * 4 + ["failed"]
+    counts = [
+        layers.bronze().count(), layers.silver().count(), layers.gold().count() - spark.read.parquet(layers.gold_seeds[0]).count(),
+        layers.table("models/stg_articles").count(), layers.table("quality_report").where("NOT passed").count()]
+    assert [r[3] for r in report] == counts
+
+    def broken(*_, **__):
+        raise ValueError("broken for the test")
+
+    monkeypatch.setattr(bt, "bronze_to_silver", broken)
+    report = runs.strict_daily_run(spark, base).orderBy("stage_no").collect()
+    assert [r.status for r in report] == ["succeeded", "failed", "not_run", "not_run", "not_run"]
+    assert [r.rows is None for r in report] == [False, True, True, True, True]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
