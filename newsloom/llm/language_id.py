@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsloom.llm.texts import WordTable, number_texts, sums, sums_of_rows, utf8
+from newsloom.llm.texts import WordTable, number_texts, small_batches, sums, sums_of_rows, utf8
 
 UNDETERMINED = "und"
 GRAM = 4
@@ -159,7 +159,7 @@ def identifier(spark: SparkSession, model: LanguageFilter) -> Callable[[Column],
         model = shared.value
         wrong, n_langs = model.false_share(), len(model.languages)
         table = WordTable(model.hits)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = utf8(batch)
             langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             words, counts = number_texts(table, map(_letters, texts), lower=False)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsloom.llm.texts import KEPT_WORDS, utf8, word_runs
+from newsloom.llm.texts import KEPT_WORDS, small_batches, utf8, word_runs
 
 WINDOW = 4096
 END = 2
@@ -274,7 +274,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END,
             types = [pa.int64()] * 7 + [pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns[:len(names)], types)], names)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             docs = zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")))
             for group in by_size(docs):
                 for (doc_id, _), ids in zip(group, words.ids([text for _, text in group])):

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsloom.llm.texts import WordTable, number_texts, utf8, word_runs
+from newsloom.llm.texts import WordTable, number_texts, small_batches, utf8, word_runs
 
 # A run has at least so many words and so many periods.
 LEAST_WORDS, LEAST_PERIODS = 6, 4
@@ -230,7 +230,7 @@ def _collapse(text: bytes, n_words: int, runs: list[tuple[int, int, int]]) -> by
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nothing = lambda words: np.empty(len(words), np.int8)
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = utf8(batch.column("text"))
         numbers, counts = number_texts(WordTable(nothing), texts, lower=False)
         starts = np.cumsum(counts) - counts

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.texts import WordTable, number_texts, utf8
+from newsloom.llm.texts import WordTable, number_texts, small_batches, utf8
 
 WEIGHTS = 1 << 18
 # Labelled documents to learn from, about; shards that learn in parallel; passes over a shard.
@@ -134,7 +134,7 @@ def scorer(spark: SparkSession, weights: np.ndarray) -> Callable[[Column], Colum
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, table = shared.value, WordTable(_describe)
-        for batch in batches:
+        for batch in small_batches(batches):
             dots = [weights[slots] @ values for slots, values in _documents(utf8(batch), table)]
             yield pa.array(_sigmoid(np.array(dots, np.float64) + weights[-1]))
 

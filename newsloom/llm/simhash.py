@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.texts import utf8, word_runs
+from newsloom.llm.texts import small_batches, utf8, word_runs
 from newsloom.operators.components import components
 from newsloom.session import checkpoint_root
 
@@ -60,7 +60,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """(doc_id, text_hash, fingerprint) per row; the fingerprint is a signed 64-bit integer."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints = np.array([fingerprint(t, shingle) for t in utf8(batch.column("text"))], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(prints.view(np.int64))],

@@ -18,6 +18,9 @@ RUN_BYTES = 1 << 22
 # A worker forgets its words when it holds more than this many between two batches.
 KEPT_WORDS = 400_000
 
+# Texts that are worked on together, however many come in a batch.
+BATCH_TEXTS = 1_000
+
 _SPACE = re.compile(rb"[\x09-\x0D\x20]")
 
 
@@ -26,6 +29,13 @@ def utf8(texts: pa.Array) -> list[bytes | None]:
     return texts.cast(pa.binary()).to_pylist()
 
 
+def small_batches[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch], rows: int = BATCH_TEXTS) -> Iterator[Batch]:
+    """The same rows in batches of at most ``rows``, so that a worker holds few words at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def word_runs(text: bytes, lower: bool = True) -> Iterator[list[bytes]]:
     """The words of a text between ASCII white space, in order, in runs of a few megabytes.
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.llm import conversations, host_rules, periodic_runs
+from newsloom.llm import conversations, host_rules, periodic_runs, quality
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -147,3 +147,18 @@ def test_host_rules(spark):
     shares = {r.host: r.host_share for r in got}
     assert shares["fine"] == pytest.approx(shares[None]) and shares["fine"] < shares["new"] < 0.5 < shares["odd"]
     assert host_rules.judge(frame.limit(0), F.col("source")).count() == 0
+
+
+def test_large_batches_are_scored_in_parts(spark):
+    frame = spark.range(0, 2500, 1, 1).select("id", F.concat(F.lit("word "), F.col("id").cast("string")).alias("text"))
+    examples = frame.withColumn("label", (F.col("id") % 2).cast("int"))
+    score = quality.scorer(spark, quality.learn(examples))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    scores = {}
+    try:
+        for size in ("10000", "100"):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+            scores[size] = [tuple(r) for r in frame.select("id", score("text")).orderBy("id").collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert scores["100"] == scores["10000"] and len(scores["100"]) == 2500
