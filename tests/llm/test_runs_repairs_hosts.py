@@ -22,8 +22,9 @@ def plain_runs(words):
             while end + p < n and words[end] == words[end + p]:
                 end += 1
             length = end + p - i
-            smallest = not any(words[i:i + length - q] == words[i + q:i + length] for q in range(1, p))
-            if length >= max(6, 4 * p) and smallest:
+            if length >= max(6, 4 * p) and not any(
+                words[i:i + length - q] == words[i + q:i + length] for q in range(1, p)
+            ):
                 found.append((i, length, p))
             i = end + 1
     return sorted(found, key=lambda run: (run[0], run[2]))
