@@ -122,3 +122,18 @@ SILVER_REJECT_REASONS_SQL = f"""
 WITH {VALIDATED_SILVER_CTE},
 exploded AS (SELECT batch_id, unnest(reasons) AS reason FROM validated WHERE len(reasons) > 0)
 SELECT reason, count(*) AS rows, count(DISTINCT batch_id) AS batches FROM exploded GROUP BY reason"""
+
+_COMPARED = _GOLD_COLS.split(", ")[1:]
+_CHANGED = ", ".join(
+    f"CASE WHEN NOT bool_or(g.{c} IS NOT DISTINCT FROM n.{c}) THEN '{c}' END" for c in _COMPARED)
+
+GOLD_RELEASE_SQL = f"""
+WITH {VALIDATED_SILVER_CTE},
+compared AS (
+  SELECT g.id, count(*) AS live_rows, count(n.id) > 0 AS kept, list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS columns
+  FROM gold_articles g LEFT JOIN firsts n ON g.id = n.id GROUP BY g.id)
+SELECT id, CASE WHEN kept THEN 'changed' ELSE 'removed' END AS change,
+       CASE WHEN kept THEN columns ELSE [] END AS changed_columns, live_rows
+FROM compared WHERE NOT kept OR len(columns) > 0
+UNION ALL
+SELECT id, 'added', [], 0 FROM firsts WHERE id NOT IN (SELECT id FROM gold_articles)"""

@@ -33,6 +33,7 @@ from newsloom.operators import staging as st
 from newsloom.operators import stories as sr
 from newsloom.plans import backfill as bf
 from newsloom.plans import batch as bt
+from newsloom.plans import recovery as rc
 from newsloom.operators.rows import spread_for_python
 from newsloom.plans.storage import Layers
 from newsloom.session import checkpoint_root, default_run_ts, new_work_dir
@@ -263,6 +264,25 @@ def silver_to_gold_incremental(spark, base, run_ts: datetime | None = None, root
     return bt.silver_to_gold_incremental(_all_silver(spark, base, layers), layers, default_run_ts(run_ts))
 
 
+def gold_release(spark, base, run_ts: datetime = RECOVERY_TS, root: str | None = None):
+    """Put a Gold rebuilt from Silver live at once; per article, what the switch added, removed or changed."""
+    layers = _layers(spark, base, "gold-release", root)
+    return rc.gold_release(_all_silver(spark, base, layers), layers, run_ts)
+
+
+def content_backfill(spark, base, root: str | None = None):
+    """Gold, with texts from pages and feeds for articles that staging drops for lack of one."""
+    layers = _layers(spark, base, "content-backfill", root)
+    return rc.content_backfill(_t(spark, base, "article_pages"), _t(spark, base, "feed_fetches"), layers)
+
+
+def warehouse_rebuild(spark, base, run_ts: datetime = RECOVERY_TS, root: str | None = None):
+    """Gold rebuilt from the topic, the landed files and Silver, with the batch that each article came from."""
+    layers = _layers(spark, base, "warehouse", root)
+    return rc.warehouse_rebuild(
+        _messages(spark, base), _t(spark, base, "bronze_batches"), _t(spark, base, "silver_articles"), layers, run_ts)
+
+
 # -- Bronze and Silver --------------------------------------------------------------
 
 def json_batch_scan(spark, base):

@@ -97,27 +97,33 @@ class Layers:
         newest = self.table("gold_versions", GOLD_VERSIONS).agg(F.max_by("folder", "version")).first()
         return newest[0]
 
-    def gold(self) -> DataFrame:
-        folder = self._gold_folder()
+    def gold(self, *more: StructField) -> DataFrame:
+        """Live Gold; ``more`` names columns that a rebuild kept beside Gold's own (null in rows without them)."""
+        folder, reader = self._gold_folder(), self.spark.read.schema(StructType([*GOLD, *more]))
         if folder:
-            return self.spark.read.schema(GOLD).parquet(self.path(folder))
+            return reader.parquet(self.path(folder))
         self._ensure("gold", GOLD, "parquet")
-        return self.spark.read.schema(GOLD).parquet(*self.gold_seeds, self.path("gold"))
+        return reader.parquet(*self.gold_seeds, self.path("gold"))
 
     def append_gold(self, rows: DataFrame) -> None:
         rows.select(*GOLD.fieldNames()).write.mode("append").parquet(self.path(self._gold_folder() or "gold"))
 
-    def overwrite_gold(self, rows: DataFrame) -> None:
-        """Replace Gold, seeds included, with ``rows``, which may read Gold.
-
-        A stop before the record is written leaves the old Gold live.
-        """
+    def stage_gold(self, rows: DataFrame, *more: str) -> str:
+        """Write ``rows``, which may read Gold, as a Gold that is not live yet; returns its folder's name."""
         folder = f"gold_{uuid.uuid4().hex}"
-        rows.select(*GOLD.fieldNames()).write.parquet(self.path(folder))
+        rows.select(*GOLD.fieldNames(), *more).write.parquet(self.path(folder))
+        return folder
+
+    def switch_gold(self, folder: str) -> None:
+        """Let a staged Gold replace the live one, seeds included, with one small record."""
         last = self.table("gold_versions", GOLD_VERSIONS).agg(F.max("version")).first()[0]
         record = self.spark.createDataFrame([((last or 0) + 1, folder)], GOLD_VERSIONS)
         self.append("gold_versions", record.coalesce(1))
 
+    def overwrite_gold(self, rows: DataFrame, *more: str) -> None:
+        """Replace Gold with ``rows``; a stop before the switch leaves the old Gold live."""
+        self.switch_gold(self.stage_gold(rows, *more))
+
     # -- Tables ---------------------------------------------------------------
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))

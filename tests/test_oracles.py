@@ -43,6 +43,7 @@ CASES = {
     "silver_to_gold": (runs.silver_to_gold, gold_sql.SILVER_TO_GOLD_SQL),
     "silver_to_gold_incremental": (runs.silver_to_gold_incremental, gold_sql.SILVER_TO_GOLD_SQL),
     "gold_replay_rebuild": (runs.gold_replay_rebuild, gold_sql.GOLD_REPLAY_REBUILD_SQL),
+    "gold_release": (runs.gold_release, gold_sql.GOLD_RELEASE_SQL),
     "json_batch_scan": (runs.json_batch_scan, bronze_sql.JSON_BATCH_SCAN_SQL),
     "unprocessed_batches": (runs.unprocessed_batches, bronze_sql.UNPROCESSED_BATCHES_SQL),
     "stream_decode": (runs.stream_decode, decode_sql.STREAM_DECODE_SQL),
