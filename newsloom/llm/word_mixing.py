@@ -30,7 +30,7 @@ TRUST = np.array([1, 4, 30])
 GATES = (len(TRUST) + 1) ** CONTEXTS
 # Words after which a text's weights are refined, how far, and how many bits the first refinement is damped by.
 PART, STEP, DAMPING = 64, 10.0, 1_000
-PARTS_AT_ONCE = 128
+PARTS_AT_ONCE, PAIRS_AT_ONCE = 128, 100_000
 MIX = np.uint32(0x9E3779B1)
 OTHER = 0
 
@@ -79,6 +79,30 @@ class WordCode:
             expected[starts[at] + depth] = np.log((last - middle) / (middle - first))
         return cls(lengths, starts, nodes, expected)
 
+    def bits(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's number of bits, and where all their bits stand in ``nodes`` and ``expected``."""
+        lengths = self.lengths[symbols]
+        ends = np.cumsum(lengths)
+        return lengths, np.repeat(self.starts[symbols] - ends + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _contexts(symbols: np.ndarray, place: np.ndarray, end: int) -> list[np.ndarray]:
+    """Per context, a hash for each symbol; ``place`` numbers the symbols in their text."""
+    before = np.where(place == 0, end, np.roll(symbols, 1))
+    common = (before != OTHER) & (before <= COMMON)
+    last_common = before[np.maximum.accumulate(np.where(common | (place == 0), np.arange(len(symbols)), 0))]
+    return [(before.astype(np.uint32) * np.uint32(2) + np.uint32(1)) * MIX, (last_common.astype(np.uint32) * np.uint32(2)) * MIX]
+
+
+def _places(n_symbols: np.ndarray) -> np.ndarray:
+    return np.arange(n_symbols.sum()) - np.repeat(np.cumsum(n_symbols) - n_symbols, n_symbols)
+
+
+def _slots(contexts: np.ndarray, lengths: np.ndarray, nodes: np.ndarray, slot_bits: int) -> np.ndarray:
+    """Where the bits of symbols are counted that have these contexts and numbers of bits."""
+    hashed = (np.repeat(contexts, lengths) ^ nodes | np.uint32(1)) * np.uint32(0x85EBCA6B)
+    return (hashed ^ hashed >> np.uint32(15)) * MIX >> np.uint32(32 - slot_bits)
+
 
 def _parts(code: WordCode, symbols: np.ndarray, n_symbols: np.ndarray, slot_bits: int, end: int) -> Iterator[tuple]:
     """All texts' bits, some parts of texts at a time.
@@ -86,42 +110,29 @@ def _parts(code: WordCode, symbols: np.ndarray, n_symbols: np.ndarray, slot_bits
     Yields each part's text and number of bits, the bits, their expected values
     and, per context, their slots.
     """
-    text = np.repeat(np.arange(len(n_symbols)), n_symbols)
-    place = np.arange(len(symbols)) - np.repeat(np.cumsum(n_symbols) - n_symbols, n_symbols)
-    before = np.where(place == 0, end, np.roll(symbols, 1))
-    common = (before != OTHER) & (before <= COMMON)
-    last_common = before[np.maximum.accumulate(np.where(common | (place == 0), np.arange(len(symbols)), 0))]
-    contexts = [(before.astype(np.uint32) * np.uint32(2) + np.uint32(1)) * MIX, (last_common.astype(np.uint32) * np.uint32(2)) * MIX]
+    text, place = np.repeat(np.arange(len(n_symbols)), n_symbols), _places(n_symbols)
+    contexts = _contexts(symbols, place, end)
     starts = np.append(np.flatnonzero(place % PART == 0), len(symbols))
     for first in range(0, len(starts) - 1, PARTS_AT_ONCE):
         cuts = starts[first:first + PARTS_AT_ONCE + 1]
-        own = symbols[cuts[0]:cuts[-1]]
-        lengths = code.lengths[own]
-        ends = np.cumsum(lengths)
-        at = np.repeat(code.starts[own] - ends + lengths, lengths) + np.arange(ends[-1])
-        nodes = code.nodes[at]
-        slots = []
-        for context in contexts:
-            hashed = (np.repeat(context[cuts[0]:cuts[-1]], lengths) ^ nodes | np.uint32(1)) * np.uint32(0x85EBCA6B)
-            slots.append((hashed ^ hashed >> np.uint32(15)) * MIX >> np.uint32(32 - slot_bits))
-        yield text[cuts[:-1]], np.diff(np.append(0, ends)[cuts - cuts[0]]), nodes & np.uint32(1), code.expected[at], slots
+        lengths, at = code.bits(symbols[cuts[0]:cuts[-1]])
+        nodes, ends = code.nodes.take(at), np.cumsum(lengths)
+        slots = [_slots(context[cuts[0]:cuts[-1]], lengths, nodes, slot_bits) for context in contexts]
+        yield text[cuts[:-1]], np.diff(np.append(0, ends)[cuts - cuts[0]]), nodes & np.uint32(1), code.expected.take(at), slots
 
 
 def count_bits(code: WordCode, symbols: np.ndarray, n_symbols: np.ndarray, end: int, counts: np.ndarray) -> None:
-    """Add the texts' bits to ``counts``, by context, slot and bit."""
-    slot_bits, waiting, n_waiting = counts.shape[1].bit_length() - 1, [], 0
-
-    def add() -> None:
-        for k, slots in enumerate(zip(*waiting)):
-            counts[k] += np.bincount(np.concatenate(slots), minlength=counts[k].size).reshape(-1, 2)
-
-    for _, _, bits, _, slots in _parts(code, symbols, n_symbols, slot_bits, end):
-        waiting.append([own * np.uint32(2) + bits for own in slots])
-        n_waiting += len(bits)
-        if n_waiting > 4_000_000:
-            add()
-            waiting, n_waiting = [], 0
-    add()
+    """Add the texts' bits to ``counts``, by context, slot and bit; a symbol repeated in a context is taken apart once."""
+    slot_bits = counts.shape[1].bit_length() - 1
+    for k, context in enumerate(_contexts(symbols, _places(n_symbols), end)):
+        pairs, times = np.unique(context.astype(np.uint64) << np.uint64(32) | symbols.astype(np.uint64), return_counts=True)
+        for first in range(0, len(pairs), PAIRS_AT_ONCE):
+            own = pairs[first:first + PAIRS_AT_ONCE]
+            lengths, at = code.bits((own & np.uint64(0xFFFFFFFF)).astype(np.int64))
+            nodes = code.nodes.take(at)
+            slots = _slots((own >> np.uint64(32)).astype(np.uint32), lengths, nodes, slot_bits)
+            np.add.at(counts[k].reshape(-1), slots * np.uint32(2) + (nodes & np.uint32(1)),
+                      np.repeat(times[first:first + PAIRS_AT_ONCE], lengths))
 
 
 def _gate(seen: list[np.ndarray]) -> np.ndarray:
@@ -154,19 +165,18 @@ def learn_weights(code: WordCode, symbols: np.ndarray, n_symbols: np.ndarray, en
 
 @dataclass
 class WordModel:
-    """``predictions`` and ``trust`` by context and slot, ``weights`` by gate."""
+    """``predictions`` by context and slot, with the trust in each in its lowest two bits, and ``weights`` by input and gate."""
 
     code: WordCode
     end: int
     predictions: np.ndarray
-    trust: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def of_counts(cls, code: WordCode, end: int, counts: np.ndarray, weights: np.ndarray) -> WordModel:
-        predictions = np.log((counts[:, :, 1] + 0.4) / (counts[:, :, 0] + 0.4)).astype(np.float32)
-        trust = np.searchsorted(TRUST, counts.sum(axis=2), side="right").astype(np.int8)
-        return cls(code, end, predictions, trust, weights.astype(np.float32))
+        predictions = np.log((counts[:, :, 1] + 0.4) / (counts[:, :, 0] + 0.4)).astype(np.float32).view(np.uint32)
+        trust = np.searchsorted(TRUST, counts.sum(axis=2), side="right").astype(np.uint32)
+        return cls(code, end, predictions & ~np.uint32(3) | trust, np.ascontiguousarray(weights.T, np.float32))
 
     def log10(self, symbols: np.ndarray, n_symbols: np.ndarray) -> np.ndarray:
         """The log10 probability of each text's symbols, of which every text has one or more."""
@@ -177,12 +187,14 @@ class WordModel:
         slope, known = np.zeros((len(n_symbols), CONTEXTS + 1)), np.zeros(len(n_symbols))
         slot_bits = self.predictions.shape[1].bit_length() - 1
         for texts, n_bits, bits, expected, slots in _parts(self.code, symbols, n_symbols, slot_bits, self.end):
-            gate = np.zeros(len(bits), np.int8)
-            for k in range(CONTEXTS):
-                gate = gate * np.int8(len(TRUST) + 1) + self.trust[k].take(slots[k])
-            inputs = [expected, *[self.predictions[k].take(slots[k]) for k in range(CONTEXTS)]]
-            mixed = sum(values * self.weights[:, k].take(gate) for k, values in enumerate(inputs))
-            missed = bits.astype(np.float32) - 1 / (1 + np.exp(-mixed))
+            found, gate = [self.predictions[k].take(slots[k]) for k in range(CONTEXTS)], np.uint32(0)
+            for own in found:
+                gate = gate * np.uint32(len(TRUST) + 1) + (own & np.uint32(3))
+            gate = gate.astype(np.intp)
+            inputs = [expected, *[own.view(np.float32) for own in found]]
+            mixed = sum(values * self.weights[k].take(gate) for k, values in enumerate(inputs))
+            bits = bits.astype(np.float32)
+            missed = bits - 1 / (1 + np.exp(-mixed))
             errors = np.stack([sums(missed * values, n_bits) for values in inputs], axis=1).astype(float)
             # Sums over the earlier parts of the same text, here and in what came before.
             first = np.searchsorted(texts, texts)
@@ -193,6 +205,6 @@ class WordModel:
                 mixed += values * np.repeat(refined[:, k], n_bits)
             np.add.at(slope, texts, errors)
             np.add.at(known, texts, n_bits)
-            wrong = np.exp(np.clip(np.where(bits, -mixed, mixed), -20, 20))
-            np.add.at(out, texts, -sums(np.log1p(wrong), n_bits) / np.log(10))
+            wrong = np.exp(np.clip(mixed * (1 - 2 * bits), -20, 20))
+            np.add.at(out, texts, -sums(np.log(1 + wrong), n_bits) / np.log(10))
         return out
