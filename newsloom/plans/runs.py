@@ -498,9 +498,12 @@ def stream_publish(spark, base, run_ts: datetime | None = None, budget: int = fd
     """
     ts = default_run_ts(run_ts)
     checkpoint_root(spark)
-    parsed = _parsed(spark, base).checkpoint()
-    chosen = fd.run_budget(parsed, _t(spark, base, "feed_registry"), budget, per_feed).select("fetch_id", "item_pos")
-    items = fd.feed_items(parsed).join(chosen, ["fetch_id", "item_pos"], "left_semi").checkpoint()
+    key = ["fetch_id", "item_pos"]
+    chosen = fd.run_budget(_parsed(spark, base), _t(spark, base, "feed_registry"), budget, per_feed).select(*key).checkpoint()
+    # At most ``budget`` rows; only the documents that hold them are parsed with their texts.
+    chosen = F.broadcast(chosen)
+    fetches = _t(spark, base, "feed_fetches").join(chosen, "fetch_id", "left_semi")
+    items = fd.feed_items(fd.parse_fetches(fetches)).join(chosen, key, "left_semi").checkpoint()
     articles = bt.build_articles(items, _t(spark, base, "article_pages"), ts)
     layers = _layers(spark, base, "stream-publish", root)
     layers.overwrite("topic", dc.encode_messages(articles).withColumn("published_at", F.lit(iso_text(ts))))

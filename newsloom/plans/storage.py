@@ -3,6 +3,8 @@
 * Bronze: JSON Lines, partitioned by ``batch_id`` (one batch per run) and
   ``part`` (a stream's micro-batches land as parts of their run's batch). JSON
   Lines splits across tasks, unlike one JSON array per file.
+  The batch that a stream's part belongs to is kept in ``bronze_parts``, so that
+  landing one finds it without listing what has landed before.
 * Silver: Parquet, partitioned by ``batch_id``, written with dynamic partition
   overwrite so a rerun rewrites only its own batches.
 * Gold: Parquet, appended. It may start from existing Gold locations (seeds),
@@ -69,25 +71,32 @@ class Layers:
             .json(self.path("bronze"))
         )
 
-    def bronze(self) -> DataFrame:
+    def bronze(self, batch_id: str | None = None) -> DataFrame:
+        """All landed articles, or those of one batch, of which only its own folder is listed."""
         self._ensure("bronze", BRONZE, "json", "batch_id", "part")
-        return self.spark.read.schema(BRONZE).json(self.path("bronze"))
+        return self._batch("bronze", BRONZE, "json", batch_id)
 
-    def bronze_parts(self) -> set[tuple[str, str]]:
-        """Batch and part of all that has landed, taken from the folder listing without reading a file."""
-        return {re.search("batch_id=([^/]+)/part=([^/]+)", path).groups() for path in self.bronze().inputFiles()}
+    def batch_of_part(self, part: str, batch_id: str) -> str:
+        """The batch that a stream's part belongs to: the one it was given first, or from now on ``batch_id``."""
+        name = f"bronze_parts/{part}"
+        known = self.spark.read.schema("batch_id string").parquet(self.path(name)).first() if self.exists(name) else None
+        if known:
+            return known.batch_id
+        self.overwrite(name, self.spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1))
+        return batch_id
 
     def bronze_names(self) -> DataFrame:
-        names = sorted({batch_id for batch_id, _ in self.bronze_parts()})
+        names = sorted({re.search("batch_id=([^/]+)", path)[1] for path in self.bronze().inputFiles()})
         return self.spark.createDataFrame([(name,) for name in names], "batch_id string")
 
     # -- Silver ---------------------------------------------------------------
     def write_silver(self, rows: DataFrame) -> None:
         self.replace_batches("silver", rows)
 
-    def silver(self) -> DataFrame:
+    def silver(self, batch_id: str | None = None) -> DataFrame:
+        """All Silver articles, or those of one batch, of which only its own folder is listed."""
         self._ensure("silver", SILVER, "parquet", "batch_id")
-        return self.spark.read.schema(SILVER).parquet(self.path("silver")).select(*SILVER.fieldNames())
+        return self._batch("silver", SILVER, "parquet", batch_id).select(*SILVER.fieldNames())
 
     # -- Gold -----------------------------------------------------------------
     def _gold_folder(self) -> str | None:
@@ -155,6 +164,15 @@ class Layers:
             return False
         return True
 
+    def _batch(self, name: str, schema: StructType, fmt: str, batch_id: str | None) -> DataFrame:
+        reader = self.spark.read.schema(schema).format(fmt)
+        if batch_id is None:
+            return reader.load(self.path(name))
+        folder = f"{name}/batch_id={batch_id}"
+        if not self.exists(folder):
+            return self.spark.createDataFrame([], schema)
+        return reader.option("basePath", self.path(name)).load(self.path(folder))
+
     def _ensure(self, name: str, schema: StructType, fmt: str, *partition_by: str) -> None:
         # An empty table is a folder holding no rows, so that readers with a
         # declared schema see zero rows instead of a missing path.

@@ -101,12 +101,10 @@ def land_messages(rows: DataFrame, layers: Layers, consumer: str, epoch: int | s
     A micro-batch replayed after a failure replaces its earlier part, under
     the batch name it had then. Positions go on from the batch's other parts.
     """
-    part, parts = f"{consumer}-{epoch}", layers.bronze_parts()
-    batch_id = next((b for b, p in parts if p == part), batch_id)
-    start = 0
-    if any(b == batch_id and p != part for b, p in parts):
-        others = layers.bronze().where((F.col("batch_id") == batch_id) & (F.col("part") != part))
-        start = others.agg(F.max("pos")).first()[0] + 1
+    part = f"{consumer}-{epoch}"
+    batch_id = layers.batch_of_part(part, batch_id)
+    last = layers.bronze(batch_id).where(F.col("part") != part).agg(F.max("pos")).first()[0]
+    start = 0 if last is None else last + 1
     landed = dense_positions(rows, ["timestamp", "partition", "offset"]).withColumns({
         "pos": F.col("pos") + start, "batch_id": F.lit(batch_id), "part": F.lit(part)})
     layers.land_bronze(landed.select("batch_id", "part", "pos", "partition", "offset", *ARTICLE_KEYS))
@@ -252,10 +250,10 @@ def streaming_hourly_run(messages: DataFrame, layers: Layers, clock: Callable[[]
         tagged = dc.with_reason(batch).persist()
         write_epoch(dc.bad_rows(tagged), layers.path("hourly_quarantine"), epoch)
         batch_id = f"{batch_name('streaming', now)}_{epoch}"
-        landed = F.col("batch_id") == land_messages(dc.decoded_rows(tagged), layers, "hourly", epoch, batch_id)
+        landed = land_messages(dc.decoded_rows(tagged), layers, "hourly", epoch, batch_id)
         tagged.unpersist()
-        layers.write_silver(bz.to_silver(layers.bronze().where(landed), now))
-        stored = layers.silver().where(landed)
+        layers.write_silver(bz.to_silver(layers.bronze(landed), now))
+        stored = layers.silver(landed)
         layers.append_gold(gd.gold_insert_if_absent(gd.validate(stored, now), layers.gold()).checkpoint())
 
     run_available(messages, layers.path("_checkpoints/hourly"), handle)

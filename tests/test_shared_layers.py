@@ -10,7 +10,7 @@ from newsloom.__main__ import main
 from newsloom.plans import batch as bt
 from newsloom.plans import runs
 from newsloom.plans.storage import Layers
-from newsloom.schemas import SILVER
+from newsloom.schemas import ARTICLE_KEYS, SILVER
 from newsloom.sources.tables import read_stream_table
 from newsloom.streaming import jobs as sj
 
@@ -64,6 +64,22 @@ def test_a_replayed_micro_batch_replaces_its_part(spark, data_dir, root):
     assert layers.bronze().count() == 10
 
 
+def test_one_batch_is_read_without_the_others(spark, root):
+    layers = Layers(spark, root)
+    # Articles made up for the test.
+    rows = spark.range(6).selectExpr(
+        "concat('b', id % 2) AS batch_id", "'0' AS part", "CAST(id AS INT) AS pos", "'silver' AS processing_layer",
+        *[f"'x' AS {k}" for k in (*ARTICLE_KEYS, "processed_at")])
+    layers.land_bronze(rows.drop("processing_layer", "processed_at"))
+    layers.write_silver(rows.select(*SILVER.fieldNames()))
+    for read in (layers.bronze, layers.silver):
+        assert sorted(r.pos for r in read("b1").collect()) == [1, 3, 5]
+        assert all("batch_id=b1/" in path for path in read("b1").inputFiles())
+        assert {r.batch_id for r in read("b1").collect()} == {"b1"}
+        assert read("b1").columns == read().columns
+        assert read("b2").count() == 0
+
+
 def test_repeated_loads_keep_one_copy_of_the_quarantine(spark, root):
     # Silver rows made up for the test; two break a constraint.
     rows = [("b1", 0, "x", None), ("b1", 1, "y", "Y"), (None, 0, "z", None)]
