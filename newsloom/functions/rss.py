@@ -10,11 +10,13 @@ exploding, limiting, joining and landing are Spark operators.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
+from newsloom.functions.pieces import in_pieces
 from newsloom.functions.shipping import ship_with_tasks
 from newsloom.schemas import FEED_PARSE
 
@@ -57,9 +59,12 @@ def read_feed(xml: str | None) -> dict:
     return {"status": OK if items else NO_ITEMS, "items": items}
 
 
-@pandas_udf(FEED_PARSE)
-def _read_feeds(xml: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([read_feed(None if pd.isna(x) else x) for x in xml], columns=["status", "items"])
+@arrow_udf(FEED_PARSE)
+def _read_feeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    items = pa.list_(pa.struct([(name, pa.string()) for name, _ in ITEM_FIELDS]))
+    parsed = pa.struct([("status", pa.string()), ("items", items)])
+    for documents in in_pieces(batches):
+        yield pa.array([read_feed(xml) for xml in documents], parsed)
 
 
 # Marked non-deterministic so the optimizer never copies the call into an

@@ -5,7 +5,10 @@ import re
 import tempfile
 from datetime import datetime
 
-from newsloom.functions.rss import read_feed
+import pyarrow as pa
+
+from newsloom.functions.pieces import PIECE
+from newsloom.functions.rss import _read_feeds, read_feed
 from newsloom.operators import feeds as fd
 from newsloom.plans import batch as bt
 from newsloom.plans import runs
@@ -96,3 +99,9 @@ def test_stream_publish_whole_tables(spark, data_dir):
 def test_items_are_read_at_any_depth():
     nested = "<item><title>Outer</title><x><item><title>Inner</title></item></x></item>"
     assert [i["title"] for i in read_feed(nested)["items"]] == ["Outer", "Inner"]
+
+
+def test_a_large_batch_of_feeds_is_parsed_a_few_documents_at_a_time():
+    parsed = list(_read_feeds.func(iter([pa.array([DOC, None] * PIECE), pa.array([], pa.string()), pa.array([DOC])])))
+    assert [len(p) for p in parsed] == [PIECE, PIECE, 1]
+    assert pa.concat_arrays(parsed).to_pylist() == [read_feed(DOC), read_feed(None)] * PIECE + [read_feed(DOC)]
