@@ -13,7 +13,7 @@ what followed such probabilities.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -30,10 +30,11 @@ from newsloom.session import checkpoint_root
 # Contexts of the spelling: so many bytes before the current one.
 ORDERS = (1, 2, 3, 4)
 SLOT_BITS = 19
+OFFSETS = np.arange(len(ORDERS), dtype=np.int32) << SLOT_BITS
 # The most frequent words, whose counts and codes every task holds; other words' counts are joined.
 HEAD_WORDS = 300_000
-# Words on which the spelling's weights and refinement are learned, and the share of texts for the words' weights.
-MIXED_WORDS, MIXED_TEXTS = 30_000, 1 / 16
+# A task learns the spelling's weights and refinement from at least so many words, where there are as many.
+TASK_WORDS = 30_000
 BATCH_WORDS, RATE = 100, 0.3
 STEPS = 33
 LOG10_2 = np.log10(2)
@@ -62,14 +63,6 @@ def _bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return slots.reshape(-1, len(ORDERS)), bits.reshape(-1), lengths * 8
 
 
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
-def _predict(ones: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    return _stretch((ones + 0.4) / (seen + 0.8))
-
-
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
@@ -83,6 +76,43 @@ def _known(seen: np.ndarray) -> np.ndarray:
     return known
 
 
+def _step(mixed: np.ndarray) -> np.ndarray:
+    """Where the refinement of a mixed prediction stands."""
+    return np.rint(np.clip((mixed + 8) * ((STEPS - 1) / 16), 0, STEPS - 1)).astype(np.int64)
+
+
+def first_mixing() -> np.ndarray:
+    """By longest known context: a weight for each context, then the refined probabilities."""
+    first = np.append(np.full(len(ORDERS), 1 / len(ORDERS)), _squash(np.linspace(-8, 8, STEPS)))
+    return np.tile(first, (len(ORDERS) + 1, 1))
+
+
+def learn_mixing(words: list[bytes], pairs: np.ndarray, learned: np.ndarray, total: np.ndarray) -> None:
+    """Adjust ``learned`` to ``words`` that are among those counted; ``total`` counts the bits behind each of its values.
+
+    ``pairs`` has the counts of zeros and ones by context and slot, two float32 in one.
+    """
+    weights, refined = np.split(learned, [len(ORDERS)], axis=1)
+    for start in range(0, len(words), BATCH_WORDS):
+        slots, bits, _ = _bits(words[start:start + BATCH_WORDS])
+        bits, known, unbroken, inputs = bits.astype(np.float32), np.zeros(len(bits), np.intp), True, []
+        for at in np.ascontiguousarray((slots + OFFSETS).T):
+            zeros, ones = np.ascontiguousarray(pairs.take(at).view(np.float32).reshape(-1, 2).T)
+            # A word doesn't help to predict itself.
+            ones, zeros = np.maximum(ones - bits, 0), np.maximum(zeros - (1 - bits), 0)
+            unbroken = unbroken & (ones + zeros > 0)
+            known += unbroken
+            inputs.append(np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4))))
+        mixed = sum(values * weights[:, k].astype(np.float32).take(known) for k, values in enumerate(inputs))
+        missed, n = bits - _squash(mixed), np.bincount(known, minlength=len(learned))
+        for k, values in enumerate(inputs):
+            weights[:, k] += RATE * np.bincount(known, missed * values, len(learned)) / np.maximum(n, 1)
+        place = known * STEPS + _step(mixed)
+        seen, of_ones = (np.bincount(place, w, refined.size).reshape(refined.shape) for w in (None, bits))
+        refined += (of_ones - seen * refined) / (seen + 200)
+        total += np.concatenate([np.tile(n[:, None], len(ORDERS)), seen], axis=1)
+
+
 @dataclass
 class MixingModel:
     """``predictions``: by context and slot, 0 where nothing was seen; ``weights`` and ``refined`` by longest known context."""
@@ -92,43 +122,22 @@ class MixingModel:
     refined: np.ndarray
 
     @classmethod
-    def of_counts(cls, ones: np.ndarray, seen: np.ndarray, words: list[bytes]) -> MixingModel:
-        """Learn from counts of ones and of all bits, by context and slot, and from ``words`` that are among those counted."""
+    def of_counts(cls, counts: np.ndarray, learned: np.ndarray) -> MixingModel:
+        """From counts of zeros and ones, by context and slot, and what ``learn_mixing`` made of ``first_mixing``."""
+        zeros, ones = counts.T.astype(float)
         # The smallest step keeps an even prediction apart from none.
-        predictions = np.where(seen > 0, _predict(ones, seen) + 1e-6, 0).astype(np.float32)
-        weights = np.full((len(ORDERS) + 1, len(ORDERS)), 1 / len(ORDERS), np.float32)
-        refined = np.tile(_squash(np.linspace(-8, 8, STEPS)), (len(ORDERS) + 1, 1)).astype(np.float32)
-        model, columns = cls(predictions.ravel(), weights, refined), np.arange(len(ORDERS))
-        for start in range(0, len(words), BATCH_WORDS):
-            slots, bits, _ = _bits(words[start:start + BATCH_WORDS])
-            # A word doesn't help to predict itself.
-            others = np.maximum(seen[columns, slots] - 1, 0)
-            model._adjust(_predict(np.clip(ones[columns, slots] - bits[:, None], 0, others), others), _known(others), bits)
-        return model
-
-    def _refine(self, mixed: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        step = np.rint(np.clip((mixed + 8) * ((STEPS - 1) / 16), 0, STEPS - 1)).astype(np.int64)
-        return (_squash(mixed) + self.refined[known, step]) / 2, step
-
-    def _adjust(self, inputs: np.ndarray, known: np.ndarray, bits: np.ndarray) -> None:
-        mixed = np.einsum("ij,ij->i", inputs, self.weights[known])
-        missed = bits - _squash(mixed)
-        _, step = self._refine(mixed, known)
-        for k in np.unique(known):
-            at = known == k
-            self.weights[k] += RATE * (missed[at, None] * inputs[at]).mean(axis=0)
-            total = np.bincount(step[at], minlength=STEPS)
-            ones = np.bincount(step[at], bits[at], minlength=STEPS)
-            self.refined[k] += (ones - total * self.refined[k]) / (total + 200)
+        predictions = np.where(zeros + ones > 0, np.log((ones + 0.4) / (zeros + 0.4)) + 1e-6, 0).astype(np.float32)
+        return cls(predictions, *np.split(learned.astype(np.float32), [len(ORDERS)], axis=1))
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of each word with its end."""
-        out, offsets = np.zeros(len(words)), np.arange(len(ORDERS), dtype=np.int32) << SLOT_BITS
+        out = np.zeros(len(words))
         for start in range(0, len(words), 1_000):
             slots, bits, counts = _bits(words[start:start + 1_000])
-            inputs = self.predictions.take(slots + offsets)
+            inputs = self.predictions.take(slots + OFFSETS)
             known = _known(inputs)
-            p, _ = self._refine(np.einsum("ij,ij->i", inputs, self.weights.take(known, axis=0)), known)
+            mixed = np.einsum("ij,ij->i", inputs, self.weights.take(known, axis=0))
+            p = (_squash(mixed) + self.refined[known, _step(mixed)]) / 2
             out[start:start + 1_000] = sums(np.log10(np.clip(np.where(bits, p, 1 - p), 1e-9, 1)), counts)
         return out
 
@@ -184,13 +193,29 @@ def _summed(parts: DataFrame, slots: int) -> np.ndarray:
     return counts.reshape(slots, 2)
 
 
+def _averaged(rows: DataFrame, learn: Callable[[Iterator[pa.RecordBatch]], tuple[np.ndarray, np.ndarray]],
+              first: np.ndarray) -> np.ndarray:
+    """What all tasks learn from their ``rows``, each value weighted by what it was learned from; ``first`` where that is nothing."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, total = learn(batches)
+        columns = np.arange(values.size), (values * total).ravel().astype(float), np.broadcast_to(total, values.shape).ravel()
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["place", "weighted", "total"])
+
+    learned = rows.mapInArrow(of_batches, "place long, weighted double, total double").groupBy("place").agg(
+        F.sum("weighted").alias("weighted"), F.sum("total").alias("total")).where("total > 0")
+    out = first.copy()
+    for row in learned.collect():
+        out.flat[row.place] = row.weighted / row.total
+    return out
+
+
 def learn_spelling(counts: DataFrame, distinct: int) -> MixingModel:
-    """Count the bits behind every context over all distinct words, then fit the mixing on a bounded draw of them."""
+    """Count the bits behind every context over all distinct words, then fit the mixing on all of them."""
     size = len(ORDERS) << SLOT_BITS
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, waiting, n_waiting = np.zeros((size, 2), np.int64), [], 0
-        offsets = np.arange(len(ORDERS), dtype=np.int32) << SLOT_BITS
 
         def add() -> None:
             if waiting:
@@ -201,7 +226,7 @@ def learn_spelling(counts: DataFrame, distinct: int) -> MixingModel:
             words = utf8(batch.column("word"))
             for start in range(0, len(words), 4_000):
                 slots, bits, _ = _bits(words[start:start + 4_000])
-                waiting.append(((slots + offsets) * 2 + bits[:, None]).ravel())
+                waiting.append(((slots + OFFSETS) * 2 + bits[:, None]).ravel())
                 n_waiting += slots.size
                 if n_waiting > 8_000_000:
                     add()
@@ -209,11 +234,19 @@ def learn_spelling(counts: DataFrame, distinct: int) -> MixingModel:
         add()
         yield _slot_rows(counts)
 
-    zeros, ones = _summed(_few_parts(counts.select("word"), distinct).mapInArrow(of_batches, SLOT_COUNTS), size).T.astype(float)
-    place = F.pmod(F.xxhash64("word"), F.lit(1_000_000))
-    drawn = counts.where(place < 1_000_000 * MIXED_WORDS / max(distinct, 1)).select("word").orderBy(F.xxhash64("word"), "word")
-    shape = (len(ORDERS), -1)
-    return MixingModel.of_counts(ones.reshape(shape), (zeros + ones).reshape(shape), drawn.toArrow()["word"].to_pylist())
+    words = counts.select("word")
+    counted = _summed(_few_parts(words, distinct).mapInArrow(of_batches, SLOT_COUNTS), size)
+    shared = counts.sparkSession.sparkContext.broadcast(counted.astype(np.float32))
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        pairs, learned = shared.value.view(np.uint64)[:, 0], first_mixing()
+        total = np.zeros(learned.shape)
+        for batch in batches:
+            learn_mixing(utf8(batch.column("word")), pairs, learned, total)
+        return learned, total
+
+    parts = _few_parts(words, distinct).coalesce(max(1, distinct // TASK_WORDS))
+    return MixingModel.of_counts(counted, _averaged(parts, mix, first_mixing()))
 
 
 class Ranks(dict):
@@ -240,7 +273,7 @@ class Ranks(dict):
 
 
 def learn_words(texts: DataFrame, coder: Broadcast, n_tokens: int) -> wm.WordModel:
-    """Count what follows every context in all ``texts``, then learn the mixing from a share of them.
+    """Count what follows every context in all ``texts``, then learn the mixing from all of them.
 
     ``coder`` holds the frequent words and their code. The tables grow with the
     texts up to a size that every task can hold.
@@ -257,26 +290,18 @@ def learn_words(texts: DataFrame, coder: Broadcast, n_tokens: int) -> wm.WordMod
         yield _slot_rows(counts)
 
     counted = _summed(_few_parts(texts.select("text"), n_tokens).mapInArrow(count, SLOT_COUNTS), shape[0] * shape[1]).reshape(shape)
-    shared = texts.sparkSession.sparkContext.broadcast(counted)
+    shared = texts.sparkSession.sparkContext.broadcast(counted.astype(np.float32))
 
-    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mix(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         words, code = coder.value
         ranks = Ranks(zip(words, range(1, len(words) + 1)))
         weights, total = wm.first_weights(), np.zeros(wm.GATES)
         for batch in small_batches(batches):
             symbols, sizes = ranks.symbols(utf8(batch.column("text")))
             wm.learn_weights(code, symbols, sizes, ranks[b""], shared.value, weights, total)
-        gates, inputs = np.indices(weights.shape)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(gates.ravel()), pa.array(inputs.ravel()), pa.array((weights * total[:, None]).ravel().astype(float)),
-             pa.array(np.repeat(total, weights.shape[1]))], ["gate", "input", "weighted", "total"])
+        return weights, total[:, None]
 
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * MIXED_TEXTS)).select("text")
-    learned = drawn.mapInArrow(mix, "gate long, input long, weighted double, total double").groupBy("gate", "input").agg(
-        F.sum("weighted").alias("weighted"), F.sum("total").alias("total")).where("total > 0")
-    weights = wm.first_weights()
-    for row in learned.collect():
-        weights[row.gate, row.input] = row.weighted / row.total
+    weights = _averaged(_few_parts(texts.select("text"), n_tokens), mix, wm.first_weights())
     words, code = coder.value
     end = words.index(b"") + 1 if b"" in words else wm.OTHER
     return wm.WordModel.of_counts(code, end, counted, weights)

@@ -135,11 +135,8 @@ def count_bits(code: WordCode, symbols: np.ndarray, n_symbols: np.ndarray, end:
                       np.repeat(times[first:first + PAIRS_AT_ONCE], lengths))
 
 
-def _gate(seen: list[np.ndarray]) -> np.ndarray:
-    gate = np.zeros(len(seen[0]), np.int64)
-    for n in seen:
-        gate = gate * (len(TRUST) + 1) + np.searchsorted(TRUST, n, side="right")
-    return gate
+def _trust(seen: np.ndarray) -> np.ndarray:
+    return sum((seen >= least).view(np.uint8) for least in TRUST)
 
 
 def first_weights() -> np.ndarray:
@@ -150,13 +147,19 @@ def learn_weights(code: WordCode, symbols: np.ndarray, n_symbols: np.ndarray, en
                   weights: np.ndarray, total: np.ndarray) -> None:
     """Adjust ``weights`` to texts that are among those counted; ``total`` counts the bits of each gate."""
     slot_bits = counts.shape[1].bit_length() - 1
+    # Both counts of a slot side by side, to be read at once.
+    pairs = counts.astype(np.float32, copy=False).view(np.uint64)[:, :, 0]
     for _, _, bits, expected, slots in _parts(code, symbols, n_symbols, slot_bits, end):
-        # A bit doesn't help to predict itself.
-        ones = [np.maximum(counts[k, slots[k], 1] - bits.astype(np.int64), 0) for k in range(CONTEXTS)]
-        zeros = [np.maximum(counts[k, slots[k], 0] - 1 + bits.astype(np.int64), 0) for k in range(CONTEXTS)]
-        gate = _gate([o + z for o, z in zip(ones, zeros)])
-        inputs = np.stack([expected, *[np.log((o + 0.4) / (z + 0.4)) for o, z in zip(ones, zeros)]])
-        missed = bits - 1 / (1 + np.exp(-np.einsum("kb,bk->b", inputs, weights[gate])))
+        bits, gate, inputs = bits.astype(np.float32), np.uint8(0), [expected]
+        for k in range(CONTEXTS):
+            zeros, ones = pairs[k].take(slots[k]).view(np.float32).reshape(-1, 2).T
+            # A bit doesn't help to predict itself.
+            ones, zeros = np.maximum(ones - bits, 0), np.maximum(zeros - (1 - bits), 0)
+            gate = gate * np.uint8(len(TRUST) + 1) + _trust(ones + zeros)
+            inputs.append(np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4))))
+        gate = gate.astype(np.intp)
+        mixed = sum(values * weights[:, k].take(gate) for k, values in enumerate(inputs))
+        missed = bits - 1 / (1 + np.exp(-mixed))
         n = np.bincount(gate, minlength=GATES)
         total += n
         for k, values in enumerate(inputs):

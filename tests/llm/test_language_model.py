@@ -55,3 +55,10 @@ def test_new_texts_score_better_than_by_counts_and_worse_when_shuffled(spark):
     scores = {r.doc_id: r for r in language_model.score(docs, F.col("doc_id").between(60, 999)).collect()}
     assert sum(scores[i].score for i in range(60)) > sum(scores[i].base_score for i in range(60))
     assert all(scores[1000 + i].score > scores[1001 + i].score for i in range(0, 60, 2))
+
+
+def test_every_text_shapes_the_weights(spark):
+    coder = spark.sparkContext.broadcast(([b"a", b"b", b""], wm.WordCode.of_counts(np.array([1, 100, 100, 1]))))
+    for n in (200, 300, 400):
+        model = language_model.learn_words(spark.createDataFrame([("a b " * n,)], "text string"), coder, 2 * n + 1)
+        assert not np.allclose(model.weights, wm.first_weights().T)

@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import iso_text, parse_pubdate
-from newsloom.functions.html import clean_text, html_clean, read_page
+from newsloom.functions.html import _clean_markup, _read_pages, clean_text, html_clean, read_page
+from newsloom.functions.pieces import PIECE
 from newsloom.functions.rss import read_feed
 from newsloom.plans import runs
 
@@ -128,3 +130,12 @@ def test_feed_items_match_python_rule(spark, data_dir, scale):
     assert got == expected
     head = runs.feed_head(spark, base).collect()
     assert {(r.fetch_id, r.item_pos) for r in head} == {k for k in expected if k[1] < 10}
+
+
+def test_a_large_batch_of_pages_is_parsed_a_few_at_a_time():
+    # A page made up for the test.
+    page = "<p>Hello <b>big</b> world</p>"
+    for parse, expected in ((_read_pages, read_page(page)), (_clean_markup, clean_text(page))):
+        parsed = list(parse.func(iter([pa.array([page] * (2 * PIECE)), pa.array([page])])))
+        assert [len(p) for p in parsed] == [PIECE, PIECE, 1]
+        assert pa.concat_arrays(parsed).to_pylist() == [expected] * (2 * PIECE + 1)
