@@ -13,17 +13,19 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
+from bisect import bisect_left, bisect_right, insort
 from collections import deque
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from newsloom.llm.texts import KEPT_WORDS, small_batches, utf8, word_runs
 
@@ -32,7 +34,8 @@ END = 2
 # Tokens that wait for a window before a partition packs them.
 WAITING = 1 << 21
 # Punctuation that no vocabulary joins to letters before it.
-STOPS = b"""!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
+STOPS = """!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"""
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # Words encoded in one call; bytes of text tokenized together.
 TOGETHER = 1_000
 TEXT_BYTES = 1 << 21
@@ -42,77 +45,123 @@ SCHEMA = (
 )
 
 
-class WordTokens(dict):
-    """The ids of each word, as little-endian unsigned 32-bit integers.
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places in ranges that begin at ``starts``, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def before_stops(words: pa.Array) -> pa.Array:
+    """Each word without the punctuation behind it, then that punctuation; ``words`` are one or more large strings."""
+    bare = pc.binary_length(pc.ascii_rtrim(words, characters=STOPS)).to_numpy()
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
+    cuts = np.append(np.stack([offsets[:-1], offsets[:-1] + bare], axis=1), offsets[-1])
+    return pa.Array.from_buffers(words.type, 2 * len(words), [None, pa.py_buffer(cuts), data])
+
+
+class WordTokens:
+    """Tokenizes texts by their distinct words, each of which is encoded once.
 
     Only for tokenizers that ignore case and white space and split words at
     punctuation, where a text's ids are those of its words in order.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         # Special tokens are taken as such where a text spells them exactly; other spellings are plain text.
         self.tokenizer.encode_special_tokens = True
-        found = {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        added = self.tokenizer.get_added_tokens_decoder()
+        found = {t.content.encode(): i for i, t in added.items() if t.special}
         self.special = re.compile(b"(" + b"|".join(map(re.escape, sorted(found, key=len, reverse=True))) + b")") if found else None
-        # A space keeps them apart from words.
-        self.special_ids = {b" " + token: array("I", [i]).tobytes() for token, i in found.items()}
-        self.update(self.special_ids)
+        # Spaces keep them apart from words.
+        self.special_ids = {b" %b " % token: i for token, i in found.items()}
+        self._forget()
 
         # Whether an id ends a word; none does in a vocabulary that doesn't mark this.
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or "\n"
         ids = range(self.tokenizer.get_vocab_size())
         self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in ids])
 
-    def _encode_each(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.update((w.encode(), array("I", e.ids).tobytes()) for w, e in zip(words, found))
-
-    def _encode(self, words: list[str]) -> None:
+        # Words of the letters a-z go straight to the model if nothing before it would change them.
+        self.letters = self.tokenizer
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if (len(added) == len(found) and (normalizer is None or normalizer.normalize_str(LETTERS) == LETTERS)
+                and (splitter is None or splitter.pre_tokenize_str(LETTERS) == [(LETTERS, (0, len(LETTERS)))])):
+            self.letters = Tokenizer(self.tokenizer.model)
+            self.letters.pre_tokenizer = WhitespaceSplit()
+
+    def _forget(self) -> None:
+        """Know the special tokens only."""
+        self.words = pa.array(self.special_ids, pa.large_binary()).cast(pa.large_string())
+        self.known = np.array([*self.special_ids.values()], "<u4")
+        self.sizes = np.ones(len(self.known), np.int64)
+
+    def _encode_each(self, words: pa.Array) -> Iterator[tuple]:
+        texts = [w.decode("utf-8", "replace") for w in words.cast(pa.large_binary()).to_pylist()]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        yield words, np.array([*map(len, found)], np.int64), np.array([*chain.from_iterable(found)], "<u4")
+
+    def _encode_together(self, words: pa.Array, tokenizer: Tokenizer) -> Iterator[tuple]:
         """Words of letters only are encoded together, which is faster, and told apart by the ids that end a word."""
-        plain = [w for w in words if w.isalpha()]
-        self._encode_each([w for w in words if not w.isalpha()])
-        parts = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
-        found = self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)
-        for part, encoded in zip(parts, found):
-            ids = np.array(encoded.ids, "<u4")
-            cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
-            if len(cuts) != len(part):
-                self._encode_each(part)
-                continue
-            ids = ids.tobytes()
-            self.update((w.encode(), ids[a:b]) for w, a, b in zip(part, [0, *cuts], cuts))
-
-    def learn(self, words: list[bytes]) -> None:
-        """Add the ids of new words; those with punctuation behind them share the bare word's."""
-        fresh = [w for w in set(words) if w not in self]
-        bare = [w.rstrip(STOPS) for w in fresh]
-        parts = {*bare, *(w[len(b):] for w, b in zip(fresh, bare))}
-        self._encode([w.decode("utf-8", "replace") for w in parts if w not in self])
-        self.update((w, self[b] + self[w[len(b):]]) for w, b in zip(fresh, bare) if len(b) < len(w))
+        cuts = [*range(0, len(words), TOGETHER), len(words)]
+        lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words)
+        texts = pc.binary_join(lists, pa.scalar(" ", words.type)).to_pylist()
+        for start, encoded in zip(cuts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            part, ids = words.slice(start, TOGETHER), np.array(encoded.ids, "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(part):
+                yield part, np.diff(ends, prepend=0), ids
+            else:
+                yield from self._encode_each(part)
+
+    def learn(self, words: pa.Array) -> np.ndarray:
+        """Add the ids of new words, each given once; returns their numbers."""
+        plain = pc.ascii_is_alpha(words)
+        others = words.filter(pc.invert(plain))
+        alpha = pa.array([w.decode("utf-8", "replace").isalpha() for w in others.cast(pa.large_binary()).to_pylist()], pa.bool_())
+        parts, sizes, ids = zip(
+            *self._encode_together(words.filter(plain), self.letters),
+            *self._encode_together(others.filter(alpha), self.tokenizer),
+            *self._encode_each(others.filter(pc.invert(alpha))),
+        )
+        first, added = len(self.words), pa.concat_arrays(parts)
+        self.words = pa.concat_arrays([self.words, added])
+        self.sizes, self.known = np.concatenate([self.sizes, *sizes]), np.concatenate([self.known, *ids])
+        return first + pc.index_in(words, value_set=added).to_numpy()
 
     def _runs(self, text: bytes) -> Iterator[list[bytes]]:
         parts = self.special.split(text) if self.special else [text]
         for i, part in enumerate(parts):
             if i % 2:
-                yield [b" " + part]
+                yield [b" %b " % part]
             else:
                 yield from word_runs(part)
 
     def ids(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Each text's ids; the texts' words are held together, so pass some megabytes at most."""
-        runs = [list(self._runs(text or b"")) for text in texts]
-        self.learn([w for words in runs for run in words for w in run])
-        for words in runs:
-            yield b"".join(map(self.__getitem__, chain.from_iterable(words)))
-        if len(self) > KEPT_WORDS:
-            self.clear()
-            self.update(self.special_ids)
-
-
-def fill(target: int, lengths: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        runs = [list(chain.from_iterable(self._runs(text or b""))) for text in texts]
+        # An empty word behind them all, so that there is one.
+        words = pa.array([*chain.from_iterable(runs), b""], pa.large_binary())
+        words = pc.cast(words, options=pc.CastOptions(pa.large_string(), allow_invalid_utf8=True)).dictionary_encode()
+        parts = before_stops(words.dictionary).dictionary_encode()
+        numbers = pc.index_in(parts.dictionary, value_set=self.words).fill_null(-1).to_numpy().copy()
+        if (numbers < 0).any():
+            numbers[numbers < 0] = self.learn(parts.dictionary.filter(pa.array(numbers < 0)))
+        # The ids of the distinct words, then of all words.
+        numbers = numbers[parts.indices.to_numpy()]
+        sizes = self.sizes[numbers]
+        ids = self.known.take(ranges((np.cumsum(self.sizes) - self.sizes)[numbers], sizes))
+        sizes, places = sizes.reshape(-1, 2).sum(axis=1), words.indices.to_numpy()
+        ids = ids.take(ranges((np.cumsum(sizes) - sizes)[places], sizes[places]))
+        ends = np.append(0, np.cumsum(sizes[places]))[np.cumsum([0, *map(len, runs)])]
+        for start, end in pairwise(ends.tolist()):
+            yield ids[start:end].tobytes()
+        if len(self.words) > KEPT_WORDS:
+            self._forget()
+
+
+def fill(target: int, lengths: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The multiset of lengths whose sum comes closest to ``target`` without exceeding it.
 
     ``lengths`` holds (length, how many there are); the result likewise, with
@@ -150,6 +199,8 @@ class Packer:
         self.window, self.sequence = window, first_sequence
         # By length, then by ids, so that copies can be told from other pieces.
         self.waiting: dict[int, dict[bytes, deque]] = {}
+        # The lengths that wait, ascending.
+        self.lengths: list[int] = []
         self.tokens = 0
         self.done: list[tuple] = []
 
@@ -164,7 +215,10 @@ class Packer:
 
     def _wait(self, piece: tuple) -> None:
         length = len(piece[2]) // 4
-        self.waiting.setdefault(length, {}).setdefault(piece[2], deque()).append(piece)
+        if length not in self.waiting:
+            self.waiting[length] = {}
+            insort(self.lengths, length)
+        self.waiting[length].setdefault(piece[2], deque()).append(piece)
         self.tokens += length
 
     def _take(self, length: int) -> tuple:
@@ -177,6 +231,7 @@ class Packer:
             found[ids] = copies
         elif not found:
             del self.waiting[length]
+            del self.lengths[bisect_left(self.lengths, length)]
         self.tokens -= length
         return piece
 
@@ -187,30 +242,37 @@ class Packer:
             offset += len(ids) // 4
         self.sequence += 1
 
-    def _choose(self, available: dict[int, int]) -> tuple[dict[int, int], int]:
-        """How many pieces of each length come closest to a window with the longest one, and what they leave empty."""
-        lengths = sorted(available, reverse=True)
-        longest = lengths[0]
-        counts = [(n, available[n] - (n == longest)) for n in lengths]
+    def _choose(self, count: Callable[[int], int]) -> tuple[dict[int, int], int]:
+        """How many pieces of each length come closest to a window with the longest one, and what they leave empty.
+
+        ``count`` tells how many pieces of a length there are.
+        """
+        longest = self.lengths[-1]
+        room = self.window - longest
+        counts = ((n, count(n) - (n == longest)) for n in reversed(self.lengths[:bisect_right(self.lengths, room)]))
         need: dict[int, int] = {}
-        for length, times in [(longest, 1), *fill(self.window - longest, [x for x in counts if x[1]])]:
+        for length, times in [(longest, 1), *fill(room, (x for x in counts if x[1]))]:
             need[length] = need.get(length, 0) + times
         return need, self.window - sum(n * times for n, times in need.items())
 
+    def _different(self, length: int) -> int:
+        return len(self.waiting[length])
+
+    def _every(self, length: int) -> int:
+        return sum(map(len, self.waiting[length].values()))
+
     def pack(self, keep: int) -> None:
         """Fill windows until at most ``keep`` tokens wait; copies share one only if nothing else can fill it."""
         while self.tokens > max(keep, self.window - 1):
-            available = {n: len(found) for n, found in self.waiting.items()}
+            available = self._different
             need, slack = self._choose(available)
-            if slack:
-                every = {n: sum(map(len, found.values())) for n, found in self.waiting.items()}
-                if not any(n > slack and every[n] > need.get(n, 0) for n in every):
-                    available = every
-                    need, slack = self._choose(every)
-            for _ in range(1 if slack else min(available[n] // times for n, times in need.items())):
+            if slack and not any(self._every(n) > need.get(n, 0) for n in self.lengths[bisect_right(self.lengths, slack):]):
+                available = self._every
+                need, slack = self._choose(available)
+            for _ in range(1 if slack else min(available(n) // times for n, times in need.items())):
                 pieces = [self._take(n) for n, times in need.items() for _ in range(times)]
                 if slack:  # no multiset fits exactly: the start of another document fills the window
-                    pieces.append(self._cut(self._take(max(self.waiting)), slack))
+                    pieces.append(self._cut(self._take(self.lengths[-1]), slack))
                 self._sequence(pieces)
                 if self.tokens <= max(keep, self.window - 1):
                     return
@@ -226,7 +288,7 @@ class Packer:
         while self.tokens:
             room, pieces = 1 << self.tokens.bit_length() - 1, []
             while room:
-                piece = self._take(max(self.waiting))
+                piece = self._take(self.lengths[-1])
                 if len(piece[2]) // 4 > room:
                     piece = self._cut(piece, room)
                 room -= len(piece[2]) // 4

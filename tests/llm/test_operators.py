@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -242,6 +243,19 @@ def test_special_tokens_are_read_as_the_tokenizer_does():
         assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_are_kept_once_whatever_punctuation_follows():
+    words, tokenizer = packing.WordTokens(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    before = len(words.words)
+    # Made-up texts; one has a byte that is no UTF-8.
+    texts = [b"End end. end, (end)", None, b"...", "\u00e9t\u00e9 \u00c9T\u00c9! don't 3.14 x\u4e2d".encode(), b"en\xffd. end"]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in words.ids(texts)]
+        assert found == [tokenizer.encode((t or b"").decode("utf-8", "replace"), add_special_tokens=False).ids for t in texts]
+    list(words.ids([b"end! end? end;"]))
+    kept = words.words.cast(pa.large_binary()).to_pylist()[before:]
+    assert len(kept) == len(set(kept)) and b"end" in kept and not any(w.startswith(b"end") for w in kept if w != b"end")
+
+
 def test_copies_share_a_sequence_only_if_nothing_else_fills_it():
     def sequences(pieces):
         packer = packing.Packer(64, 0)
